@@ -31,7 +31,16 @@ _LOG_SCHEMA = T.StructType([
 
 
 def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when ``path`` holds a readable table of format ``fmt``."""
+    """True when ``path`` exists on its file system (any Hadoop-compatible one).
+
+    Sessions without JVM access (Spark Connect) fall back to probing a read
+    of format ``fmt``.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is not None:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
     try:
         spark.read.format(fmt).load(path).schema
         return True
