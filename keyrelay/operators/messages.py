@@ -36,30 +36,28 @@ BROADCAST_PAIR_LIMIT = 2_000_000
 
 # Per-record statistics ---------------------------------------------------------
 
-def message_transaction_stats(messages: DataFrame) -> DataFrame:
+def message_transaction_stats(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Per record: message id, alerted transaction ids in order, and their count."""
     arr = F.col(ALERTED)
     return messages.select(
+        *(extra or []),
         F.col("key.id").alias("kafka_message_id"),
         arr.getField("transactionId").alias("transactions"),
         F.array_size(arr).alias("txn_count"),
     )
 
 
-def message_alert_stats(messages: DataFrame) -> DataFrame:
+def message_alert_stats(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Per record: the first relationship's alert id labels all its transactions."""
     arr = F.col(RELATED)
     return messages.select(
+        *(extra or []),
         F.get(arr, 0).getField("alertId").alias("alert_id"),
         arr.getField("transactionId").alias("transactions"),
         F.array_size(arr).alias("txn_count"),
     )
 
 
-def with_record_position(df: DataFrame) -> list[Column]:
-    return [F.col("topic"), F.col("partition"), F.col("offset")]
-
-
 def alert_array_mismatches(messages: DataFrame) -> DataFrame:
     """Records whose alerted list and relationship list differ as multisets.
 
