@@ -106,6 +106,37 @@ BACKUP_COUNTS_SQL = (
     "SELECT CAST(count(*) AS BIGINT) AS original_count, "
     "CAST(count(*) AS BIGINT) AS backup_count FROM case_party")
 
-KEY_FIELD_FLAGS_SQL = _DOCS + (
-    f"SELECT row_id, {_has('case_party_details')} AS details_has_key, "
-    f"{_has('case_party_fc_profile')} AS profile_has_key FROM docs")
+def _value(c: str) -> str:
+    return f"(CASE WHEN {_usable(c)} THEN CAST(json_extract({c}, '$.{KEY}') AS VARCHAR) END)"
+
+
+PARTY_NAME_FIELDS_SQL = _DOCS + (
+    f"SELECT row_id, {_has('case_party_details')} AS details_has_key, d_txt AS details_text, "
+    f"{_value('case_party_details')} AS details_value, "
+    f"{_has('case_party_fc_profile')} AS profile_has_key, p_txt AS profile_text FROM docs")
+
+
+def _batches(condition: str) -> str:
+    return _DOCS + f"""
+, n AS (SELECT count(*) AS n FROM flags WHERE {condition})
+SELECT CAST(i AS INT) AS batch_no, CAST(least(10000, n - (i - 1) * 10000) AS BIGINT) AS rows
+FROM n, range(1, CAST(ceil(n / 10000.0) AS BIGINT) + 1) r(i)
+"""
+
+
+FILL_BATCH_COUNTS_SQL = _batches("needs_fill").replace("AS rows", "AS rows_updated")
+SYNC_BATCH_COUNTS_SQL = _batches("needs_sync").replace("AS rows", "AS rows_updated")
+CLEANUP_BATCH_COUNTS_SQL = _batches("d_has").replace("AS rows", "AS rows_cleaned")
+
+RUNBOOK_SUMMARY_SQL = _DOCS + """
+SELECT CAST(count(*) AS BIGINT) AS total_records,
+       CAST(count(*) FILTER (WHERE in_conflict) AS BIGINT) AS conflicts_before,
+       CAST(count(*) FILTER (WHERE needs_sync) AS BIGINT) AS pending_before,
+       CAST(count(*) FILTER (WHERE in_sync) AS BIGINT) AS migrated_before,
+       CAST(count(*) FILTER (WHERE needs_sync AND d_txt IS NULL) AS BIGINT) AS pending_after,
+       CAST(count(*) FILTER (WHERE in_sync OR (needs_sync AND d_txt IS NOT NULL)) AS BIGINT)
+         AS migrated_after,
+       CAST(0 AS BIGINT) AS source_key_rows_after,
+       CAST(count(*) FILTER (WHERE p_has OR needs_sync) AS BIGINT) AS target_key_rows_after
+FROM flags
+"""
