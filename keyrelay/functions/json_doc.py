@@ -37,34 +37,34 @@ def _lit_key(key: str) -> Column:
     return F.lit(key)
 
 
+def _wrapped(doc: Column | str) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), _col(doc), F.lit(",0]")))
+
+
+def _lone_value(wrapped: Column) -> Column:
+    return ((F.try_variant_get(wrapped, "$[1]", "int") == 0)
+            & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+
+
 def parse_object(doc: Column | str) -> Column:
     """Parse document text into ``map<string, variant>``; NULL unless usable.
 
     Spark's JSON readers stop at the end of the first value and ignore what
     follows, so ``{"a":1} junk`` would pass.  The text is therefore parsed as
-    the second-to-last element of ``[<doc>,0]``: trailing text either breaks
-    the array or changes its length, and only a lone value leaves exactly two
-    elements with a final ``0``.  Repeated keys make the parse fail, which is
-    what makes such documents unusable.
+    the first element of ``[<doc>,0]``: trailing text either breaks the array
+    or adds elements, and only a lone value leaves ``0`` second and nothing
+    third.  Repeated keys make the parse fail, which is what makes such
+    documents unusable.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(doc), F.lit(",0]")))
-    elems = F.try_variant_get(wrapped, "$", "array<variant>")
-    single = (F.size(elems) == 2) & (
-        F.try_variant_get(F.element_at(elems, 2), "$", "int") == 0
-    )
-    return F.when(
-        single, F.try_variant_get(F.element_at(elems, 1), "$", "map<string,variant>")
-    )
+    wrapped = _wrapped(doc)
+    return F.when(_lone_value(wrapped),
+                  F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
 
 
 def parse_value(doc: Column | str) -> Column:
     """Parse document text into a variant of any root type; NULL if invalid."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(doc), F.lit(",0]")))
-    elems = F.try_variant_get(wrapped, "$", "array<variant>")
-    single = (F.size(elems) == 2) & (
-        F.try_variant_get(F.element_at(elems, 2), "$", "int") == 0
-    )
-    return F.when(single, F.element_at(elems, 1))
+    wrapped = _wrapped(doc)
+    return F.when(_lone_value(wrapped), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_usable(obj: Column) -> Column:

@@ -118,33 +118,51 @@ def invalid_documents(spec: KeySpec) -> Column:
 
 # Row-level reports -----------------------------------------------------------
 
+def select_where(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
+    """``df.filter(cond).select(*cols)``, evaluated in a single projection.
+
+    A plain filter over the parsed documents is pushed below the projection
+    that parses them, and Catalyst substitutes the parse into every place
+    the filter and the output refer to it, so each document would be parsed
+    several times.  Emitting zero or one row per input from one generator
+    keeps the condition and the outputs in the same projection, where Spark
+    evaluates each common subexpression (each parse) once.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
+
+
+def _all_columns(df: DataFrame) -> list[Column]:
+    return [F.col(c) for c in df.columns if c not in (SRC, TGT)]
+
+
 def rows_needing_fill(df: DataFrame, spec: KeySpec = PARTY_NAME) -> DataFrame:
     """Rows the fill-only copy would change, all columns unchanged."""
-    return unparsed(parsed(df, spec).filter(needs_fill(spec)))
+    p = parsed(df, spec)
+    return select_where(p, needs_fill(spec), _all_columns(df))
 
 
 def rows_needing_sync(df: DataFrame, spec: KeySpec = PARTY_NAME,
                       case_col: str = "case_id") -> DataFrame:
     """Rows the overwriting copy would change, with both names."""
-    return (parsed(df, spec).filter(needs_sync(spec))
-            .select(spec.row_id, case_col, src_text(spec).alias("source_party_name"),
-                    tgt_text(spec).alias("target_party_name")))
+    return select_where(parsed(df, spec), needs_sync(spec),
+                        [F.col(spec.row_id), F.col(case_col), src_text(spec).alias("source_party_name"),
+                         tgt_text(spec).alias("target_party_name")])
 
 
 def rows_in_sync(df: DataFrame, spec: KeySpec = PARTY_NAME,
                  case_col: str = "case_id") -> DataFrame:
     """Rows whose target already holds the source's text."""
-    return (parsed(df, spec).filter(in_sync(spec))
-            .select(spec.row_id, case_col, src_text(spec).alias("source_party_name"),
-                    tgt_text(spec).alias("target_party_name")))
+    return select_where(parsed(df, spec), in_sync(spec),
+                        [F.col(spec.row_id), F.col(case_col), src_text(spec).alias("source_party_name"),
+                         tgt_text(spec).alias("target_party_name")])
 
 
 def rows_in_conflict(df: DataFrame, spec: KeySpec = PARTY_NAME,
                      case_col: str = "case_id") -> DataFrame:
     """Conflict report: both documents carry the key, with different values."""
-    return (parsed(df, spec).filter(in_conflict(spec))
-            .select(spec.row_id, case_col, src_text(spec).alias("details_party_name"),
-                    tgt_text(spec).alias("profile_party_name")))
+    return select_where(parsed(df, spec), in_conflict(spec),
+                        [F.col(spec.row_id), F.col(case_col), src_text(spec).alias("details_party_name"),
+                         tgt_text(spec).alias("profile_party_name")])
 
 
 def key_fields(df: DataFrame, spec: KeySpec = PARTY_NAME) -> DataFrame:
@@ -217,3 +235,8 @@ def sample_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
     only ``n`` rows per partition cross the network.
     """
     return df.orderBy(*order_by).limit(n)
+
+
+def keys_where(df: DataFrame, spec: KeySpec, cond: Column) -> DataFrame:
+    """The row ids of the rows meeting ``cond`` (a predicate of this module)."""
+    return select_where(parsed(df, spec), cond, [F.col(spec.row_id)])

@@ -104,9 +104,10 @@ def drop_key_preview(df: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:
 def preview_changes(df: DataFrame, spec: KeySpec = P.PARTY_NAME, n: int = 100,
                     case_col: str = "case_id") -> DataFrame:
     """Dry run of the overwriting copy: up to ``n`` pending rows, before and after."""
-    p = P.parsed(df, spec).filter(P.needs_sync(spec))
-    out = p.select(spec.row_id, case_col, F.col(spec.target).alias("original_json"),
-                   _set_from_source(spec).alias("updated_json"))
+    out = P.select_where(P.parsed(df, spec), P.needs_sync(spec),
+                         [F.col(spec.row_id), F.col(case_col),
+                          F.col(spec.target).alias("original_json"),
+                          _set_from_source(spec).alias("updated_json")])
     return P.sample_rows(out, n, [spec.row_id])
 
 
@@ -114,8 +115,9 @@ def preview_changes(df: DataFrame, spec: KeySpec = P.PARTY_NAME, n: int = 100,
 
 def fill_updates(df: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:
     """The update relation of the fill-only copy: row id and the source value as JSON."""
-    p = P.parsed(df, spec).filter(P.needs_fill(spec))
-    return p.select(spec.row_id, J.key_json(P.src_obj(), spec.key).alias("new_value_json"))
+    return P.select_where(P.parsed(df, spec), P.needs_fill(spec),
+                          [F.col(spec.row_id),
+                           J.key_json(P.src_obj(), spec.key).alias("new_value_json")])
 
 
 def require_unique(df: DataFrame, keys: list[str], what: str) -> None:

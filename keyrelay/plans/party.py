@@ -20,7 +20,7 @@ from keyrelay.operators import relocation as R
 from keyrelay.operators import work_sets as W
 from keyrelay.plans import relocate as jobs
 from keyrelay.sources.sinks import VersionedTable, backup_snapshot
-from keyrelay.sources.tables import read_table, table_path
+from keyrelay.sources.tables import read_table, spread, table_path
 from keyrelay.sources.workspace import new_run_dir
 
 TABLE = "case_party"
@@ -31,7 +31,8 @@ PREVIEW_ROWS = 100
 
 
 def party_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TABLE)
+    """The party table, spread over the cores when it arrives in few splits."""
+    return spread(read_table(spark, tables_dir, TABLE), "row_id")
 
 
 def versioned_party_table(spark: SparkSession, tables_dir: str, job: str) -> VersionedTable:
@@ -297,15 +298,14 @@ def cleanup_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_fill_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row needing the fill-only copy with its batch number (at most 10,000 per batch)."""
-    taken = P.rows_needing_fill(party_table(spark, tables_dir)).select("row_id")
+    taken = P.keys_where(party_table(spark, tables_dir), P.PARTY_NAME, P.needs_fill(P.PARTY_NAME))
     return W.assign_batches(taken, "row_id", BATCH_SIZE)
 
 
 def stage_undo_work_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The row ids the undo will change, frozen as a table."""
     dest = os.path.join(new_run_dir(spark, "undo-work-set"), "work_set")
-    in_sync = P.parsed(party_table(spark, tables_dir), P.PARTY_NAME).filter(
-        P.in_sync(P.PARTY_NAME))
+    in_sync = P.keys_where(party_table(spark, tables_dir), P.PARTY_NAME, P.in_sync(P.PARTY_NAME))
     return W.stage_work_set(in_sync, ["row_id"], dest)
 
 

@@ -62,29 +62,39 @@ def _now() -> dt.datetime:
 
 def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
                 backup_path: str | None = None, on_empty: str = "error",
-                note: str | None = None) -> RunReport:
+                note: str | None = None, observe_before: bool = False) -> RunReport:
     """Rewrite the current version of ``table`` with ``edit`` and publish it.
 
     ``on_empty="error"`` raises :class:`NothingToUpdate` when no row changed
     (the fill and sync jobs); ``"notice"`` logs it and keeps the current
-    version (the cleanup jobs).
+    version (the cleanup jobs).  With ``observe_before`` the status summary of
+    the input (total, in sync, pending sync) is counted during the same pass
+    and returned in ``details["summary_before"]``.
     """
     start = _now()
     backup_written = False
-    current = table.read()
+    current = table.read(spec.row_id)
     if backup_path is not None:
         backup_written = backup_snapshot(current, backup_path)
     columns = current.columns
     obs = Observation(f"rewrite-{note or 'job'}")
-    edited = edit(current, spec).observe(
-        obs,
+    measures = [
         F.count_if(F.col(R.CHANGED)).cast("bigint").alias("rows_updated"),
         F.count_if(P.invalid_documents(spec)).cast("bigint").alias("invalid_documents"),
-    )
+    ]
+    if observe_before:
+        measures += [F.count(F.lit(1)).alias("total_records"),
+                    F.count_if(P.in_sync(spec)).cast("bigint").alias("migrated_records"),
+                    F.count_if(P.needs_sync(spec)).cast("bigint").alias("pending_records")]
+    edited = edit(current, spec).observe(obs, *measures)
     staged = table.stage(R.finish(edited, columns))
     metrics = obs.get
     updated = int(metrics["rows_updated"])
     invalid = int(metrics["invalid_documents"])
+    details = {}
+    if observe_before:
+        details["summary_before"] = {k: int(metrics[k]) for k in
+                                     ("total_records", "migrated_records", "pending_records")}
     version = None
     if updated == 0:
         if on_empty == "error":
@@ -92,7 +102,7 @@ def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
         log.info("%s: no row changed; the current version stays", note or "rewrite")
     else:
         version = table.commit(staged, note).number
-    return RunReport(updated, invalid, start, _now(), version, backup_written)
+    return RunReport(updated, invalid, start, _now(), version, backup_written, details)
 
 
 def backup_location(table: VersionedTable) -> str:
@@ -104,18 +114,17 @@ def fill(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
     """Fill-only copy, backed up first; fails without publishing if nothing qualifies."""
     report = run_rewrite(table, spec, R.edit_fill, note="fill",
                          backup_path=backup_path or backup_location(table))
-    report.details["pending_after"] = P.pending_count(table.read(), spec, "fill").first()[0]
+    report.details["pending_after"] = P.pending_count(table.read(spec.row_id), spec, "fill").first()[0]
     return report
 
 
 def sync(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
          backup_path: str | None = None) -> RunReport:
-    """Overwriting copy with the status summary before and after."""
-    before = P.status_summary(table.read(), spec).first().asDict()
-    report = run_rewrite(table, spec, R.edit_sync, note="sync",
+    """Overwriting copy with the status summary before (counted while
+    rewriting) and after (a verification pass over the published table)."""
+    report = run_rewrite(table, spec, R.edit_sync, note="sync", observe_before=True,
                          backup_path=backup_path or backup_location(table))
-    report.details["summary_before"] = before
-    report.details["summary_after"] = P.status_summary(table.read(), spec).first().asDict()
+    report.details["summary_after"] = P.status_summary(table.read(spec.row_id), spec).first().asDict()
     return report
 
 
@@ -130,7 +139,7 @@ def cleanup(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
     report = run_rewrite(
         table, spec, lambda df, s: R.edit_cleanup(df, s, only_if_copied),
         note="cleanup", on_empty="notice")
-    counts = P.key_presence_counts(table.read(), spec).first()
+    counts = P.key_presence_counts(table.read(spec.row_id), spec).first()
     report.details["source_key_rows"] = counts["source_key_rows"]
     report.details["target_key_rows"] = counts["target_key_rows"]
     return report
@@ -138,7 +147,7 @@ def cleanup(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
 
 def fill_via_update(table: VersionedTable, spec: KeySpec = P.PARTY_NAME) -> RunReport:
     """Fill-only copy written as an update from a joined relation of values."""
-    current = table.read()
+    current = table.read(spec.row_id)
     updates = R.fill_updates(current, spec)
     R.require_unique(updates, [spec.row_id], "the update relation")
     return run_rewrite(table, spec, lambda df, s: R.update_from(df, updates, s),
@@ -159,8 +168,8 @@ def restore_from_backup(table: VersionedTable, backup: DataFrame,
 
 def _batched(table: VersionedTable, spec: KeySpec, qualifies, edit: Edit, batch_size: int,
              note: str, on_empty: str, backup_path: str | None) -> tuple[RunReport, DataFrame]:
-    current = table.read()
-    taken = P.parsed(current, spec).filter(qualifies(spec)).select(spec.row_id)
+    current = table.read(spec.row_id)
+    taken = P.keys_where(current, spec, qualifies(spec))
     assigned = W.assign_batches(taken, spec.row_id, batch_size)
     per_batch = W.batch_counts(assigned, count_col="rows_updated").orderBy("batch_no")
     per_batch = per_batch.checkpoint(eager=True)
@@ -178,7 +187,7 @@ def fill_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
     """Fill-only copy accounted in batches; returns the report and rows per batch."""
     report, per_batch = _batched(table, spec, P.needs_fill, R.edit_fill, batch_size,
                                  "fill-batches", "error", backup_location(table))
-    report.details["pending_after"] = P.pending_count(table.read(), spec, "fill").first()[0]
+    report.details["pending_after"] = P.pending_count(table.read(spec.row_id), spec, "fill").first()[0]
     return report, per_batch
 
 
@@ -186,7 +195,7 @@ def sync_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                     batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
     report, per_batch = _batched(table, spec, P.needs_sync, R.edit_sync, batch_size,
                                  "sync-batches", "error", backup_location(table))
-    report.details["pending_after"] = P.pending_count(table.read(), spec, "sync").first()[0]
+    report.details["pending_after"] = P.pending_count(table.read(spec.row_id), spec, "sync").first()[0]
     return report, per_batch
 
 
@@ -211,7 +220,7 @@ def undo_with_work_set(table: VersionedTable, work_dir: str, spec: KeySpec = P.P
     spark = table.spark
     sets = VersionedTable(spark, os.path.join(work_dir, "work_set"))
     if not sets.exists():
-        frozen = P.parsed(table.read(), spec).filter(P.in_sync(spec)).select(spec.row_id)
+        frozen = P.keys_where(table.read(spec.row_id), spec, P.in_sync(spec))
         sets = VersionedTable.create(spark, sets.root, initial=frozen.distinct())
     work = sets.read()
     n = work.count()

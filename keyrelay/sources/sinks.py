@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyrelay.sources.tables import spread
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
@@ -103,6 +105,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root
         self.log_path = os.path.join(root, "_log")
+        self._current: Version | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, initial_path: str | None = None,
@@ -116,6 +119,7 @@ class VersionedTable:
                 raise ValueError("give initial_path or initial")
             initial_path = table.stage(initial)
         table._append_log(0, initial_path, fmt, "initial")
+        table._current = Version(0, initial_path, fmt)
         return table
 
     def exists(self) -> bool:
@@ -125,6 +129,10 @@ class VersionedTable:
         return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
 
     def current(self) -> Version:
+        """The committed version; remembered after this object's own commits,
+        since a table has one writer."""
+        if self._current is not None:
+            return self._current
         row = self._log().agg(
             F.max("version").alias("v"),
             F.max_by("path", "version").alias("p"),
@@ -132,11 +140,15 @@ class VersionedTable:
         ).first()
         if row is None or row["v"] is None:
             raise ValueError(f"no committed version at {self.root}")
-        return Version(row["v"], row["p"], row["f"])
+        self._current = Version(row["v"], row["p"], row["f"])
+        return self._current
 
-    def read(self) -> DataFrame:
+    def read(self, spread_key: str | None = None) -> DataFrame:
+        """The current version; with ``spread_key``, spread over the cores
+        when the snapshot arrives in few splits (see ``tables.spread``)."""
         v = self.current()
-        return self.spark.read.format(v.format).load(v.path)
+        df = self.spark.read.format(v.format).load(v.path)
+        return spread(df, spread_key) if spread_key else df
 
     def stage(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a snapshot that is not yet visible; return its location."""
@@ -151,7 +163,8 @@ class VersionedTable:
         """Make the staged snapshot at ``path`` the current version."""
         number = self.current().number + 1 if self.exists() else 0
         self._append_log(number, path, "parquet", note)
-        return Version(number, path, "parquet")
+        self._current = Version(number, path, "parquet")
+        return self._current
 
     def publish(self, df: DataFrame, note: str | None = None) -> Version:
         """Stage and commit ``df`` in one step."""
