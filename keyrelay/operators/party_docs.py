@@ -50,7 +50,9 @@ CAMEL_PARTY_NAME = KeySpec(key="partyName")
 
 
 def parsed(df: DataFrame, spec: KeySpec) -> DataFrame:
-    """Add the parsed source and target objects as hidden columns."""
+    """Add the parsed source and target objects as hidden columns (once)."""
+    if SRC in df.columns and TGT in df.columns:
+        return df
     return df.withColumns({SRC: J.parse_object(spec.source), TGT: J.parse_object(spec.target)})
 
 

@@ -127,38 +127,56 @@ def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
         raise ValueError(f"{what} repeats a key on {keys}")
 
 
-def update_from(target: DataFrame, updates: DataFrame, spec: KeySpec = P.PARTY_NAME,
-                value_col: str = "new_value_json") -> DataFrame:
-    """UPDATE ... FROM: set the key in matched rows' targets from ``updates``.
+def join_updates(target: DataFrame, updates: DataFrame, spec: KeySpec = P.PARTY_NAME,
+                 value_col: str = "new_value_json") -> DataFrame:
+    """Attach each row's new value (JSON text) from ``updates`` with a match marker.
 
-    ``updates`` holds the row id and the value as JSON text.  A left join
-    with a match marker keeps every target row; unmatched rows keep their
-    text byte for byte.  The caller checks that ``updates`` has no repeated
-    row id (``require_unique``), so the join cannot multiply rows.
+    A left join keeps every target row.  The caller checks that ``updates``
+    has no repeated row id (``require_unique``), so the join cannot multiply
+    rows.
     """
     marked = updates.select(F.col(spec.row_id), F.col(value_col).alias("__new"),
                             F.lit(True).alias("__matched"))
-    joined = P.parsed(target.join(marked, spec.row_id, "left"), spec)
+    return target.join(marked, spec.row_id, "left")
+
+
+def edit_from_updates(joined: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:
+    """UPDATE ... FROM: set the key in matched rows' targets; others keep their text."""
+    p = P.parsed(joined, spec)
     matched = F.coalesce(F.col("__matched"), F.lit(False))
     new_doc = J.set_key(J.object_or_empty(spec.target, P.tgt_obj()), spec.key,
                         F.try_parse_json(F.col("__new")))
-    return joined.withColumns({
+    return p.withColumns({
         CHANGED: matched,
         spec.target: F.when(matched, new_doc).otherwise(F.col(spec.target)),
     })
 
 
-def restore_column(current: DataFrame, backup: DataFrame, key: str, column: str) -> DataFrame:
-    """Put back ``column`` from ``backup`` for every row whose key is in it.
+def update_from(target: DataFrame, updates: DataFrame, spec: KeySpec = P.PARTY_NAME,
+                value_col: str = "new_value_json") -> DataFrame:
+    """The target after an update from a joined relation of row ids and values."""
+    return finish(edit_from_updates(join_updates(target, updates, spec, value_col), spec),
+                  target.columns)
 
-    Rows absent from the backup keep their value; the backup must not repeat
-    a key.  The restored text is the backup's byte for byte, NULL included.
-    """
+
+def join_backup(current: DataFrame, backup: DataFrame, key: str, column: str) -> DataFrame:
+    """Attach the backup's ``column`` text for every row whose key is in the backup."""
     b = backup.select(F.col(key), F.col(column).alias("__restored"),
                       F.lit(True).alias("__in_backup"))
-    joined = current.join(b, key, "left")
+    return current.join(b, key, "left")
+
+
+def edit_restored(joined: DataFrame, column: str) -> DataFrame:
+    """Put back ``column`` from the attached backup text, byte for byte, NULL included;
+    rows absent from the backup keep their value."""
     hit = F.coalesce(F.col("__in_backup"), F.lit(False))
     return joined.withColumns({
         CHANGED: hit & J.values_differ(F.col(column), F.col("__restored")),
         column: F.when(hit, F.col("__restored")).otherwise(F.col(column)),
-    }).drop("__restored", "__in_backup")
+    })
+
+
+def restore_column(current: DataFrame, backup: DataFrame, key: str, column: str) -> DataFrame:
+    """``current`` with ``column`` restored from ``backup`` by ``key``."""
+    return finish(edit_restored(join_backup(current, backup, key, column), column),
+                  current.columns)

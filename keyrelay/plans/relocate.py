@@ -62,14 +62,18 @@ def _now() -> dt.datetime:
 
 def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
                 backup_path: str | None = None, on_empty: str = "error",
-                note: str | None = None, observe_before: bool = False) -> RunReport:
+                note: str | None = None, observe_before: bool = False,
+                prepare: Callable[[DataFrame], DataFrame] | None = None) -> RunReport:
     """Rewrite the current version of ``table`` with ``edit`` and publish it.
 
     ``on_empty="error"`` raises :class:`NothingToUpdate` when no row changed
     (the fill and sync jobs); ``"notice"`` logs it and keeps the current
-    version (the cleanup jobs).  With ``observe_before`` the status summary of
-    the input (total, in sync, pending sync) is counted during the same pass
-    and returned in ``details["summary_before"]``.
+    version (the cleanup jobs).  Invalid documents, and with
+    ``observe_before`` the status summary of the input (total, in sync,
+    pending sync), are counted on the parsed input during the same pass;
+    changed rows are counted on the edit's output.  ``prepare`` runs before
+    parsing (a join with the rows' new values or a work set), so parsed
+    documents never cross a shuffle.
     """
     start = _now()
     backup_written = False
@@ -77,23 +81,24 @@ def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
     if backup_path is not None:
         backup_written = backup_snapshot(current, backup_path)
     columns = current.columns
-    obs = Observation(f"rewrite-{note or 'job'}")
-    measures = [
-        F.count_if(F.col(R.CHANGED)).cast("bigint").alias("rows_updated"),
-        F.count_if(P.invalid_documents(spec)).cast("bigint").alias("invalid_documents"),
-    ]
+    tag = note or "job"
+    inputs, outputs = Observation(f"input-{tag}"), Observation(f"output-{tag}")
+    measures = [F.count_if(P.invalid_documents(spec)).cast("bigint").alias("invalid_documents")]
     if observe_before:
         measures += [F.count(F.lit(1)).alias("total_records"),
-                    F.count_if(P.in_sync(spec)).cast("bigint").alias("migrated_records"),
-                    F.count_if(P.needs_sync(spec)).cast("bigint").alias("pending_records")]
-    edited = edit(current, spec).observe(obs, *measures)
+                     F.count_if(P.in_sync(spec)).cast("bigint").alias("migrated_records"),
+                     F.count_if(P.needs_sync(spec)).cast("bigint").alias("pending_records")]
+    prepared = prepare(current) if prepare is not None else current
+    edited = edit(P.parsed(prepared, spec).observe(inputs, *measures), spec)
+    edited = edited.observe(outputs,
+                            F.count_if(F.col(R.CHANGED)).cast("bigint").alias("rows_updated"))
     staged = table.stage(R.finish(edited, columns))
-    metrics = obs.get
-    updated = int(metrics["rows_updated"])
-    invalid = int(metrics["invalid_documents"])
+    seen, changed = inputs.get, outputs.get
+    updated = int(changed["rows_updated"])
+    invalid = int(seen["invalid_documents"])
     details = {}
     if observe_before:
-        details["summary_before"] = {k: int(metrics[k]) for k in
+        details["summary_before"] = {k: int(seen[k]) for k in
                                      ("total_records", "migrated_records", "pending_records")}
     version = None
     if updated == 0:
@@ -150,8 +155,8 @@ def fill_via_update(table: VersionedTable, spec: KeySpec = P.PARTY_NAME) -> RunR
     current = table.read(spec.row_id)
     updates = R.fill_updates(current, spec)
     R.require_unique(updates, [spec.row_id], "the update relation")
-    return run_rewrite(table, spec, lambda df, s: R.update_from(df, updates, s),
-                       note="fill-via-update")
+    return run_rewrite(table, spec, R.edit_from_updates, note="fill-via-update",
+                       prepare=lambda df: R.join_updates(df, updates, spec))
 
 
 def restore_from_backup(table: VersionedTable, backup: DataFrame,
@@ -159,9 +164,8 @@ def restore_from_backup(table: VersionedTable, backup: DataFrame,
     """Put back every row's target document from ``backup`` by row id."""
     R.require_unique(backup, [spec.row_id], "the backup")
     return run_rewrite(
-        table, spec,
-        lambda df, s: P.parsed(R.restore_column(df, backup, s.row_id, s.target), s),
-        note="restore", on_empty="notice")
+        table, spec, lambda df, s: R.edit_restored(df, s.target), note="restore",
+        on_empty="notice", prepare=lambda df: R.join_backup(df, backup, spec.row_id, spec.target))
 
 
 # Batched runs ----------------------------------------------------------------
@@ -228,9 +232,8 @@ def undo_with_work_set(table: VersionedTable, work_dir: str, spec: KeySpec = P.P
     rounds = rounds.orderBy("batch_no").checkpoint(eager=True)
     flag = "__in_work"
     report = run_rewrite(
-        table, spec,
-        lambda df, s: R.edit_undo_where(W.mark_work_set(df, work, [s.row_id], flag, n), s, flag),
-        note="undo-work-set", on_empty="notice")
+        table, spec, lambda df, s: R.edit_undo_where(df, s, flag), note="undo-work-set",
+        on_empty="notice", prepare=lambda df: W.mark_work_set(df, work, [spec.row_id], flag, n))
     sets.publish(W.drain_work_set(work, work, [spec.row_id]), note="drained")
     report.details["rounds"] = rounds
     report.details["remaining"] = sets.read().count()
