@@ -163,11 +163,13 @@ def pair_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def approx_transactions_per_alert(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_transactions_per_alert(messages: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per alert: estimated distinct transactions (HyperLogLog++) and exact element count.
 
-    Each task keeps a fixed-size sketch per alert, so a hot alert costs the
-    same as a cold one.
+    Each task keeps a fixed-size sketch per alert (4,096 registers at the
+    default ``rsd``, a standard error of about 1.6%), so a hot alert costs
+    the same as a cold one.  Small counts are estimated by linear counting
+    and come out almost exact.
     """
     elements = explode_relationships(messages)
     return elements.groupBy("alertId").agg(
@@ -250,3 +252,14 @@ def transactions_by_rank_gap(messages: DataFrame) -> DataFrame:
                                      lambda e: F.array_repeat(e["v"], e["n"].cast("int"))))
     return grouped.select("alertId", expanded.alias("transactions"),
                           F.array_size(expanded).cast("bigint").alias("txn_count"))
+
+
+def top_alerts(messages: DataFrame, k: int = 20, rsd: float = 0.02) -> DataFrame:
+    """The ``k`` alerts with the most relationship elements (ties by alert id).
+
+    Counts are partial aggregates; the ordering is a per-partition top-k
+    merged once, so only ``k`` rows per partition reach the final task.
+    """
+    counts = approx_transactions_per_alert(messages, rsd).filter(F.col("alertId").isNotNull())
+    return counts.orderBy(F.col("elements").desc(), F.col("alertId").asc()).limit(k).select(
+        "alertId", "elements", "distinct_transactions")

@@ -28,15 +28,18 @@ def _null_free(df: DataFrame, keys: list[str]):
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
-                 update_cols: list[str] | None = None) -> DataFrame:
+                 update_cols: list[str] | None = None, source_unique: bool = False) -> DataFrame:
     """The target after upserting ``source`` on ``keys``.
 
     ``update_cols`` (default: every source column that is not a key) are
     replaced in matched rows; target columns the source lacks keep their
     stored values, and inserted rows get NULL in them.  Source columns the
-    target lacks are added to the result.
+    target lacks are added to the result.  ``source_unique=True`` skips the
+    uniqueness check for a source known to hold one row per key (a single
+    status row).
     """
-    require_unique(source.filter(_null_free(source, keys)), keys, "the upsert source")
+    if not source_unique:
+        require_unique(source.filter(_null_free(source, keys)), keys, "the upsert source")
     update_cols = update_cols or [c for c in source.columns if c not in keys]
     all_cols = list(dict.fromkeys([*target.columns, *source.columns]))
     src_keyed = source.filter(_null_free(source, keys))

@@ -121,8 +121,9 @@ def _status_row(spark: SparkSession, job_id: str, object_name: str, status: str,
 
 
 def record_job_status(jobs: VersionedTable, row: DataFrame) -> None:
-    """Upsert one status row into the execution audit table on (job, object)."""
-    jobs.publish(merge_upsert(jobs.read(), row, ["job_id", "object"]), note="job status")
+    """Upsert one status row (one job and object) into the execution audit table."""
+    jobs.publish(merge_upsert(jobs.read(), row, ["job_id", "object"], source_unique=True),
+                 note="job status")
 
 
 def incremental_extract(spark: SparkSession, tables: dict[str, DataFrame],

@@ -15,6 +15,9 @@ from keyrelay.operators import messages as M
 from keyrelay.sources.tables import read_table
 from keyrelay.sources.workspace import new_run_dir
 
+# Length of the hottest-alerts report.
+TOP_ALERTS = 20
+
 
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "alert_messages")
@@ -82,3 +85,8 @@ def alert_array_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.case_stats(case_messages(spark, tables_dir))
+
+
+def top_alerts_by_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 hottest alerts: exact element counts, estimated distinct transactions."""
+    return M.top_alerts(alert_messages(spark, tables_dir), TOP_ALERTS)

@@ -126,3 +126,10 @@ SELECT MAP {
 value.metadata.correlationId AS correlation_Id
 FROM case_messages
 """
+
+TOP_ALERT_ELEMENTS_SQL = f"""
+WITH e AS ({_RELATED})
+SELECT alertId, CAST(count(*) AS BIGINT) AS elements
+FROM e WHERE alertId IS NOT NULL
+GROUP BY alertId ORDER BY elements DESC, alertId ASC LIMIT 20
+"""

@@ -142,7 +142,8 @@ def key_presence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def any_pending_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.any_pending(party_table(spark, tables_dir), policy="fill")
+    """Loop exit test; read unspread, since the scan stops at the first hit."""
+    return P.any_pending(read_table(spark, tables_dir, TABLE), policy="fill")
 
 
 def in_sync_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +320,20 @@ def undo_with_work_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = versioned_party_table(spark, tables_dir, "undo-rounds")
     jobs.undo_with_work_set(table, os.path.dirname(table.root), batch_size=BATCH_SIZE)
     return table.read()
+
+
+def relocation_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: all rows, rows already in sync and rows an overwriting copy would change."""
+    return P.status_summary(party_table(spark, tables_dir))
+
+
+def document_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (document column, status), for the validation report."""
+    statuses = P.document_statuses(party_table(spark, tables_dir))
+    stacked = statuses.select(F.explode(F.array(
+        F.struct(F.lit("case_party_details").alias("document"),
+                 F.col("details_status").alias("status")),
+        F.struct(F.lit("case_party_fc_profile").alias("document"),
+                 F.col("profile_status").alias("status")))).alias("s")).select("s.*")
+    return stacked.groupBy("document", "status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -140,3 +140,18 @@ SELECT CAST(count(*) AS BIGINT) AS total_records,
        CAST(count(*) FILTER (WHERE p_has OR needs_sync) AS BIGINT) AS target_key_rows_after
 FROM flags
 """
+
+RELOCATION_STATUS_SUMMARY_SQL = _DOCS + """
+SELECT CAST(count(*) AS BIGINT) AS total_records,
+       CAST(count(*) FILTER (WHERE in_sync) AS BIGINT) AS migrated_records,
+       CAST(count(*) FILTER (WHERE needs_sync) AS BIGINT) AS pending_records
+FROM flags
+"""
+
+DOCUMENT_STATUS_COUNTS_SQL = f"""
+WITH s AS ({DOCUMENT_STATUS_SQL})
+SELECT 'case_party_details' AS document, details_status AS status, CAST(count(*) AS BIGINT) AS rows
+FROM s GROUP BY details_status
+UNION ALL
+SELECT 'case_party_fc_profile', profile_status, CAST(count(*) AS BIGINT) FROM s GROUP BY profile_status
+"""

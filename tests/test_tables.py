@@ -26,6 +26,8 @@ CHECKED = [
     (party.key_presence_counts, party_sql.KEY_PRESENCE_COUNTS_SQL),
     (party.any_pending_fill, party_sql.ANY_PENDING_FILL_SQL),
     (party.in_sync_count, party_sql.IN_SYNC_COUNT_SQL),
+    (party.relocation_status_summary, party_sql.RELOCATION_STATUS_SUMMARY_SQL),
+    (party.document_status_counts, party_sql.DOCUMENT_STATUS_COUNTS_SQL),
     (party.backup_case_party, party_sql.BACKUP_ROWS_SQL),
     (party.verify_backup, party_sql.BACKUP_COUNTS_SQL),
     (party.relocate_party_name_end_to_end, party_sql.RUNBOOK_SUMMARY_SQL),
@@ -147,3 +149,12 @@ def test_run_metrics(spark, data_root, scale):
     row = party.fill_run_metrics(spark, tables).first()
     assert row["rows_updated"] == pending
     assert row["start_time"] <= row["end_time"] and row["elapsed"] == row["end_time"] - row["start_time"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_top_alerts(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    got = [(r["alertId"], r["elements"]) for r in
+           messages.top_alerts_by_elements(spark, tables).collect()]
+    want = [tuple(r) for r in duck(tables).sql(messages_sql.TOP_ALERT_ELEMENTS_SQL).fetchall()]
+    assert got == want
