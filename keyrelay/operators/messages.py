@@ -153,16 +153,41 @@ def pair_multiplicity(messages: DataFrame) -> DataFrame:
     )
 
 
+def wrap_in_map(label: str, *cols: str) -> Column:
+    """A one-entry map from the constant ``label`` to a struct of ``cols``."""
+    return F.create_map(F.lit(label), F.struct(*cols))
+
+
 def pair_messages(messages: DataFrame) -> DataFrame:
     """Each pair's statistics wrapped in a one-entry map under a fixed label."""
     pm = pair_multiplicity(messages)
     return pm.select(
         "alertId", "transactionIds", "txn_count",
-        F.create_map(F.lit(PAIR_MESSAGE_LABEL),
-                     F.struct("alertId", "transactionIds", "txn_count")).alias("message"),
+        wrap_in_map(PAIR_MESSAGE_LABEL, "alertId", "transactionIds", "txn_count").alias("message"),
     )
 
 
+def collect_pairs(pairs: DataFrame, by: list[str], cols: list[str],
+                  name: str = "pairs") -> DataFrame:
+    """Per group of ``by``, the rows' ``cols`` gathered into one array of structs.
+
+    A grouping is required: gathering every pair of a table into a single
+    array would put the whole table into one task.  ``inline`` flattens the
+    array back into rows.
+    """
+    if not by:
+        raise ValueError("collect_pairs needs grouping columns")
+    return pairs.groupBy(*by).agg(F.collect_list(F.struct(*cols)).alias(name))
+
+
+def project_fields(df: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Select nested fields by dotted path under new names (output name to path).
+
+    Dotted access lets Parquet read only the named leaves of nested columns.
+    """
+    return df.select(*[F.col(path).alias(name) for name, path in paths.items()])
+
+
 def approx_transactions_per_alert(messages: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per alert: estimated distinct transactions (HyperLogLog++) and exact element count.
 

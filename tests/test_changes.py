@@ -14,6 +14,7 @@ PARAMS = ExtractParams(subcategory="STR", segment="PRV", comment_object_type=710
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    # A small report store made up for the test; each case exercises one rule.
     dim = spark.createDataFrame([
         (1, "1", "PRV", "Y"), (2, "2", "RET", "Y"), (3, "3", "PRV", "Y"), (4, "4", None, "Y"),
         (5, "5", "PRV", "N"), (6, "5", "RET", "Y"), (7, "7", " PRV", "Y"),

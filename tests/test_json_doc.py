@@ -15,7 +15,8 @@ K = "party_name"
 SCHEMA = ("row_id bigint, case_id bigint, relationship_type string, case_party_details string, "
           "case_party_fc_profile string, updated_at timestamp_ntz")
 
-# (source, target, fill, sync, in_sync, conflict)
+# Party documents made up for the test, one per state of the key in the two
+# documents: (source, target, fill, sync, in_sync, conflict).
 STATES = [
     ('{"party_name":"Ann"}', None, True, True, False, False),
     ('{"party_name":"Ann"}', '{}', True, True, False, False),

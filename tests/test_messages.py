@@ -148,3 +148,17 @@ def test_case_stats(spark):
     assert ([None, None, "0", "0", "0"], None) in got
     assert (["C1", "2", "2", "1", "3"], "corr-1") in got
     assert (["C2", "1", "0", "0", "1"], "corr-2") in got
+
+
+def test_collect_pairs_needs_a_grouping(spark, alerts):
+    pairs = M.explode_relationships(alerts)
+    with pytest.raises(ValueError):
+        M.collect_pairs(pairs, [], ["alertId", "transactionId"])
+    grouped = M.collect_pairs(pairs, ["alertId"], ["alertId", "transactionId"])
+    assert grouped.selectExpr("inline(pairs)").count() == pairs.count()
+
+
+def test_project_fields(spark, alerts):
+    out = M.project_fields(alerts, {"message_id": "key.id",
+                                    "alerted": "value.fcAlertedTransaction"})
+    assert out.columns == ["message_id", "alerted"]
