@@ -61,7 +61,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
         else:
             kept.append(F.col(f"t.{c}"))
     updated = matched.select(*kept)
-    inserts = src_keyed.join(target.select(*keys).filter(_null_free(target, keys)).distinct(),
+    inserts = src_keyed.join(target.select(*keys).filter(_null_free(target, keys)),
                              keys, "left_anti")
     return (updated.unionByName(inserts, allowMissingColumns=True)
             .unionByName(src_unkeyed, allowMissingColumns=True)

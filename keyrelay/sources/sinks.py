@@ -12,6 +12,7 @@ leaves the previous version current, whatever it wrote.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 from dataclasses import dataclass
@@ -99,6 +100,12 @@ class VersionedTable:
     ``versions/`` (one snapshot folder per staged write).  Version 0 may point
     at an existing table elsewhere, so a job can start from data it must not
     modify.
+
+    A commit record is a small JSON file named after its version number,
+    created through the cluster's file system without overwriting: of two
+    writers committing the same version, one fails instead of both
+    succeeding.  Sessions without JVM access write and read the records with
+    Spark's JSON source instead.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -125,24 +132,51 @@ class VersionedTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.log_path, "json")
 
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+    def _fs(self):
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is None:
+            return None, None
+        log = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        return jvm, log.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def current(self) -> Version:
         """The committed version; remembered after this object's own commits,
         since a table has one writer."""
         if self._current is not None:
             return self._current
-        row = self._log().agg(
-            F.max("version").alias("v"),
-            F.max_by("path", "version").alias("p"),
-            F.max_by("format", "version").alias("f"),
-        ).first()
-        if row is None or row["v"] is None:
+        jvm, fs = self._fs()
+        if fs is not None:
+            record = self._latest_record(jvm, fs)
+        else:
+            row = (self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+                   .orderBy(F.col("version").desc()).limit(1).first())
+            record = row.asDict() if row is not None else None
+        if record is None:
             raise ValueError(f"no committed version at {self.root}")
-        self._current = Version(row["v"], row["p"], row["f"])
+        self._current = Version(int(record["version"]), record["path"], record["format"])
         return self._current
 
+    def _latest_record(self, jvm, fs) -> dict | None:
+        log = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        if not fs.exists(log):
+            return None
+        numbers = []
+        for status in fs.listStatus(log):
+            name = status.getPath().getName()
+            if name.endswith(".json") and name[:-5].isdigit():
+                numbers.append(int(name[:-5]))
+        if not numbers:
+            return None
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._record_path(max(numbers))))
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _record_path(self, number: int) -> str:
+        return os.path.join(self.log_path, f"{number:020d}.json")
+
     def read(self, spread_key: str | None = None) -> DataFrame:
         """The current version; with ``spread_key``, spread over the cores
         when the snapshot arrives in few splits (see ``tables.spread``)."""
@@ -171,6 +205,17 @@ class VersionedTable:
         return self.commit(self.stage(df), note)
 
     def _append_log(self, number: int, path: str, fmt: str, note: str | None) -> None:
-        record = [(number, path, fmt, dt.datetime.now(dt.timezone.utc), note)]
-        (self.spark.createDataFrame(record, _LOG_SCHEMA)
+        committed = dt.datetime.now(dt.timezone.utc)
+        jvm, fs = self._fs()
+        if fs is not None:
+            record = {"version": number, "path": path, "format": fmt,
+                      "committed_at": committed.isoformat(), "note": note}
+            out = fs.create(jvm.org.apache.hadoop.fs.Path(self._record_path(number)), False)
+            try:
+                out.write(bytearray(json.dumps(record).encode("utf-8")))
+            finally:
+                out.close()
+            return
+        rows = [(number, path, fmt, committed, note)]
+        (self.spark.createDataFrame(rows, _LOG_SCHEMA)
          .coalesce(1).write.mode("append").json(self.log_path))
