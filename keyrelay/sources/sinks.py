@@ -51,15 +51,24 @@ def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
+class IncompleteBackup(RuntimeError):
+    """A backup folder exists without the marker of a completed write."""
+
+
 def backup_snapshot(df: DataFrame, dest: str) -> bool:
     """Copy every row of ``df`` to ``dest`` once; an existing backup stays untouched.
 
-    Returns True when this call wrote the backup.
+    Returns True when this call wrote the backup.  A folder left by a write
+    that never completed (no ``_SUCCESS`` marker) is neither trusted nor
+    removed: the call raises :class:`IncompleteBackup` so that an operator
+    decides what to do with it.
     """
     spark = df.sparkSession
     if path_exists(spark, dest):
+        if not path_exists(spark, os.path.join(dest, "_SUCCESS")):
+            raise IncompleteBackup(f"{dest} exists but holds no completed backup")
         return False
-    df.write.mode("ignore").parquet(dest)
+    df.write.mode("errorifexists").parquet(dest)
     return True
 
 

@@ -99,3 +99,12 @@ def test_failed_publish_leaves_previous_version(spark, tmp_path):
     assert [r[0] for r in table.read().collect()] == [1]
     table.commit(staged)
     assert [r[0] for r in VersionedTable(spark, table.root).read().collect()] == [2]
+
+
+def test_incomplete_backup_is_not_trusted(spark, tmp_path):
+    from keyrelay.sources.sinks import IncompleteBackup, backup_snapshot
+    dest = tmp_path / "backup"
+    dest.mkdir()
+    (dest / "part-0.parquet").write_bytes(b"")
+    with pytest.raises(IncompleteBackup):
+        backup_snapshot(spark.createDataFrame([(1,)], "x int"), str(dest))
