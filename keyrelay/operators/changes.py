@@ -92,18 +92,19 @@ def excluded_reports(report_live: DataFrame, case_flags: DataFrame) -> DataFrame
     return reports_on_cases(report_live, mixed_cases(case_flags)).select("report_rk").distinct()
 
 
-def _subcat(df: DataFrame, subcategory: str) -> Column:
+def _subcat(subcategory: str) -> Column:
+    """The subcategory test: exact text, so case and spaces matter and NULL never matches."""
     return F.col("subcategory") == F.lit(subcategory)
 
 
 def version_changes(report_version: DataFrame, window: ChangeWindow, subcategory: str) -> DataFrame:
-    return (report_version.filter(_subcat(report_version, subcategory) & window.contains(F.col("scn")))
-            .select("report_rk", "valid_from"))
+    changed = _subcat(subcategory) & window.contains(F.col("scn"))
+    return report_version.filter(changed).select("report_rk", "valid_from")
 
 
 def live_changes(report_live: DataFrame, window: ChangeWindow, subcategory: str) -> DataFrame:
-    return (report_live.filter(_subcat(report_live, subcategory) & window.contains(F.col("scn")))
-            .select("report_rk", "valid_from"))
+    changed = _subcat(subcategory) & window.contains(F.col("scn"))
+    return report_live.filter(changed).select("report_rk", "valid_from")
 
 
 def attribute_changes(report_attribute: DataFrame, report_version: DataFrame,
@@ -115,7 +116,7 @@ def attribute_changes(report_attribute: DataFrame, report_version: DataFrame,
     """
     attrs = (report_attribute.filter(window.contains(F.col("scn")))
              .select("report_rk", "valid_from"))
-    versions = report_version.filter(_subcat(report_version, subcategory)).select("report_rk")
+    versions = report_version.filter(_subcat(subcategory)).select("report_rk")
     return attrs.join(versions, "report_rk", "inner").select("report_rk", "valid_from")
 
 
@@ -127,7 +128,7 @@ def comment_changes(report_live: DataFrame, report_comment: DataFrame, window: C
     with the comment's text id, so ``'012'`` or ``'RPT-12'`` never match and
     no text raises an error.  The time is the report's.
     """
-    live = (report_live.filter(_subcat(report_live, subcategory))
+    live = (report_live.filter(_subcat(subcategory))
             .select("report_rk", "valid_from",
                     F.col("report_rk").cast("string").alias("__rk_text")))
     comments = (report_comment

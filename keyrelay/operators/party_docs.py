@@ -147,24 +147,24 @@ def rows_needing_sync(df: DataFrame, spec: KeySpec = PARTY_NAME,
                       case_col: str = "case_id") -> DataFrame:
     """Rows the overwriting copy would change, with both names."""
     return select_where(parsed(df, spec), needs_sync(spec),
-                        [F.col(spec.row_id), F.col(case_col), src_text(spec).alias("source_party_name"),
-                         tgt_text(spec).alias("target_party_name")])
+                        [F.col(spec.row_id), F.col(case_col),
+                         src_text(spec).alias("source_party_name"), tgt_text(spec).alias("target_party_name")])
 
 
 def rows_in_sync(df: DataFrame, spec: KeySpec = PARTY_NAME,
                  case_col: str = "case_id") -> DataFrame:
     """Rows whose target already holds the source's text."""
     return select_where(parsed(df, spec), in_sync(spec),
-                        [F.col(spec.row_id), F.col(case_col), src_text(spec).alias("source_party_name"),
-                         tgt_text(spec).alias("target_party_name")])
+                        [F.col(spec.row_id), F.col(case_col),
+                         src_text(spec).alias("source_party_name"), tgt_text(spec).alias("target_party_name")])
 
 
 def rows_in_conflict(df: DataFrame, spec: KeySpec = PARTY_NAME,
                      case_col: str = "case_id") -> DataFrame:
     """Conflict report: both documents carry the key, with different values."""
     return select_where(parsed(df, spec), in_conflict(spec),
-                        [F.col(spec.row_id), F.col(case_col), src_text(spec).alias("details_party_name"),
-                         tgt_text(spec).alias("profile_party_name")])
+                        [F.col(spec.row_id), F.col(case_col),
+                         src_text(spec).alias("details_party_name"), tgt_text(spec).alias("profile_party_name")])
 
 
 def key_fields(df: DataFrame, spec: KeySpec = PARTY_NAME) -> DataFrame:

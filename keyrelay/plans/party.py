@@ -337,3 +337,13 @@ def document_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.col("profile_status").alias("status")))).alias("s")).select("s.*")
     return stacked.groupBy("document", "status").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def conflicts_by_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conflicting rows per case, so reviewers start with the cases holding most.
+
+    A partial count per task before the shuffle keeps a case with a tenth of
+    all rows as cheap as any other.
+    """
+    conflicts = P.rows_in_conflict(party_table(spark, tables_dir))
+    return conflicts.groupBy("case_id").agg(F.count(F.lit(1)).cast("bigint").alias("conflicts"))

@@ -155,3 +155,7 @@ FROM s GROUP BY details_status
 UNION ALL
 SELECT 'case_party_fc_profile', profile_status, CAST(count(*) AS BIGINT) FROM s GROUP BY profile_status
 """
+
+CONFLICTS_BY_CASE_SQL = _DOCS + """
+SELECT case_id, CAST(count(*) AS BIGINT) AS conflicts FROM flags WHERE in_conflict GROUP BY case_id
+"""

@@ -23,7 +23,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyrelay.operators import party_docs as P
@@ -110,6 +110,11 @@ def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
     return RunReport(updated, invalid, start, _now(), version, backup_written, details)
 
 
+def pending_after(table: VersionedTable, spec: KeySpec, policy: str) -> int:
+    """Rows of the published table that the copy would still change."""
+    return int(P.pending_count(table.read(spec.row_id), spec, policy).first()[0])
+
+
 def backup_location(table: VersionedTable) -> str:
     return os.path.join(table.root, "backup")
 
@@ -119,7 +124,7 @@ def fill(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
     """Fill-only copy, backed up first; fails without publishing if nothing qualifies."""
     report = run_rewrite(table, spec, R.edit_fill, note="fill",
                          backup_path=backup_path or backup_location(table))
-    report.details["pending_after"] = P.pending_count(table.read(spec.row_id), spec, "fill").first()[0]
+    report.details["pending_after"] = pending_after(table, spec, "fill")
     return report
 
 
@@ -129,7 +134,8 @@ def sync(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
     rewriting) and after (a verification pass over the published table)."""
     report = run_rewrite(table, spec, R.edit_sync, note="sync", observe_before=True,
                          backup_path=backup_path or backup_location(table))
-    report.details["summary_after"] = P.status_summary(table.read(spec.row_id), spec).first().asDict()
+    report.details["summary_after"] = P.status_summary(
+        table.read(spec.row_id), spec).first().asDict()
     return report
 
 
@@ -191,7 +197,7 @@ def fill_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
     """Fill-only copy accounted in batches; returns the report and rows per batch."""
     report, per_batch = _batched(table, spec, P.needs_fill, R.edit_fill, batch_size,
                                  "fill-batches", "error", backup_location(table))
-    report.details["pending_after"] = P.pending_count(table.read(spec.row_id), spec, "fill").first()[0]
+    report.details["pending_after"] = pending_after(table, spec, "fill")
     return report, per_batch
 
 
@@ -199,7 +205,7 @@ def sync_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                     batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
     report, per_batch = _batched(table, spec, P.needs_sync, R.edit_sync, batch_size,
                                  "sync-batches", "error", backup_location(table))
-    report.details["pending_after"] = P.pending_count(table.read(spec.row_id), spec, "sync").first()[0]
+    report.details["pending_after"] = pending_after(table, spec, "sync")
     return report, per_batch
 
 

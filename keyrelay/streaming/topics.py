@@ -67,6 +67,15 @@ def stream_message_alert_stats_to(spark: SparkSession, folder: str, run_dir: str
     return spark.read.parquet(os.path.join(run_dir, "sink"))
 
 
+def stream_alert_array_mismatches_to(spark: SparkSession, folder: str,
+                                     run_dir: str) -> DataFrame:
+    """The alert validation run continuously: mismatching records go to a quarantine sink."""
+    stream = read_topic(spark, folder, "alert_messages", ALERT_MESSAGES_SCHEMA)
+    sink = os.path.join(run_dir, "quarantine")
+    run_to_sink(M.alert_array_mismatches(stream), sink, os.path.join(run_dir, "checkpoint"))
+    return spark.read.parquet(sink)
+
+
 def stream_case_stats_to(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
     stream = read_topic(spark, folder, "case_messages", CASE_MESSAGES_SCHEMA)
     out = C.case_stats(stream, extra=RECORD_POSITION)
@@ -139,7 +148,13 @@ def stream_message_transaction_stats(spark: SparkSession, tables_dir: str) -> Da
 
 
 def stream_message_alert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_message_alert_stats_to(spark, tables_dir, new_run_dir(spark, "stream-alert-stats"))
+    return stream_message_alert_stats_to(spark, tables_dir,
+                                         new_run_dir(spark, "stream-alert-stats"))
+
+
+def stream_alert_array_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_alert_array_mismatches_to(spark, tables_dir,
+                                            new_run_dir(spark, "stream-mismatches"))
 
 
 def stream_case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,3 +17,4 @@ STREAMED_CASE_STATS_SQL = _with_position(M.CASE_STATS_SQL)
 RUNNING_ALERT_LISTS_SQL = (
     "SELECT alertId, transactionIds, CAST(len(transactionIds) AS BIGINT) AS txn_count "
     f"FROM ({M.TRANSACTIONS_BY_ALERT_SQL})")
+QUARANTINED_MISMATCHES_SQL = M.ALERT_ARRAY_MISMATCHES_SQL

@@ -28,6 +28,7 @@ CHECKED = [
     (party.in_sync_count, party_sql.IN_SYNC_COUNT_SQL),
     (party.relocation_status_summary, party_sql.RELOCATION_STATUS_SUMMARY_SQL),
     (party.document_status_counts, party_sql.DOCUMENT_STATUS_COUNTS_SQL),
+    (party.conflicts_by_case, party_sql.CONFLICTS_BY_CASE_SQL),
     (party.backup_case_party, party_sql.BACKUP_ROWS_SQL),
     (party.verify_backup, party_sql.BACKUP_COUNTS_SQL),
     (party.relocate_party_name_end_to_end, party_sql.RUNBOOK_SUMMARY_SQL),
@@ -51,6 +52,7 @@ CHECKED = [
     (topics.stream_message_transaction_stats, topics_sql.STREAMED_TRANSACTION_STATS_SQL),
     (topics.stream_message_alert_stats, topics_sql.STREAMED_ALERT_STATS_SQL),
     (topics.stream_case_stats, topics_sql.STREAMED_CASE_STATS_SQL),
+    (topics.stream_alert_array_mismatches, topics_sql.QUARANTINED_MISMATCHES_SQL),
     (topics.stream_transactions_by_alert, topics_sql.RUNNING_ALERT_LISTS_SQL),
     (audit.add_audit_column, audit_sql.ADD_AUDIT_COLUMN_SQL),
     (audit.qualify_object_name, audit_sql.QUALIFY_OBJECT_NAME_SQL),
