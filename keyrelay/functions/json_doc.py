@@ -5,9 +5,10 @@ an object, and the object repeats no key.  Only usable documents are read or
 edited; every other document (SQL NULL, truncated or otherwise malformed text,
 an array or scalar root, repeated keys) is passed through untouched.
 
-Documents are parsed once into ``map<string, variant>``: the map gives the
-top-level keys, and each value keeps its JSON type, nesting and JSON null, so
-an edited document re-serialises every other key faithfully.  Everything here
+Documents are parsed once into a variant; keys are read by variant path, and
+an edit turns the object into ``map<string, variant>``, where each value keeps
+its JSON type, nesting and JSON null, so an edited document re-serialises
+every other key faithfully.  Everything here
 is a built-in Spark expression, so it runs inside whole-stage code generation
 and never leaves the JVM.
 
@@ -47,18 +48,20 @@ def _lone_value(wrapped: Column) -> Column:
 
 
 def parse_object(doc: Column | str) -> Column:
-    """Parse document text into ``map<string, variant>``; NULL unless usable.
+    """Parse document text into a variant holding the object; NULL unless usable.
 
     Spark's JSON readers stop at the end of the first value and ignore what
     follows, so ``{"a":1} junk`` would pass.  The text is therefore parsed as
     the first element of ``[<doc>,0]``: trailing text either breaks the array
     or adds elements, and only a lone value leaves ``0`` second and nothing
     third.  Repeated keys make the parse fail, which is what makes such
-    documents unusable.
+    documents unusable.  Reads go through variant paths; only an edit
+    converts the object to a map, and only on the rows it changes.
     """
     wrapped = _wrapped(doc)
-    return F.when(_lone_value(wrapped),
-                  F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
+    is_object = F.try_variant_get(wrapped, "$[0]", "struct<>").isNotNull()
+    return F.when(_lone_value(wrapped) & is_object,
+                  F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_value(doc: Column | str) -> Column:
@@ -67,17 +70,31 @@ def parse_value(doc: Column | str) -> Column:
     return F.when(_lone_value(wrapped), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def _path(key: str) -> str:
+    if "'" in key:
+        raise ValueError(f"key {key!r} contains a single quote")
+    return f"$['{key}']"
+
+
 def is_usable(obj: Column) -> Column:
     """True when the parsed object is usable (never NULL)."""
     return obj.isNotNull()
 
 
+def key_value(obj: Column, key: str) -> Column:
+    """JSON ``->``: the key's value as a variant, JSON type kept; NULL if absent.
+
+    A key holding JSON null gives a variant null, which is not SQL NULL.
+    """
+    return F.try_variant_get(obj, _path(key), "variant")
+
+
 def has_key(obj: Column, key: str) -> Column:
     """JSON ``?``: the usable object has top-level ``key``, even holding JSON null.
 
     NULL for a NULL or unusable document, like the SQL operator it replaces.
     """
-    return F.map_contains_key(obj, _lit_key(key))
+    return F.when(obj.isNotNull(), key_value(obj, key).isNotNull())
 
 
 def has_key_strict(obj: Column, key: str) -> Column:
@@ -85,11 +102,6 @@ def has_key_strict(obj: Column, key: str) -> Column:
     return F.coalesce(has_key(obj, key), F.lit(False))
 
 
-def key_value(obj: Column, key: str) -> Column:
-    """JSON ``->``: the key's value as a variant, JSON type kept; NULL if absent."""
-    return F.element_at(obj, _lit_key(key))
-
-
 def key_json(obj: Column, key: str) -> Column:
     """The key's value as JSON text: ``null`` for JSON null, strings quoted."""
     return F.to_json(key_value(obj, key))
@@ -101,18 +113,22 @@ def key_text(obj: Column, key: str) -> Column:
     NULL when the document is unusable, the key is absent or it holds JSON
     null.  Numbers print in Spark's normal form (``1.50`` reads ``1.5``).
     """
-    return F.try_variant_get(key_value(obj, key), "$", "string")
+    return F.try_variant_get(obj, _path(key), "string")
+
+
+def _as_map(obj: Column) -> Column:
+    return F.try_variant_get(obj, "$", "map<string,variant>")
 
 
 def set_key(obj: Column, key: str, value: Column) -> Column:
     """``jsonb_set`` with create-if-missing: the object with ``key`` := ``value``.
 
-    ``obj`` is the parsed target (an empty map stands for a NULL target) and
-    ``value`` a variant, so strings stay strings, numbers numbers, objects
-    objects and JSON null stays null.  Every other key keeps its value.
-    Returns JSON text.
+    ``obj`` is the parsed target (``empty_object()`` stands for a NULL
+    target) and ``value`` a variant, so strings stay strings, numbers
+    numbers, objects objects and JSON null stays null.  Every other key
+    keeps its value.  Returns JSON text.
     """
-    kept = F.map_filter(obj, lambda k, _v: k != F.lit(key))
+    kept = F.map_filter(_as_map(obj), lambda k, _v: k != F.lit(key))
     return F.to_json(F.map_concat(kept, F.create_map(_lit_key(key), value)))
 
 
@@ -121,12 +137,12 @@ def drop_key(obj: Column, key: str) -> Column:
 
     Returns JSON text.
     """
-    return F.to_json(F.map_filter(obj, lambda k, _v: k != F.lit(key)))
+    return F.to_json(F.map_filter(_as_map(obj), lambda k, _v: k != F.lit(key)))
 
 
 def empty_object() -> Column:
-    """An empty ``map<string, variant>``, the parsed form of ``{}``."""
-    return F.try_variant_get(F.parse_json(F.lit("{}")), "$", "map<string,variant>")
+    """The parsed form of ``{}``."""
+    return F.parse_json(F.lit("{}"))
 
 
 def object_or_empty(doc: Column | str, obj: Column) -> Column:
@@ -155,8 +171,7 @@ def document_status(doc: Column | str) -> Column:
     return (
         F.when(d.isNull(), F.lit(STATUS_NULL))
         .when(
-            value.isNotNull()
-            & F.try_variant_get(value, "$", "map<string,variant>").isNotNull(),
+            value.isNotNull() & F.try_variant_get(value, "$", "struct<>").isNotNull(),
             F.lit(STATUS_OBJECT),
         )
         .when(value.isNotNull(), F.lit(STATUS_NOT_OBJECT))
