@@ -250,9 +250,13 @@ def pair_ranks(elements: DataFrame, group_col: str = "alertId",
 
 
 def rank_transactions(messages: DataFrame) -> DataFrame:
-    """Every relationship element with its transaction's rank, dense rank and gap."""
+    """Every relationship element with its transaction's rank, dense rank and gap.
+
+    The pair ranks are checkpointed once; their counted size decides whether
+    they are broadcast to the elements or joined by shuffle.
+    """
     elements = explode_relationships(messages).select("message_id", "alertId", "transactionId")
-    ranks = pair_ranks(elements).drop("__c")
+    ranks = pair_ranks(elements).drop("__c").checkpoint(eager=True)
     n = ranks.count()
     right = F.broadcast(ranks) if n <= BROADCAST_PAIR_LIMIT else ranks
     cond = (elements["alertId"].eqNullSafe(right["alertId"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyrelay.functions import json_doc as J
@@ -67,27 +67,25 @@ def validate_documents(df: DataFrame, quarantine_path: str,
     """Classify both documents of each row and quarantine rows that cannot be
     edited safely (all columns, to ``quarantine_path``).
 
-    The statuses are written once to a folder beside the quarantine; the
-    quarantine and the per-status counts read that copy, so the documents are
-    parsed once.
+    Only the quarantined rows are written; the rows per status are counted
+    by an observation during that write, so the check costs one pass.  The
+    returned per-row statuses are computed again when they are read.
     """
-    statuses_path = quarantine_path.rstrip("/") + "_statuses"
-    bad = ("malformed", "not_object", "duplicate_key")
-    classified = df.withColumns({
-        "details_status": J.document_status(spec.source),
-        "profile_status": J.document_status(spec.target),
-    })
-    classified.write.mode("errorifexists").parquet(statuses_path)
-    stored = df.sparkSession.read.parquet(statuses_path)
-    quarantined = stored.filter(F.col("details_status").isin(*bad)
-                                | F.col("profile_status").isin(*bad))
-    quarantined.drop("details_status", "profile_status").write.mode(
+    bad = (J.STATUS_MALFORMED, J.STATUS_NOT_OBJECT, J.STATUS_DUPLICATE_KEY)
+    d_status, p_status = J.document_status(spec.source), J.document_status(spec.target)
+    classified = df.select("*", d_status.alias("__d"), p_status.alias("__p"))
+    statuses = (J.STATUS_NULL, J.STATUS_OBJECT, *bad)
+    obs = Observation("document-status")
+    observed = classified.observe(obs, *[
+        F.count_if(F.col(c) == F.lit(st)).cast("bigint").alias(f"{side}:{st}")
+        for c, side in (("__d", "details_status"), ("__p", "profile_status"))
+        for st in statuses])
+    unsafe = F.col("__d").isin(*bad) | F.col("__p").isin(*bad)
+    P.select_where(observed, unsafe, [F.col(c) for c in df.columns]).write.mode(
         "errorifexists").parquet(quarantine_path)
-    counts = {}
-    for side in ("details_status", "profile_status"):
-        for r in stored.groupBy(side).count().collect():
-            counts[f"{side}:{r[side]}"] = r["count"]
-    return stored.select(spec.row_id, "details_status", "profile_status"), counts
+    counts = {k: int(v) for k, v in obs.get.items()}
+    return df.select(spec.row_id, d_status.alias("details_status"),
+                     p_status.alias("profile_status")), counts
 
 
 def validate_case_party_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,3 +160,18 @@ def test_top_alerts(spark, data_root, scale):
            messages.top_alerts_by_elements(spark, tables).collect()]
     want = [tuple(r) for r in duck(tables).sql(messages_sql.TOP_ALERT_ELEMENTS_SQL).fetchall()]
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_and_status_counts(spark, data_root, scale, tmp_path):
+    tables = os.path.join(data_root, scale)
+    table = party.party_table(spark, tables)
+    statuses, counts = party.validate_documents(table, str(tmp_path / "quarantine"))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    bad = ("malformed", "not_object", "duplicate_key")
+    unsafe = statuses.filter(statuses.details_status.isin(*bad) | statuses.profile_status.isin(*bad))
+    assert quarantined.columns == table.columns
+    assert {r.row_id for r in quarantined.collect()} == {r.row_id for r in unsafe.collect()}
+    by_status = {f"details_status:{r[0]}": r[1] for r in statuses.groupBy("details_status").count().collect()}
+    assert all(counts[k] == v for k, v in by_status.items())
+    assert sum(v for k, v in counts.items() if k.startswith("details")) == table.count()
