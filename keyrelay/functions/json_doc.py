@@ -159,22 +159,38 @@ def values_differ(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def document_status(doc: Column | str) -> Column:
-    """Classify document text as null, malformed, not_object, duplicate_key or object.
-
-    Leading and trailing white space around a valid value is allowed.
-    """
+def status_from(doc: Column | str, value: Column) -> Column:
+    """The status of document text whose ``parse_value`` is ``value``."""
     d = _col(doc)
-    value = parse_value(d)
     top_keys = F.json_object_keys(d)
     repeated = F.size(top_keys) > F.size(F.array_distinct(top_keys))
     return (
         F.when(d.isNull(), F.lit(STATUS_NULL))
-        .when(
-            value.isNotNull() & F.try_variant_get(value, "$", "struct<>").isNotNull(),
-            F.lit(STATUS_OBJECT),
-        )
+        .when(value.isNotNull() & F.try_variant_get(value, "$", "struct<>").isNotNull(),
+              F.lit(STATUS_OBJECT))
         .when(value.isNotNull(), F.lit(STATUS_NOT_OBJECT))
         .when(F.coalesce(repeated, F.lit(False)), F.lit(STATUS_DUPLICATE_KEY))
         .otherwise(F.lit(STATUS_MALFORMED))
     )
+
+
+def document_status(doc: Column | str) -> Column:
+    """Classify document text as null, malformed, not_object, duplicate_key or object.
+
+    Leading and trailing white space around a valid value is allowed.  Over
+    many rows, prefer ``with_statuses``, which parses each document once.
+    """
+    return status_from(doc, parse_value(doc))
+
+
+def with_statuses(df, columns: dict[str, str]):
+    """``df`` plus a status column per document column (status name to column).
+
+    The parsed values are computed in their own projection first: inside a
+    ``CASE`` branch Spark would not share the parse between conditions.
+    """
+    values = {f"__value_{name}": parse_value(doc) for name, doc in columns.items()}
+    parsed = df.withColumns(values)
+    return parsed.withColumns({
+        name: status_from(doc, F.col(f"__value_{name}")) for name, doc in columns.items()
+    }).drop(*values)

@@ -183,9 +183,9 @@ def key_fields(df: DataFrame, spec: KeySpec = PARTY_NAME) -> DataFrame:
 def document_statuses(df: DataFrame, spec: KeySpec = PARTY_NAME) -> DataFrame:
     """Per row, the status of each document: null, malformed, not_object,
     duplicate_key or object."""
-    return df.select(spec.row_id,
-                     J.document_status(spec.source).alias("details_status"),
-                     J.document_status(spec.target).alias("profile_status"))
+    statuses = J.with_statuses(df, {"details_status": spec.source,
+                                    "profile_status": spec.target})
+    return statuses.select(spec.row_id, "details_status", "profile_status")
 
 
 # Counts ----------------------------------------------------------------------

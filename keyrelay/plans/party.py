@@ -72,20 +72,20 @@ def validate_documents(df: DataFrame, quarantine_path: str,
     returned per-row statuses are computed again when they are read.
     """
     bad = (J.STATUS_MALFORMED, J.STATUS_NOT_OBJECT, J.STATUS_DUPLICATE_KEY)
-    d_status, p_status = J.document_status(spec.source), J.document_status(spec.target)
-    classified = df.select("*", d_status.alias("__d"), p_status.alias("__p"))
+    classified = J.with_statuses(df, {"__d": spec.source, "__p": spec.target})
     statuses = (J.STATUS_NULL, J.STATUS_OBJECT, *bad)
     obs = Observation("document-status")
     observed = classified.observe(obs, *[
         F.count_if(F.col(c) == F.lit(st)).cast("bigint").alias(f"{side}:{st}")
         for c, side in (("__d", "details_status"), ("__p", "profile_status"))
         for st in statuses])
+    # The observation sits between the classifying projection and this filter,
+    # so the filter cannot be pushed below it and the statuses are computed once.
     unsafe = F.col("__d").isin(*bad) | F.col("__p").isin(*bad)
-    P.select_where(observed, unsafe, [F.col(c) for c in df.columns]).write.mode(
-        "errorifexists").parquet(quarantine_path)
+    observed.filter(unsafe).select(*df.columns).write.mode("errorifexists").parquet(
+        quarantine_path)
     counts = {k: int(v) for k, v in obs.get.items()}
-    return df.select(spec.row_id, d_status.alias("details_status"),
-                     p_status.alias("profile_status")), counts
+    return P.document_statuses(df, spec), counts
 
 
 def validate_case_party_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
