@@ -89,3 +89,22 @@ def batch_counts(assigned: DataFrame, batch_col: str = "batch_no",
                  count_col: str = "rows") -> DataFrame:
     """Rows per batch, one row per batch number."""
     return assigned.groupBy(batch_col).agg(F.count(F.lit(1)).cast("bigint").alias(count_col))
+
+
+def batch_sizes(spark, total: int, batch_size: int, batch_col: str = "batch_no",
+                count_col: str = "rows") -> DataFrame:
+    """Rows per batch when ``total`` rows are split into exact batches.
+
+    Every batch holds ``batch_size`` rows but the last, which holds the rest,
+    so the sizes follow from the total alone.  The rows are generated by
+    ``spark.range``, distributed, however many batches there are.
+    """
+    if batch_size <= 0:
+        raise ValueError("batch_size must be positive")
+    batches = -(-total // batch_size)
+    last = total - (batches - 1) * batch_size if batches else 0
+    n = F.col("id")
+    return spark.range(1, batches + 1).select(
+        n.cast("int").alias(batch_col),
+        F.when(n == F.lit(batches), F.lit(last)).otherwise(F.lit(batch_size))
+        .cast("bigint").alias(count_col))

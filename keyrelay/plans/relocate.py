@@ -8,11 +8,11 @@ so a failed run leaves the previous table in place.  Every job returns a
 :class:`RunReport` instead of printing notices.
 
 Batches exist for accounting: Spark's tasks already bound the work of a
-pass, so a batched job numbers the rows it takes (exactly, at most
-``batch_size`` per batch), applies the change to all of them in the same
-single pass, and reports the rows per batch.  The published table is the
-one the unbatched job gives; a stopped run publishes nothing and a rerun
-does the whole remainder.
+pass, so a batched job applies the change to every qualifying row in one
+pass and reports the rows per exact batch (``batch_size`` in each but the
+last).  The published table is the one the unbatched job gives; a stopped
+run publishes nothing and a rerun does the whole remainder.  Where batch
+membership matters, ``work_sets.assign_batches`` numbers the rows.
 """
 
 from __future__ import annotations
@@ -176,26 +176,26 @@ def restore_from_backup(table: VersionedTable, backup: DataFrame,
 
 # Batched runs ----------------------------------------------------------------
 
-def _batched(table: VersionedTable, spec: KeySpec, qualifies, edit: Edit, batch_size: int,
+def _batched(table: VersionedTable, spec: KeySpec, edit: Edit, batch_size: int,
              note: str, on_empty: str, backup_path: str | None) -> tuple[RunReport, DataFrame]:
-    current = table.read(spec.row_id)
-    taken = P.keys_where(current, spec, qualifies(spec))
-    assigned = W.assign_batches(taken, spec.row_id, batch_size)
-    per_batch = W.batch_counts(assigned, count_col="rows_updated").orderBy("batch_no")
-    per_batch = per_batch.checkpoint(eager=True)
-    if per_batch.isEmpty():
-        if on_empty == "error":
-            raise NothingToUpdate(f"{note}: no row qualified; nothing published")
-        now = _now()
-        return RunReport(0, 0, now, now, None), per_batch
-    report = run_rewrite(table, spec, edit, backup_path=backup_path, on_empty=on_empty, note=note)
+    """One rewrite, accounted as exact batches of ``batch_size`` taken rows.
+
+    Each qualifying row is taken once and changed by the rewrite, so the
+    batch sizes follow from the number of rows changed; which row is in which
+    batch is not needed for the counts (``work_sets.assign_batches`` numbers
+    rows when membership matters).
+    """
+    report = run_rewrite(table, spec, edit, backup_path=backup_path, on_empty=on_empty,
+                         note=note)
+    per_batch = W.batch_sizes(table.spark, report.rows_updated, batch_size,
+                              count_col="rows_updated")
     return report, per_batch
 
 
 def fill_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                     batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
     """Fill-only copy accounted in batches; returns the report and rows per batch."""
-    report, per_batch = _batched(table, spec, P.needs_fill, R.edit_fill, batch_size,
+    report, per_batch = _batched(table, spec, R.edit_fill, batch_size,
                                  "fill-batches", "error", backup_location(table))
     report.details["pending_after"] = pending_after(table, spec, "fill")
     return report, per_batch
@@ -203,7 +203,7 @@ def fill_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
 
 def sync_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                     batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
-    report, per_batch = _batched(table, spec, P.needs_sync, R.edit_sync, batch_size,
+    report, per_batch = _batched(table, spec, R.edit_sync, batch_size,
                                  "sync-batches", "error", backup_location(table))
     report.details["pending_after"] = pending_after(table, spec, "sync")
     return report, per_batch
@@ -212,7 +212,7 @@ def sync_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
 def cleanup_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                        batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
     report, per_batch = _batched(
-        table, spec, P.has_src, lambda df, s: R.edit_cleanup(df, s), batch_size,
+        table, spec, lambda df, s: R.edit_cleanup(df, s), batch_size,
         "cleanup-batches", "notice", None)
     return report, per_batch.withColumnRenamed("rows_updated", "rows_cleaned")
 
@@ -234,8 +234,7 @@ def undo_with_work_set(table: VersionedTable, work_dir: str, spec: KeySpec = P.P
         sets = VersionedTable.create(spark, sets.root, initial=frozen.distinct())
     work = sets.read()
     n = work.count()
-    rounds = W.batch_counts(W.assign_batches(work, spec.row_id, batch_size), count_col="ids")
-    rounds = rounds.orderBy("batch_no").checkpoint(eager=True)
+    rounds = W.batch_sizes(table.spark, n, batch_size, count_col="ids")
     flag = "__in_work"
     report = run_rewrite(
         table, spec, lambda df, s: R.edit_undo_where(df, s, flag), note="undo-work-set",
