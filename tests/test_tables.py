@@ -175,3 +175,42 @@ def test_quarantine_and_status_counts(spark, data_root, scale, tmp_path):
     by_status = {f"details_status:{r[0]}": r[1] for r in statuses.groupBy("details_status").count().collect()}
     assert all(counts[k] == v for k, v in by_status.items())
     assert sum(v for k, v in counts.items() if k.startswith("details")) == table.count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_previews_equal_brute_force(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    rows = [r.asDict() for r in party.party_table(spark, tables).collect()]
+    want_set, want_drop = {}, {}
+    for r in rows:
+        d, p = B.parse(r["case_party_details"]), B.parse(r["case_party_fc_profile"])
+        p_raw = r["case_party_fc_profile"]
+        settable = B.has(d) and (p_raw is None or p is not None)
+        want_set[r["row_id"]] = B._set(p, d, B.KEY) if settable else p_raw
+        want_drop[r["row_id"]] = B._drop(d, B.KEY) if B.has(d) else r["case_party_details"]
+    got_set = {r["row_id"]: r["new_profile"] for r in
+               party.set_party_name_in_profile(spark, tables).collect()}
+    got_drop = {r["row_id"]: r["new_details"] for r in
+                party.drop_party_name_from_details(spark, tables).collect()}
+    assert got_set.keys() == want_set.keys() and got_drop.keys() == want_drop.keys()
+    assert all(B.same_document(want_set[i], got_set[i]) for i in want_set)
+    assert all(B.same_document(want_drop[i], got_drop[i]) for i in want_drop)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stamped_case_stats(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    stamped = audit.stamped_case_stats(
+        spark.read.parquet(os.path.join(tables, "case_messages.parquet")))
+    plain = messages.case_stats(spark, tables)
+    assert stamped.count() == plain.count()
+    assert spark_rows(stamped.select("stats", "correlation_Id")) == spark_rows(plain)
+    constants = stamped.select("batch_id", "batch_start_time", "batch_end_time", "event").distinct()
+    assert constants.count() == 1
+    first = constants.first()
+    assert first["batch_id"] == audit.BATCH_ID and first["event"] == audit.EVENT
+    records = spark.read.parquet(os.path.join(tables, "case_messages.parquet"))
+    triples = records.select("topic", "partition", "offset").distinct().count()
+    assert stamped.select("processing_id").distinct().count() == triples
+    again = audit.stamped_case_stats(records).select("processing_id")
+    assert again.exceptAll(stamped.select("processing_id")).count() == 0
