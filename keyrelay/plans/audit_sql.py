@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audit-table jobs whose result is fixed."""
+"""Checking SQL (DuckDB dialect) for the audit-table jobs whose result is fixed."""
 
 from __future__ import annotations
 

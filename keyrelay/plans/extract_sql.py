@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the change extraction queries.
+"""Checking SQL (DuckDB dialect) for the change extraction queries.
 
 Written the way the extraction is specified: flags in a CTE used twice,
 mixed cases by a grouped distinct count, the exclusion as ``NOT IN``.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the alert and case message statistics.
+"""Checking SQL (DuckDB dialect) for the alert and case message statistics.
 
 Views ``alert_messages`` and ``case_messages`` hold the decoded topics.
 Multisets are returned sorted, as the Spark plans return them.

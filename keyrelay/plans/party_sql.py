@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the party-table reports and counts.
+"""Checking SQL (DuckDB dialect) for the party-table reports and counts.
 
 Each constant states, over a view named ``case_party``, what the query of
 the same name in :mod:`keyrelay.plans.party` returns.  They are used as

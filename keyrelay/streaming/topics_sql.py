@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for what the streams' sinks hold once every
+"""Checking SQL (DuckDB dialect) for what the streams' sinks hold once every
 record is processed: the batch statistics, with each record's position."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference as multisets."""
+"""Helpers that compare a Spark result with a DuckDB result as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries over the shipped tables against their reference SQL and a brute force.
+"""Queries over the shipped tables against the SQL stating their results, and a brute force.
 
 Runs on the smallest scale and on the copy with NULLs, repeated rows and
 repeated keys.
