@@ -100,6 +100,7 @@ class Version:
     number: int
     path: str
     format: str
+    note: str | None = None
 
 
 class VersionedTable:
@@ -135,9 +136,17 @@ class VersionedTable:
                 raise ValueError("give initial_path or initial")
             initial_path = table.stage(initial)
         table._append_log(0, initial_path, fmt, "initial")
-        table._current = Version(0, initial_path, fmt)
+        table._current = Version(0, initial_path, fmt, "initial")
         return table
 
+    @classmethod
+    def ensure(cls, spark: SparkSession, root: str, schema: str) -> "VersionedTable":
+        """The table at ``root``, created empty with ``schema`` when absent."""
+        table = cls(spark, root)
+        if table.exists():
+            return table
+        return cls.create(spark, root, initial=spark.createDataFrame([], schema))
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.log_path, "json")
 
@@ -162,7 +171,8 @@ class VersionedTable:
             record = row.asDict() if row is not None else None
         if record is None:
             raise ValueError(f"no committed version at {self.root}")
-        self._current = Version(int(record["version"]), record["path"], record["format"])
+        self._current = Version(int(record["version"]), record["path"], record["format"],
+                                record.get("note"))
         return self._current
 
     def _latest_record(self, jvm, fs) -> dict | None:
@@ -206,7 +216,7 @@ class VersionedTable:
         """Make the staged snapshot at ``path`` the current version."""
         number = self.current().number + 1 if self.exists() else 0
         self._append_log(number, path, "parquet", note)
-        self._current = Version(number, path, "parquet")
+        self._current = Version(number, path, "parquet", note)
         return self._current
 
     def publish(self, df: DataFrame, note: str | None = None) -> Version:

@@ -9,9 +9,11 @@ Running per-alert transaction lists are kept as Spark streaming state of
 (alert, transaction) counts, never as per-alert lists, so a hot alert's
 state is spread over the state store's partitions.  Each micro-batch
 appends the pairs it changed, with their new running totals, to a pair
-log; totals only grow, so replaying a micro-batch after a failure
-re-appends the same totals and the result, read as the largest total per
-pair, is unchanged.
+log partitioned by micro-batch; totals only grow, so replaying a
+micro-batch after a failure re-appends the same totals and the result, read
+as the largest total per pair, is unchanged.  Compaction folds the logged
+micro-batches into a versioned snapshot of totals, after which readers
+skip the folded partitions.
 
 Batch statistics are upserted per micro-batch with ``foreachBatch``; the
 upsert is idempotent, so a replayed micro-batch adds no rows.
@@ -93,10 +95,11 @@ def running_pair_counts(messages: DataFrame) -> DataFrame:
 
 
 def run_pair_log(stream: DataFrame, pair_log: str, checkpoint: str) -> None:
-    """Append each micro-batch's changed pairs and running totals to ``pair_log``."""
+    """Append each micro-batch's changed pairs and running totals to ``pair_log``,
+    partitioned by micro-batch (``epoch``)."""
     def append(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(
-            pair_log)
+        (batch.withColumn("epoch", F.lit(epoch).cast("bigint"))
+         .write.mode("append").partitionBy("epoch").parquet(pair_log))
 
     query = (running_pair_counts(stream).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -104,10 +107,47 @@ def run_pair_log(stream: DataFrame, pair_log: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def lists_from_pair_log(spark: SparkSession, pair_log: str) -> DataFrame:
+PAIR_SCHEMA = "alertId string, transactionId string, n bigint"
+
+
+def _compacted_upto(compacted: VersionedTable | None) -> int:
+    """The newest epoch folded into ``compacted`` (-1 when none is)."""
+    if compacted is None or not compacted.exists():
+        return -1
+    note = compacted.current().note
+    return int(note) if note and note.lstrip("-").isdigit() else -1
+
+
+def current_pair_totals(spark: SparkSession, pair_log: str,
+                        compacted: VersionedTable | None = None) -> DataFrame:
+    """The largest running total per (alert, transaction): the compacted
+    snapshot plus the log's newer epochs, which partition pruning selects."""
+    upto = _compacted_upto(compacted)
+    recent = spark.read.parquet(pair_log).filter(F.col("epoch") > F.lit(upto))
+    parts = recent.select("alertId", "transactionId", "n")
+    if upto >= 0:
+        parts = compacted.read().select("alertId", "transactionId", "n").unionByName(parts)
+    return parts.groupBy("alertId", "transactionId").agg(F.max("n").alias("n"))
+
+
+def compact_pair_log(spark: SparkSession, pair_log: str, compacted: VersionedTable) -> int:
+    """Fold every logged epoch into ``compacted``; return the newest epoch folded.
+
+    The log itself is left as it is (its old epochs are no longer read), so
+    retention of old epochs is a storage policy, not a job step.
+    """
+    done = _compacted_upto(compacted)
+    newest = spark.read.parquet(pair_log).agg(F.max("epoch")).first()[0]
+    if newest is None or newest <= done:
+        return done
+    compacted.publish(current_pair_totals(spark, pair_log, compacted), note=str(newest))
+    return newest
+
+
+def lists_from_pair_log(spark: SparkSession, pair_log: str,
+                        compacted: VersionedTable | None = None) -> DataFrame:
     """Per alert: every non-null transaction id as a sorted multiset, and its size."""
-    pairs = spark.read.parquet(pair_log).groupBy("alertId", "transactionId").agg(
-        F.max("n").alias("__n"))
+    pairs = current_pair_totals(spark, pair_log, compacted).withColumnRenamed("n", "__n")
     entries = F.collect_list(F.when(F.col("__n") > 0, F.struct(
         F.col("transactionId").alias("v"), F.col("__n").alias("n"))))
     grouped = pairs.groupBy("alertId").agg(entries.alias("__e"),
@@ -117,11 +157,17 @@ def lists_from_pair_log(spark: SparkSession, pair_log: str) -> DataFrame:
     return grouped.select("alertId", expanded.alias("transactionIds"), "txn_count")
 
 
-def stream_transactions_by_alert_to(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
+def stream_transactions_by_alert_to(spark: SparkSession, folder: str, run_dir: str,
+                                    compact: bool = True) -> DataFrame:
+    """Run the per-alert state over everything available, fold the log, and
+    return the per-alert lists."""
     stream = read_topic(spark, folder, "alert_messages", ALERT_MESSAGES_SCHEMA)
     pair_log = os.path.join(run_dir, "pair_log")
     run_pair_log(stream, pair_log, os.path.join(run_dir, "checkpoint"))
-    return lists_from_pair_log(spark, pair_log)
+    compacted = VersionedTable.ensure(spark, os.path.join(run_dir, "pair_totals"), PAIR_SCHEMA)
+    if compact:
+        compact_pair_log(spark, pair_log, compacted)
+    return lists_from_pair_log(spark, pair_log, compacted)
 
 
 # Batch statistics upserted per micro-batch ----------------------------------------------------

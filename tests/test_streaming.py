@@ -78,3 +78,21 @@ def test_batch_stats_stream_replay_adds_no_rows(spark, tmp_path):
     S.stream_batch_stats(spark, folder, table, str(tmp_path / "ck"))
     S.stream_batch_stats(spark, folder, table, str(tmp_path / "ck2"))
     assert table.read().count() == 10
+
+
+def test_pair_log_compaction_keeps_the_lists(spark, topic, tmp_path):
+    from keyrelay.sources.sinks import VersionedTable
+    folder, first, second = topic
+    _flat(folder)
+    run = str(tmp_path / "run")
+    plain = S.stream_transactions_by_alert_to(spark, folder, run, compact=False)
+    before = {r["alertId"]: r["transactionIds"] for r in plain.collect()}
+    totals = VersionedTable.ensure(spark, run + "/pair_totals", S.PAIR_SCHEMA)
+    assert S.compact_pair_log(spark, run + "/pair_log", totals) == 0
+    _add(spark, folder, "b", second, ALERT_MESSAGES_SCHEMA)
+    after = S.stream_transactions_by_alert_to(spark, folder, run)
+    want = M.transactions_by_alert(spark.createDataFrame(first + second, ALERT_MESSAGES_SCHEMA))
+    assert {r["alertId"]: r["transactionIds"] for r in after.collect()} == {
+        r["alertId"]: r["transactionIds"] for r in want.collect()}
+    assert VersionedTable(spark, run + "/pair_totals").current().note == "1"
+    assert before.keys() <= {r["alertId"] for r in after.collect()}
