@@ -1,9 +1,10 @@
 """Audit-table jobs: batch statistics, job status, execution summaries.
 
 The audit tables are :class:`VersionedTable` s, so every upsert or schema
-change is published all at once.  Upserts reject a source that repeats a
-key, never match NULL keys, and are idempotent: replaying a batch adds no
-rows.
+change is published all at once; the statistics table is kept per batch id,
+so an upsert rewrites only the batches it touches.  Upserts reject a source
+that repeats a key, never match NULL keys, and are idempotent: replaying a
+batch adds no rows.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from keyrelay.functions import audit as A
 from keyrelay.operators import case_stats as C
 from keyrelay.operators.upsert import merge_upsert
-from keyrelay.sources.sinks import VersionedTable, append_rows, evolve_schema
+from keyrelay.sources.sinks import (PartitionedVersionedTable, VersionedTable, append_rows,
+                                    evolve_schema)
 from keyrelay.sources.tables import read_table, table_path
 from keyrelay.sources.workspace import new_run_dir
 
@@ -63,20 +65,28 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
-def upsert_batch_stats(target: VersionedTable, source: DataFrame) -> None:
-    """Widen the audit table by the source's new columns, then upsert on
-    (batch_id, processing_id, event) and publish."""
-    current = target.read()
-    widened = evolve_schema(current, {f.name: f.dataType.simpleString()
-                                      for f in source.schema.fields})
-    merged = merge_upsert(widened, source, STATS_KEYS)
-    target.publish(merged.select(*widened.columns,
-                                 *[c for c in merged.columns if c not in widened.columns]),
-                   note="batch stats")
+def upsert_batch_stats(target: PartitionedVersionedTable, source: DataFrame) -> None:
+    """Upsert on (batch_id, processing_id, event), rewriting only the batches the
+    source holds: widen each touched batch by the source's new columns, merge,
+    and publish it.  A source row with a NULL batch id is rejected, since it
+    could match no batch."""
+    if source.filter(F.col("batch_id").isNull()).limit(1).count():
+        raise ValueError("the upsert source holds a NULL batch_id")
+    for batch in target.values_in(source):
+        part = target.partition(batch)
+        current = part.read()
+        widened = evolve_schema(current, {f.name: f.dataType.simpleString()
+                                          for f in source.schema.fields})
+        merged = merge_upsert(widened, source.filter(F.col("batch_id") == F.lit(batch)),
+                              STATS_KEYS)
+        part.publish(merged.select(*widened.columns,
+                                   *[c for c in merged.columns if c not in widened.columns]),
+                     note="batch stats")
 
 
-def empty_stats_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable.create(spark, root, initial=spark.createDataFrame([], STATS_SCHEMA))
+def stats_table(spark: SparkSession, root: str) -> PartitionedVersionedTable:
+    """The audit statistics table, kept per batch id."""
+    return PartitionedVersionedTable(spark, root, "batch_id", STATS_SCHEMA)
 
 
 def stamp_case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +96,7 @@ def stamp_case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_case_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert one batch of case statistics into a fresh audit table, twice; the
     replay adds nothing."""
-    table = empty_stats_table(spark, os.path.join(new_run_dir(spark, "batch-stats"), "stats"))
+    table = stats_table(spark, os.path.join(new_run_dir(spark, "batch-stats"), "stats"))
     source = stamped_case_stats(distinct_records(read_table(spark, tables_dir, "case_messages")))
     upsert_batch_stats(table, source)
     upsert_batch_stats(table, source)

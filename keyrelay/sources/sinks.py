@@ -238,3 +238,48 @@ class VersionedTable:
         rows = [(number, path, fmt, committed, note)]
         (self.spark.createDataFrame(rows, _LOG_SCHEMA)
          .coalesce(1).write.mode("append").json(self.log_path))
+
+
+class PartitionedVersionedTable:
+    """A table kept as one :class:`VersionedTable` per value of a partition column.
+
+    Jobs whose writes touch few partitions (an upsert keyed by batch id
+    touches only its batch) rewrite and publish only those partitions, so a
+    write costs the size of what it touches, not of the whole table.  A read
+    lists the partitions and reads each one's current snapshot; snapshots
+    written before a column was added read NULL for it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, column: str, schema: str):
+        self.spark = spark
+        self.root = root
+        self.column = column
+        self.schema = schema
+
+    def _folder(self, value) -> str:
+        from urllib.parse import quote
+        return os.path.join(self.root, f"{self.column}={quote(str(value), safe='')}")
+
+    def partition(self, value) -> VersionedTable:
+        return VersionedTable.ensure(self.spark, self._folder(value), self.schema)
+
+    def partitions(self) -> list[VersionedTable]:
+        jvm = self.spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        prefix = f"{self.column}="
+        return [VersionedTable(self.spark, os.path.join(self.root, st.getPath().getName()))
+                for st in fs.listStatus(root)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+    def read(self) -> DataFrame:
+        paths = [t.current().path for t in self.partitions() if t.exists()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
+
+    def values_in(self, df: DataFrame) -> list:
+        """The partition values present in ``df`` (one small aggregate)."""
+        return [r[0] for r in df.select(self.column).distinct().collect()]

@@ -15,7 +15,8 @@ as the largest total per pair, is unchanged.  Compaction folds the logged
 micro-batches into a versioned snapshot of totals, after which readers
 skip the folded partitions.
 
-Batch statistics are upserted per micro-batch with ``foreachBatch``; the
+Batch statistics are upserted per micro-batch with ``foreachBatch`` into a
+table kept per batch id, so a micro-batch rewrites only its own batch; the
 upsert is idempotent, so a replayed micro-batch adds no rows.
 """
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from keyrelay.operators import case_stats as C
 from keyrelay.operators import messages as M
 from keyrelay.plans import audit as A
-from keyrelay.sources.sinks import VersionedTable
+from keyrelay.sources.sinks import PartitionedVersionedTable, VersionedTable
 from keyrelay.sources.tables import ALERT_MESSAGES_SCHEMA, CASE_MESSAGES_SCHEMA
 from keyrelay.sources.workspace import new_run_dir
 
@@ -172,7 +173,7 @@ def stream_transactions_by_alert_to(spark: SparkSession, folder: str, run_dir: s
 
 # Batch statistics upserted per micro-batch ----------------------------------------------------
 
-def stream_batch_stats(spark: SparkSession, folder: str, table: VersionedTable,
+def stream_batch_stats(spark: SparkSession, folder: str, table: PartitionedVersionedTable,
                        checkpoint: str, batch_id: str = A.BATCH_ID,
                        batch_start=A.BATCH_START, event: str = A.EVENT) -> None:
     """Upsert stamped case statistics of each micro-batch into ``table``."""
@@ -214,6 +215,6 @@ def stream_transactions_by_alert(spark: SparkSession, tables_dir: str) -> DataFr
 
 def stream_record_case_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-batch-stats")
-    table = A.empty_stats_table(spark, os.path.join(run, "stats"))
+    table = A.stats_table(spark, os.path.join(run, "stats"))
     stream_batch_stats(spark, tables_dir, table, os.path.join(run, "checkpoint"))
     return table.read()

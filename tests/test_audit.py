@@ -57,14 +57,20 @@ def test_evolve_schema_is_additive(spark):
 
 
 def test_versioned_upsert_replay(spark, tmp_path):
-    table = jobs.empty_stats_table(spark, str(tmp_path / "stats"))
+    table = jobs.stats_table(spark, str(tmp_path / "stats"))
     source = spark.createDataFrame(
         [({"CASE_ID": "C1"}, "c1", dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2), "b", "p1", "CASE")],
         jobs.STATS_SCHEMA)
     jobs.upsert_batch_stats(table, source)
     jobs.upsert_batch_stats(table, source)
     assert table.read().count() == 1
-    assert table.current().number == 2
+    assert table.partition("b").current().number == 2
+    other = spark.createDataFrame(
+        [({"CASE_ID": "C2"}, "c2", dt.datetime(2026, 3, 1), None, "b2", "p1", "CASE")],
+        jobs.STATS_SCHEMA)
+    jobs.upsert_batch_stats(table, other)
+    assert table.read().count() == 2
+    assert table.partition("b").current().number == 2      # untouched batch not rewritten
 
 
 def test_record_id_is_repeatable_and_distinct(spark):

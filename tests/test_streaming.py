@@ -74,7 +74,7 @@ def test_batch_stats_stream_replay_adds_no_rows(spark, tmp_path):
     for f in os.listdir(folder + "/x"):
         if f.endswith(".parquet"):
             os.rename(os.path.join(folder, "x", f), os.path.join(folder, "case_messages-1.parquet"))
-    table = A.empty_stats_table(spark, str(tmp_path / "stats"))
+    table = A.stats_table(spark, str(tmp_path / "stats"))
     S.stream_batch_stats(spark, folder, table, str(tmp_path / "ck"))
     S.stream_batch_stats(spark, folder, table, str(tmp_path / "ck2"))
     assert table.read().count() == 10
