@@ -69,20 +69,20 @@ def assign_batches(df: DataFrame, key: str, batch_size: int,
     keyed = df.select(F.col(key), F.xxhash64(F.col(key)).alias("__h"))
     ordered = keyed.orderBy("__h", key).checkpoint(eager=True)
     pid = F.spark_partition_id()
+    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
+    numbered = ordered.select(F.col(key), pid.alias("__p"), local.alias("__local"))
     counts = {r["p"]: r["n"] for r in ordered.groupBy(pid.alias("p"))
               .agg(F.count(F.lit(1)).alias("n")).collect()}
+    spark = df.sparkSession
     if not counts:
-        return ordered.select(F.col(key), F.lit(None).cast("int").alias(batch_col)).limit(0)
-    parts = max(counts) + 1
-    sizes = [counts.get(i, 0) for i in range(parts)]
-    offsets = [0, *itertools.accumulate(sizes)][:parts]
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
-                          (pid + 1).cast("int"))
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    position = offset + local
-    return ordered.select(
-        F.col(key), (F.floor(position / F.lit(batch_size)) + 1).cast("int").alias(batch_col)
-    )
+        return numbered.select(F.col(key), F.lit(None).cast("int").alias(batch_col)).limit(0)
+    sizes = [counts.get(i, 0) for i in range(max(counts) + 1)]
+    starts = [0, *itertools.accumulate(sizes)][:len(sizes)]
+    # One row per partition, so the broadcast is bounded by the partition count.
+    offsets = spark.createDataFrame(list(enumerate(starts)), "__p int, __start bigint")
+    position = F.col("__start") + F.col("__local")
+    return numbered.join(F.broadcast(offsets), "__p").select(
+        F.col(key), (F.floor(position / F.lit(batch_size)) + 1).cast("int").alias(batch_col))
 
 
 def batch_counts(assigned: DataFrame, batch_col: str = "batch_no",
