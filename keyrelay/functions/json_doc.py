@@ -76,11 +76,6 @@ def _path(key: str) -> str:
     return f"$['{key}']"
 
 
-def is_usable(obj: Column) -> Column:
-    """True when the parsed object is usable (never NULL)."""
-    return obj.isNotNull()
-
-
 def key_value(obj: Column, key: str) -> Column:
     """JSON ``->``: the key's value as a variant, JSON type kept; NULL if absent.
 

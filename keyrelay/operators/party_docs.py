@@ -56,10 +56,6 @@ def parsed(df: DataFrame, spec: KeySpec) -> DataFrame:
     return df.withColumns({SRC: J.parse_object(spec.source), TGT: J.parse_object(spec.target)})
 
 
-def unparsed(df: DataFrame) -> DataFrame:
-    return df.drop(SRC, TGT)
-
-
 def src_obj() -> Column:
     return F.col(SRC)
 

@@ -129,3 +129,23 @@ def test_update_relation_must_not_repeat_ids(spark, table):
     dup = spark.createDataFrame([(1, '"x"'), (1, '"y"')], "row_id bigint, new_value_json string")
     with pytest.raises(ValueError):
         R.require_unique(dup, ["row_id"], "the update relation")
+
+
+def test_update_from_and_restore_operators(spark):
+    from keyrelay.operators import relocation as R
+    target = spark.createDataFrame(_rows(12), SCHEMA)
+    updates = R.fill_updates(target)
+    filled = R.update_from(target, updates)
+    assert filled.exceptAll(R.fill_key(target)).count() == 0
+    assert filled.columns == target.columns
+    restored = R.restore_column(filled, target, "row_id", "case_party_fc_profile")
+    assert restored.exceptAll(target).count() == 0 and target.exceptAll(restored).count() == 0
+
+
+def test_batch_counts_of_an_assignment(spark):
+    keys = spark.range(0, 25).select(F.col("id").alias("row_id"))
+    counts = W.batch_counts(W.assign_batches(keys, "row_id", 10))
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 10), (2, 10), (3, 5)]
+    sizes = W.batch_sizes(spark, 25, 10)
+    assert sorted(tuple(r) for r in sizes.collect()) == [(1, 10), (2, 10), (3, 5)]
+    assert W.batch_sizes(spark, 0, 10).count() == 0
