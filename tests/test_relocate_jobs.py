@@ -149,3 +149,19 @@ def test_batch_counts_of_an_assignment(spark):
     sizes = W.batch_sizes(spark, 25, 10)
     assert sorted(tuple(r) for r in sizes.collect()) == [(1, 10), (2, 10), (3, 5)]
     assert W.batch_sizes(spark, 0, 10).count() == 0
+
+
+def test_sync_leaves_only_json_null_sources_pending(spark, table):
+    jobs.sync(table)
+    pending = P.rows_needing_sync(table.read()).collect()
+    assert pending and all(r["source_party_name"] is None for r in pending)
+    again = jobs.sync(table)                 # only those rows are taken again
+    assert again.rows_updated == len(pending)
+    assert _by_id(table.read()).keys() == {r["row_id"] for r in table.read().collect()}
+
+
+def test_cleanup_twice_is_a_notice(spark, table):
+    first = jobs.cleanup(table)
+    assert first.rows_updated > 0 and first.details["source_key_rows"] == 0
+    second = jobs.cleanup(table)
+    assert second.rows_updated == 0 and second.version is None
