@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keyrelay.operators import changes as X
 from keyrelay.operators.changes import ChangeWindow, ExtractParams
 from keyrelay.operators.upsert import merge_upsert
-from keyrelay.sources.sinks import VersionedTable
+from keyrelay.sources.sinks import PartitionedVersionedTable, VersionedTable
 from keyrelay.sources.tables import read_table, table_path
 from keyrelay.sources.workspace import new_run_dir
 
@@ -126,33 +126,47 @@ def record_job_status(jobs: VersionedTable, row: DataFrame) -> None:
                  note="job status")
 
 
+OUTPUT_SCHEMA = "report_rk bigint, valid_from timestamp_ntz, window string"
+
+
+def extract_output(spark: SparkSession, root: str) -> PartitionedVersionedTable:
+    """The extraction output, one partition per change window (``lo-hi``)."""
+    return PartitionedVersionedTable(spark, root, "window", OUTPUT_SCHEMA)
+
+
 def incremental_extract(spark: SparkSession, tables: dict[str, DataFrame],
                         job_execution: VersionedTable, processing: VersionedTable,
-                        output: VersionedTable, job_id: str, object_name: str = "report",
+                        output: PartitionedVersionedTable, job_id: str,
+                        object_name: str = "report",
                         params: ExtractParams = DEFAULT_PARAMS) -> tuple[ChangeWindow, DataFrame]:
     """Extract the changes since the last done window and record the run.
 
-    Order of effects: job status RUNNING; output for the window published
-    all at once; the window recorded as DONE; job status SUCCEEDED.  On any
-    error the status becomes FAILED and the error is raised again; the
-    window stays unrecorded, so the next run redoes it and its output
-    replaces the stopped run's unpublished output.
+    Order of effects: job status RUNNING; the window's output published all
+    at once as its own partition of ``output``; the window recorded as DONE;
+    job status SUCCEEDED.  On any error the status becomes FAILED and the
+    error is raised again; the window stays unrecorded, so the next run
+    redoes it and publishes a new version of the same partition, which
+    replaces whatever the stopped run left.  A window with nothing new
+    (``lo > hi``) publishes nothing.  Returns the window and its rows.
     """
     start = dt.datetime.now(dt.timezone.utc)
     record_job_status(job_execution, _status_row(spark, job_id, object_name, "RUNNING",
                                                  None, start, None))
     try:
         window = resume_window(processing.read(), tables, object_name)
+        label = f"{window.lo}-{window.hi}"
         if window.lo > window.hi:
             result = spark.createDataFrame([], "report_rk bigint, valid_from timestamp_ntz")
         else:
-            result = X.extract_changes(tables, window, params)
-        output.publish(result, note=f"window {window.lo}-{window.hi}")
-        done = spark.createDataFrame(
-            [(job_id, object_name, window.lo, window.hi, "DONE")],
-            "job_id string, object string, batch_scn bigint, batch_end_scn bigint, "
-            "batch_status string")
-        processing.publish(processing.read().unionByName(done), note="window done")
+            part = output.partition(label)
+            part.publish(X.extract_changes(tables, window, params)
+                         .withColumn("window", F.lit(label)), note=label)
+            result = part.read().drop("window")
+            done = spark.createDataFrame(
+                [(job_id, object_name, window.lo, window.hi, "DONE")],
+                "job_id string, object string, batch_scn bigint, batch_end_scn bigint, "
+                "batch_status string")
+            processing.publish(processing.read().unionByName(done), note="window done")
     except Exception as exc:
         record_job_status(job_execution, _status_row(
             spark, job_id, object_name, "FAILED", repr(exc), start,
@@ -160,7 +174,7 @@ def incremental_extract(spark: SparkSession, tables: dict[str, DataFrame],
         raise
     record_job_status(job_execution, _status_row(
         spark, job_id, object_name, "SUCCEEDED", None, start, dt.datetime.now(dt.timezone.utc)))
-    return window, output.read()
+    return window, result
 
 
 def incremental_report_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,9 +183,7 @@ def incremental_report_extract(spark: SparkSession, tables_dir: str) -> DataFram
     audit = {n: VersionedTable.create(spark, os.path.join(run, n),
                                       initial_path=table_path(tables_dir, n))
              for n in ("job_execution", "processing_information")}
-    output = VersionedTable.create(
-        spark, os.path.join(run, "report_extract"),
-        initial=spark.createDataFrame([], "report_rk bigint, valid_from timestamp_ntz"))
+    output = extract_output(spark, os.path.join(run, "report_extract"))
     job_id = f"extract-{uuid.uuid4().hex[:12]}"
     _, result = incremental_extract(spark, load_tables(spark, tables_dir),
                                     audit["job_execution"], audit["processing_information"],

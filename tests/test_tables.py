@@ -214,3 +214,27 @@ def test_stamped_case_stats(spark, data_root, scale):
     assert stamped.select("processing_id").distinct().count() == triples
     again = audit.stamped_case_stats(records).select("processing_id")
     assert again.exceptAll(stamped.select("processing_id")).count() == 0
+
+
+def test_scheduled_extract_resumes_and_accumulates(spark, data_root, tmp_path):
+    from keyrelay.sources.sinks import VersionedTable
+    from keyrelay.sources.tables import table_path
+    tables = os.path.join(data_root, "sf0.001")
+    audit_tables = {n: VersionedTable.create(spark, str(tmp_path / n),
+                                             initial_path=table_path(tables, n))
+                    for n in ("job_execution", "processing_information")}
+    output = extract.extract_output(spark, str(tmp_path / "out"))
+    loaded = extract.load_tables(spark, tables)
+    first, rows = extract.incremental_extract(spark, loaded, audit_tables["job_execution"],
+                                              audit_tables["processing_information"], output,
+                                              "job-a")
+    want = duck_rows(duck(tables), extract_sql.INCREMENTAL_REPORT_EXTRACT_SQL)
+    assert spark_rows(rows) == want
+    second, rest = extract.incremental_extract(spark, loaded, audit_tables["job_execution"],
+                                               audit_tables["processing_information"], output,
+                                               "job-b")
+    assert second.lo == first.hi + 1 and rest.count() == 0
+    assert len(output.partitions()) == 1
+    statuses = {r["job_id"]: r["status"] for r in audit_tables["job_execution"].read()
+                .filter("object = 'report'").collect() if r["job_id"] in ("job-a", "job-b")}
+    assert statuses == {"job-a": "SUCCEEDED", "job-b": "SUCCEEDED"}
