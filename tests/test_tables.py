@@ -238,3 +238,32 @@ def test_scheduled_extract_resumes_and_accumulates(spark, data_root, tmp_path):
     statuses = {r["job_id"]: r["status"] for r in audit_tables["job_execution"].read()
                 .filter("object = 'report'").collect() if r["job_id"] in ("job-a", "job-b")}
     assert statuses == {"job-a": "SUCCEEDED", "job-b": "SUCCEEDED"}
+
+
+def test_scheduled_extract_failure_is_redone(spark, data_root, tmp_path, monkeypatch):
+    from keyrelay.operators import changes as X
+    from keyrelay.sources.sinks import VersionedTable
+    from keyrelay.sources.tables import table_path
+    tables = os.path.join(data_root, "sf0.001")
+    audit_tables = {n: VersionedTable.create(spark, str(tmp_path / n),
+                                             initial_path=table_path(tables, n))
+                    for n in ("job_execution", "processing_information")}
+    output = extract.extract_output(spark, str(tmp_path / "out"))
+    loaded = extract.load_tables(spark, tables)
+    real = X.extract_changes
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("injected failure")
+
+    monkeypatch.setattr(X, "extract_changes", broken)
+    with pytest.raises(RuntimeError):
+        extract.incremental_extract(spark, loaded, audit_tables["job_execution"],
+                                    audit_tables["processing_information"], output, "job-f")
+    failed = audit_tables["job_execution"].read().filter("job_id = 'job-f'").first()
+    assert failed["status"] == "FAILED" and "injected failure" in failed["error"]
+    assert output.partitions() == []
+    monkeypatch.setattr(X, "extract_changes", real)
+    window, rows = extract.incremental_extract(spark, loaded, audit_tables["job_execution"],
+                                               audit_tables["processing_information"], output,
+                                               "job-g")
+    assert spark_rows(rows) == duck_rows(duck(tables), extract_sql.INCREMENTAL_REPORT_EXTRACT_SQL)
