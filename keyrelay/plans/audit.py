@@ -73,15 +73,14 @@ def upsert_batch_stats(target: PartitionedVersionedTable, source: DataFrame) ->
     if source.filter(F.col("batch_id").isNull()).limit(1).count():
         raise ValueError("the upsert source holds a NULL batch_id")
     for batch in target.values_in(source):
-        part = target.partition(batch)
-        current = part.read()
+        current = target.read_partition(batch)
         widened = evolve_schema(current, {f.name: f.dataType.simpleString()
                                           for f in source.schema.fields})
         merged = merge_upsert(widened, source.filter(F.col("batch_id") == F.lit(batch)),
                               STATS_KEYS)
-        part.publish(merged.select(*widened.columns,
-                                   *[c for c in merged.columns if c not in widened.columns]),
-                     note="batch stats")
+        target.publish(batch, merged.select(
+            *widened.columns, *[c for c in merged.columns if c not in widened.columns]),
+            note="batch stats")
 
 
 def stats_table(spark: SparkSession, root: str) -> PartitionedVersionedTable:

@@ -158,10 +158,9 @@ def incremental_extract(spark: SparkSession, tables: dict[str, DataFrame],
         if window.lo > window.hi:
             result = spark.createDataFrame([], "report_rk bigint, valid_from timestamp_ntz")
         else:
-            part = output.partition(label)
-            part.publish(X.extract_changes(tables, window, params)
-                         .withColumn("window", F.lit(label)), note=label)
-            result = part.read().drop("window")
+            output.publish(label, X.extract_changes(tables, window, params)
+                           .withColumn("window", F.lit(label)), note=label)
+            result = output.read_partition(label).drop("window")
             done = spark.createDataFrame(
                 [(job_id, object_name, window.lo, window.hi, "DONE")],
                 "job_id string, object string, batch_scn bigint, batch_end_scn bigint, "

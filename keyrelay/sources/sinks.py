@@ -261,7 +261,23 @@ class PartitionedVersionedTable:
         return os.path.join(self.root, f"{self.column}={quote(str(value), safe='')}")
 
     def partition(self, value) -> VersionedTable:
-        return VersionedTable.ensure(self.spark, self._folder(value), self.schema)
+        """The partition for ``value``; it exists once something was published to it."""
+        return VersionedTable(self.spark, self._folder(value))
+
+    def read_partition(self, value) -> DataFrame:
+        part = self.partition(value)
+        return part.read() if part.exists() else self.spark.createDataFrame([], self.schema)
+
+    def publish(self, value, df: DataFrame, note: str | None = None) -> Version:
+        """Publish ``df`` as the new content of the partition for ``value``.
+
+        A partition appears only when its first snapshot is committed, so a
+        failed first write leaves no partition behind.
+        """
+        part = self.partition(value)
+        if part.exists():
+            return part.publish(df, note)
+        return VersionedTable.create(self.spark, part.root, initial=df).current()
 
     def partitions(self) -> list[VersionedTable]:
         jvm = self.spark._jvm

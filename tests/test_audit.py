@@ -64,13 +64,13 @@ def test_versioned_upsert_replay(spark, tmp_path):
     jobs.upsert_batch_stats(table, source)
     jobs.upsert_batch_stats(table, source)
     assert table.read().count() == 1
-    assert table.partition("b").current().number == 2
+    assert table.partition("b").current().number == 1
     other = spark.createDataFrame(
         [({"CASE_ID": "C2"}, "c2", dt.datetime(2026, 3, 1), None, "b2", "p1", "CASE")],
         jobs.STATS_SCHEMA)
     jobs.upsert_batch_stats(table, other)
     assert table.read().count() == 2
-    assert table.partition("b").current().number == 2      # untouched batch not rewritten
+    assert table.partition("b").current().number == 1      # untouched batch not rewritten
 
 
 def test_record_id_is_repeatable_and_distinct(spark):

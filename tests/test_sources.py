@@ -42,6 +42,8 @@ def test_versioned_table_history(spark, tmp_path):
 def test_partitioned_table_reads_all_partitions(spark, tmp_path):
     table = PartitionedVersionedTable(spark, str(tmp_path / "p"), "k", "k string, v int")
     assert table.read().count() == 0
-    table.partition("a/b").publish(spark.createDataFrame([("a/b", 1)], "k string, v int"))
-    table.partition("c").publish(spark.createDataFrame([("c", 2)], "k string, v int"))
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a/b", 1), ("c", 2)]
+    table.publish("a/b", spark.createDataFrame([("a/b", 1)], "k string, v int"))
+    table.publish("c", spark.createDataFrame([("c", 2)], "k string, v int"))
+    table.publish("c", spark.createDataFrame([("c", 3)], "k string, v int"))
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a/b", 1), ("c", 3)]
+    assert table.read_partition("missing").count() == 0
