@@ -84,6 +84,25 @@ def append_rows(df: DataFrame, dest: str, columns: list[str]) -> None:
     df.toDF(*columns).write.mode("append").parquet(dest)
 
 
+def insert_into_table(df: DataFrame, table: str) -> None:
+    """Append ``df`` to catalog table ``table``, matching columns by position."""
+    df.write.insertInto(table)
+
+
+def add_table_columns(spark: SparkSession, table: str, new_fields: dict[str, str]) -> list[str]:
+    """``ALTER TABLE ... ADD COLUMNS`` for the fields catalog table ``table`` lacks.
+
+    Existing columns keep their stored values; old rows read NULL in the new
+    ones.  Returns the names added.
+    """
+    present = set(spark.table(table).columns)
+    missing = [(n, t) for n, t in new_fields.items() if n not in present]
+    if missing:
+        spec = ", ".join(f"`{n}` {t}" for n, t in missing)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({spec})")
+    return [n for n, _ in missing]
+
+
 def evolve_schema(df: DataFrame, new_fields: dict[str, str]) -> DataFrame:
     """Add each missing nullable column of ``new_fields`` (name to SQL type) as NULL.
 
@@ -203,6 +222,15 @@ class VersionedTable:
         df = self.spark.read.format(v.format).load(v.path)
         return spread(df, spread_key) if spread_key else df
 
+    def as_view(self, name: str) -> DataFrame:
+        """Register the current version as temporary view ``name`` for SQL users.
+
+        Call again after a commit to repoint the view at the new version.
+        """
+        df = self.read()
+        df.createOrReplaceTempView(name)
+        return df
+
     def stage(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a snapshot that is not yet visible; return its location."""
         path = os.path.join(self.root, "versions", uuid.uuid4().hex)

@@ -47,3 +47,29 @@ def test_partitioned_table_reads_all_partitions(spark, tmp_path):
     table.publish("c", spark.createDataFrame([("c", 3)], "k string, v int"))
     assert sorted(tuple(r) for r in table.read().collect()) == [("a/b", 1), ("c", 3)]
     assert table.read_partition("missing").count() == 0
+
+
+def test_catalog_table_insert_and_add_columns(spark, tmp_path):
+    from keyrelay.sources.sinks import add_table_columns, insert_into_table
+    location = str(tmp_path / "summary_table")
+    spark.sql(f"CREATE TABLE exec_summary (job_id string, batch_scn bigint) USING parquet "
+              f"LOCATION '{location}'")
+    try:
+        insert_into_table(spark.createDataFrame([("j", 1)], "a string, b bigint"), "exec_summary")
+        assert add_table_columns(spark, "exec_summary", {"note": "string", "job_id": "string"}) == [
+            "note"]
+        assert add_table_columns(spark, "exec_summary", {"note": "string"}) == []
+        rows = [tuple(r) for r in spark.table("exec_summary").collect()]
+        assert rows == [("j", 1, None)]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS exec_summary")
+
+
+def test_view_follows_the_current_version(spark, tmp_path):
+    table = VersionedTable.create(spark, str(tmp_path / "v"),
+                                  initial=spark.createDataFrame([(1,)], "x int"))
+    table.as_view("current_x")
+    assert spark.sql("SELECT x FROM current_x").first()[0] == 1
+    table.publish(spark.createDataFrame([(2,)], "x int"))
+    table.as_view("current_x")
+    assert spark.sql("SELECT x FROM current_x").first()[0] == 2
