@@ -163,6 +163,24 @@ def rows_in_conflict(df: DataFrame, spec: KeySpec = PARTY_NAME,
                          src_text(spec).alias("details_party_name"), tgt_text(spec).alias("profile_party_name")])
 
 
+def cosmetic_difference(spec: KeySpec) -> Column:
+    """Both texts are equal once case, surrounding spaces and Unicode normal form
+    are ignored (ICU case-insensitive collation of trimmed text); combined with
+    a conflict, the texts differ only in those respects."""
+    s, t = F.trim(src_text(spec)), F.trim(tgt_text(spec))
+    return F.coalesce(F.collate(s, "UNICODE_CI") == F.collate(t, "UNICODE_CI"), F.lit(False))
+
+
+def cosmetic_conflicts(df: DataFrame, spec: KeySpec = PARTY_NAME,
+                       case_col: str = "case_id") -> DataFrame:
+    """Conflicts whose values differ only in case, surrounding spaces or Unicode
+    normal form: safe to overwrite, unlike conflicts in substance."""
+    return select_where(parsed(df, spec), in_conflict(spec) & cosmetic_difference(spec),
+                        [F.col(spec.row_id), F.col(case_col),
+                         src_text(spec).alias("details_party_name"),
+                         tgt_text(spec).alias("profile_party_name")])
+
+
 def key_fields(df: DataFrame, spec: KeySpec = PARTY_NAME) -> DataFrame:
     """Per row: key presence, text and JSON value in both documents."""
     s, t = src_obj(), tgt_obj()

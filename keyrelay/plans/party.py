@@ -345,3 +345,9 @@ def conflicts_by_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     conflicts = P.rows_in_conflict(party_table(spark, tables_dir))
     return conflicts.groupBy("case_id").agg(F.count(F.lit(1)).cast("bigint").alias("conflicts"))
+
+
+def cosmetic_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conflicting party names that differ only in case, surrounding spaces or
+    Unicode normal form."""
+    return P.cosmetic_conflicts(party_table(spark, tables_dir))

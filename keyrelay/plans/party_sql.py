@@ -159,3 +159,10 @@ SELECT 'case_party_fc_profile', profile_status, CAST(count(*) AS BIGINT) FROM s
 CONFLICTS_BY_CASE_SQL = _DOCS + """
 SELECT case_id, CAST(count(*) AS BIGINT) AS conflicts FROM flags WHERE in_conflict GROUP BY case_id
 """
+
+COSMETIC_CONFLICTS_SQL = _DOCS + """
+SELECT row_id, case_id, d_txt AS details_party_name, p_txt AS profile_party_name
+FROM flags
+WHERE in_conflict
+  AND lower(nfc_normalize(trim(d_txt))) = lower(nfc_normalize(trim(p_txt)))
+"""

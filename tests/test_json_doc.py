@@ -158,3 +158,17 @@ def test_other_keys_survive(spark, src, tgt, value):
     ).first()
     assert json.loads(row["set"]) == dict(tgt, **{K: value})
     assert json.loads(row["drop"]) == {k: v for k, v in src.items() if k != K}
+
+
+def test_cosmetic_conflicts(spark):
+    import unicodedata
+    # Names made up for the test; the same name composed and decomposed.
+    composed = unicodedata.normalize("NFC", "Zoë Brontë")
+    decomposed = unicodedata.normalize("NFD", "Zoë Brontë")
+    pairs = [(composed, decomposed), ("Ann", "ann"), ("Ann", "Ann "), ("Ann", "Bob"),
+             ("Ann", None)]
+    rows = [(i, 0, None, json.dumps({K: a}), json.dumps({K: b}), None)
+            for i, (a, b) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert _ids(P.cosmetic_conflicts(df)) == [0, 1, 2]
+    assert _ids(P.rows_in_conflict(df)) == [0, 1, 2, 3, 4]

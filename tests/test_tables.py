@@ -29,6 +29,7 @@ CHECKED = [
     (party.relocation_status_summary, party_sql.RELOCATION_STATUS_SUMMARY_SQL),
     (party.document_status_counts, party_sql.DOCUMENT_STATUS_COUNTS_SQL),
     (party.conflicts_by_case, party_sql.CONFLICTS_BY_CASE_SQL),
+    (party.cosmetic_conflicts, party_sql.COSMETIC_CONFLICTS_SQL),
     (party.backup_case_party, party_sql.BACKUP_ROWS_SQL),
     (party.verify_backup, party_sql.BACKUP_COUNTS_SQL),
     (party.relocate_party_name_end_to_end, party_sql.RUNBOOK_SUMMARY_SQL),
