@@ -127,16 +127,24 @@ def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
         raise ValueError(f"{what} repeats a key on {keys}")
 
 
+# Update relations up to this many rows are broadcast to the table they update;
+# larger ones are joined by shuffle.  A row is an id and one JSON value.
+BROADCAST_UPDATE_LIMIT = 5_000_000
+
+
 def join_updates(target: DataFrame, updates: DataFrame, spec: KeySpec = P.PARTY_NAME,
-                 value_col: str = "new_value_json") -> DataFrame:
+                 value_col: str = "new_value_json", update_count: int | None = None) -> DataFrame:
     """Attach each row's new value (JSON text) from ``updates`` with a match marker.
 
     A left join keeps every target row.  The caller checks that ``updates``
     has no repeated row id (``require_unique``), so the join cannot multiply
-    rows.
+    rows; with a counted ``update_count`` within the limit, the updates are
+    broadcast and the table is not shuffled.
     """
     marked = updates.select(F.col(spec.row_id), F.col(value_col).alias("__new"),
                             F.lit(True).alias("__matched"))
+    if update_count is not None and update_count <= BROADCAST_UPDATE_LIMIT:
+        marked = F.broadcast(marked)
     return target.join(marked, spec.row_id, "left")
 
 

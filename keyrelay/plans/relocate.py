@@ -159,10 +159,11 @@ def cleanup(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
 def fill_via_update(table: VersionedTable, spec: KeySpec = P.PARTY_NAME) -> RunReport:
     """Fill-only copy written as an update from a joined relation of values."""
     current = table.read(spec.row_id)
-    updates = R.fill_updates(current, spec)
+    updates = R.fill_updates(current, spec).checkpoint(eager=True)
+    n = updates.count()
     R.require_unique(updates, [spec.row_id], "the update relation")
     return run_rewrite(table, spec, R.edit_from_updates, note="fill-via-update",
-                       prepare=lambda df: R.join_updates(df, updates, spec))
+                       prepare=lambda df: R.join_updates(df, updates, spec, update_count=n))
 
 
 def restore_from_backup(table: VersionedTable, backup: DataFrame,
