@@ -89,6 +89,7 @@ def stats_table(spark: SparkSession, root: str) -> PartitionedVersionedTable:
 
 
 def stamp_case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case statistics with batch columns and a repeatable processing id."""
     return stamped_case_stats(read_table(spark, tables_dir, "case_messages"))
 
 
@@ -122,6 +123,7 @@ def add_audit_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qualify_object_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audited object named with its party-type suffix where designated."""
     jobs = read_table(spark, tables_dir, "job_execution")
     return jobs.select("job_id", "object", "party_type", A.qualified_object_name(
         F.col("object"), F.col("party_type"), SUFFIXED_PARTY_TYPES).alias("object_name"))
@@ -164,6 +166,7 @@ def consolidate_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def execution_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elapsed time of each job run and object."""
     jobs = read_table(spark, tables_dir, "job_execution")
     return jobs.select("job_id", "object", "status",
                        A.elapsed(F.col("start_time"), F.col("end_time")).alias("elapsed"))

@@ -34,49 +34,59 @@ FIRST_SCN = 84_000_000_000
 
 def load_tables(spark: SparkSession, tables_dir: str,
                 names=REPORT_TABLES + PARTY_TABLES) -> dict[str, DataFrame]:
+    """The report-store tables the extraction reads."""
     return {n: read_table(spark, tables_dir, n) for n in names}
 
 
 def current_party_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current parties flagged Y for the designated segment, else N."""
     return X.current_party_flags(read_table(spark, tables_dir, "party_dim"),
                                  DEFAULT_PARAMS.segment)
 
 
 def case_party_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each case's parties resolved to their current flags."""
     return X.resolved_flags(load_tables(spark, tables_dir, PARTY_TABLES), DEFAULT_PARAMS.segment)
 
 
 def mixed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases whose parties carry both flag values."""
     return X.mixed_cases(case_party_flags(spark, tables_dir))
 
 
 def reports_on_mixed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live reports whose parent case is mixed."""
     return X.reports_on_cases(read_table(spark, tables_dir, "report_live"),
                               mixed_cases(spark, tables_dir))
 
 
 def excluded_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports left out of the extraction: live reports on mixed cases."""
     return X.excluded_reports(read_table(spark, tables_dir, "report_live"),
                               case_party_flags(spark, tables_dir))
 
 
 def report_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report versions of the subcategory changed in the window."""
     return X.version_changes(read_table(spark, tables_dir, "report_version"),
                              DEFAULT_WINDOW, DEFAULT_PARAMS.subcategory)
 
 
 def report_live_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live reports of the subcategory changed in the window."""
     return X.live_changes(read_table(spark, tables_dir, "report_live"),
                           DEFAULT_WINDOW, DEFAULT_PARAMS.subcategory)
 
 
 def attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute changes in the window, once per version of the subcategory."""
     return X.attribute_changes(read_table(spark, tables_dir, "report_attribute"),
                                read_table(spark, tables_dir, "report_version"),
                                DEFAULT_WINDOW, DEFAULT_PARAMS.subcategory)
 
 
 def comment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live reports of the subcategory whose comments changed in the window."""
     return X.comment_changes(read_table(spark, tables_dir, "report_live"),
                              read_table(spark, tables_dir, "report_comment"),
                              DEFAULT_WINDOW, DEFAULT_PARAMS.subcategory,
@@ -84,6 +94,7 @@ def comment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four change feeds in the window, repeats kept."""
     return X.all_changes(load_tables(spark, tables_dir, REPORT_TABLES), DEFAULT_WINDOW,
                          DEFAULT_PARAMS)
 

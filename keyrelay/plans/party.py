@@ -99,18 +99,22 @@ def validate_case_party_documents(spark: SparkSession, tables_dir: str) -> DataF
 # Row reports ---------------------------------------------------------------------------
 
 def rows_needing_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the fill-only copy would change, all columns as stored."""
     return P.rows_needing_fill(party_table(spark, tables_dir))
 
 
 def rows_needing_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the overwriting copy would change, with both party names."""
     return P.rows_needing_sync(party_table(spark, tables_dir))
 
 
 def rows_in_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose target already holds the source's party name text."""
     return P.rows_in_sync(party_table(spark, tables_dir))
 
 
 def rows_in_conflict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conflict report: both documents carry the party name, with different values."""
     return P.rows_in_conflict(party_table(spark, tables_dir))
 
 
@@ -128,14 +132,17 @@ def preview_sync_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Counts -------------------------------------------------------------------------------
 
 def pending_fill_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows the fill-only copy would still change."""
     return P.pending_count(party_table(spark, tables_dir), policy="fill")
 
 
 def pending_sync_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows the overwriting copy would still change."""
     return P.pending_count(party_table(spark, tables_dir), policy="sync")
 
 
 def key_presence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows holding the party name in the source and in the target."""
     return P.key_presence_counts(party_table(spark, tables_dir))
 
 
@@ -145,6 +152,7 @@ def any_pending_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_sync_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows already hold the same party name in both documents."""
     return P.in_sync_count(party_table(spark, tables_dir))
 
 
@@ -199,24 +207,28 @@ def sync_party_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def undo_party_name_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back out a copy: drop the party name from targets that equal the source."""
     table = versioned_party_table(spark, tables_dir, "undo")
     jobs.undo(table)
     return table.read()
 
 
 def cleanup_source_party_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After relocation, drop the party name from every source document."""
     table = versioned_party_table(spark, tables_dir, "cleanup")
     jobs.cleanup(table)
     return table.read()
 
 
 def cleanup_source_if_copied(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Safe cleanup: drop the source party name only where the target holds it."""
     table = versioned_party_table(spark, tables_dir, "cleanup-if-copied")
     jobs.cleanup(table, only_if_copied=True)
     return table.read()
 
 
 def fill_via_joined_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fill-only copy written as an update from a joined relation of values."""
     table = versioned_party_table(spark, tables_dir, "fill-via-update")
     jobs.fill_via_update(table)
     return table.read()
@@ -278,18 +290,21 @@ def relocate_party_name_end_to_end(spark: SparkSession, tables_dir: str) -> Data
 # Batches and work sets ---------------------------------------------------------------------
 
 def fill_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-only copy reported as exact batches of 10,000 rows."""
     table = versioned_party_table(spark, tables_dir, "fill-batches")
     _, per_batch = jobs.fill_in_batches(table, batch_size=BATCH_SIZE)
     return per_batch
 
 
 def sync_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overwriting copy reported as exact batches of 10,000 rows."""
     table = versioned_party_table(spark, tables_dir, "sync-batches")
     _, per_batch = jobs.sync_in_batches(table, batch_size=BATCH_SIZE)
     return per_batch
 
 
 def cleanup_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source cleanup reported as exact batches of 10,000 rows."""
     table = versioned_party_table(spark, tables_dir, "cleanup-batches")
     _, per_batch = jobs.cleanup_in_batches(table, batch_size=BATCH_SIZE)
     return per_batch
@@ -315,6 +330,7 @@ def rows_in_work_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def undo_with_work_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undo through a frozen work set of in-sync rows, drained once done."""
     table = versioned_party_table(spark, tables_dir, "undo-rounds")
     jobs.undo_with_work_set(table, os.path.dirname(table.root), batch_size=BATCH_SIZE)
     return table.read()

@@ -116,6 +116,7 @@ def pending_after(table: VersionedTable, spec: KeySpec, policy: str) -> int:
 
 
 def backup_location(table: VersionedTable) -> str:
+    """Where a table's backup is kept unless a job is given another place."""
     return os.path.join(table.root, "backup")
 
 
@@ -204,6 +205,7 @@ def fill_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
 
 def sync_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                     batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
+    """Overwriting copy accounted in batches; returns the report and rows per batch."""
     report, per_batch = _batched(table, spec, R.edit_sync, batch_size,
                                  "sync-batches", "error", backup_location(table))
     report.details["pending_after"] = pending_after(table, spec, "sync")
@@ -212,6 +214,7 @@ def sync_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
 
 def cleanup_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                        batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
+    """Source cleanup accounted in batches; zero rows is a notice."""
     report, per_batch = _batched(
         table, spec, lambda df, s: R.edit_cleanup(df, s), batch_size,
         "cleanup-batches", "notice", None)

@@ -57,6 +57,7 @@ def run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 def stream_message_transaction_stats_to(spark: SparkSession, folder: str,
                                         run_dir: str) -> DataFrame:
+    """Stream per-record transaction statistics into a sink under ``run_dir``."""
     stream = read_topic(spark, folder, "alert_messages", ALERT_MESSAGES_SCHEMA)
     out = M.message_transaction_stats(stream, extra=RECORD_POSITION)
     run_to_sink(out, os.path.join(run_dir, "sink"), os.path.join(run_dir, "checkpoint"))
@@ -64,6 +65,7 @@ def stream_message_transaction_stats_to(spark: SparkSession, folder: str,
 
 
 def stream_message_alert_stats_to(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
+    """Stream per-record alert statistics into a sink under ``run_dir``."""
     stream = read_topic(spark, folder, "alert_messages", ALERT_MESSAGES_SCHEMA)
     out = M.message_alert_stats(stream, extra=RECORD_POSITION)
     run_to_sink(out, os.path.join(run_dir, "sink"), os.path.join(run_dir, "checkpoint"))
@@ -80,6 +82,7 @@ def stream_alert_array_mismatches_to(spark: SparkSession, folder: str,
 
 
 def stream_case_stats_to(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
+    """Stream per-record case statistics into a sink under ``run_dir``."""
     stream = read_topic(spark, folder, "case_messages", CASE_MESSAGES_SCHEMA)
     out = C.case_stats(stream, extra=RECORD_POSITION)
     run_to_sink(out, os.path.join(run_dir, "sink"), os.path.join(run_dir, "checkpoint"))
@@ -190,30 +193,36 @@ def stream_batch_stats(spark: SparkSession, folder: str, table: PartitionedVersi
 # Entry points over a folder of tables ----------------------------------------------------------
 
 def stream_message_transaction_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transaction statistics stream over the alert topic, in a fresh run folder."""
     return stream_message_transaction_stats_to(spark, tables_dir,
                                                new_run_dir(spark, "stream-txn-stats"))
 
 
 def stream_message_alert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert statistics stream over the alert topic, in a fresh run folder."""
     return stream_message_alert_stats_to(spark, tables_dir,
                                          new_run_dir(spark, "stream-alert-stats"))
 
 
 def stream_alert_array_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert validation stream, in a fresh run folder."""
     return stream_alert_array_mismatches_to(spark, tables_dir,
                                             new_run_dir(spark, "stream-mismatches"))
 
 
 def stream_case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case statistics stream over the case topic, in a fresh run folder."""
     return stream_case_stats_to(spark, tables_dir, new_run_dir(spark, "stream-case-stats"))
 
 
 def stream_transactions_by_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-alert lists over the alert topic, in a fresh run folder."""
     return stream_transactions_by_alert_to(spark, tables_dir,
                                            new_run_dir(spark, "stream-by-alert"))
 
 
 def stream_record_case_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch statistics upserted per micro-batch, into a fresh audit table."""
     run = new_run_dir(spark, "stream-batch-stats")
     table = A.stats_table(spark, os.path.join(run, "stats"))
     stream_batch_stats(spark, tables_dir, table, os.path.join(run, "checkpoint"))
