@@ -147,7 +147,10 @@ def key_presence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def any_pending_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loop exit test; read unspread, since the scan stops at the first hit."""
+    """Whether any row still needs the fill-only copy: the exit test of a loop.
+
+    Read unspread, since the scan stops at the first qualifying row.
+    """
     return P.any_pending(read_table(spark, tables_dir, TABLE), policy="fill")
 
 
