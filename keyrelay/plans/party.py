@@ -271,8 +271,10 @@ def relocate_party_name_end_to_end(spark: SparkSession, tables_dir: str) -> Data
     live = table.read()
     backup_snapshot(live, jobs.backup_location(table))
     conflicts_path = os.path.join(run, "conflicts")
-    P.rows_in_conflict(live).write.mode("errorifexists").parquet(conflicts_path)
-    conflicts = spark.read.parquet(conflicts_path).count()
+    counted = Observation("conflict-report")
+    (P.rows_in_conflict(live).observe(counted, F.count(F.lit(1)).alias("rows"))
+     .write.mode("errorifexists").parquet(conflicts_path))
+    conflicts = int(counted.get["rows"])
     report = jobs.sync(table)
     before, after = report.details["summary_before"], report.details["summary_after"]
     cleaned = jobs.cleanup(table)
