@@ -359,7 +359,7 @@ def document_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conflicts_by_case(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conflicting rows per case, so reviewers start with the cases holding most.
+    """Conflicting rows per case, so the cases holding most are settled first.
 
     A partial count per task before the shuffle keeps a case with a tenth of
     all rows as cheap as any other.
