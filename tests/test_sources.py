@@ -61,6 +61,8 @@ def test_catalog_table_insert_and_add_columns(spark, tmp_path):
         assert add_table_columns(spark, "exec_summary", {"note": "string"}) == []
         rows = [tuple(r) for r in spark.table("exec_summary").collect()]
         assert rows == [("j", 1, None)]
+        from keyrelay.sources.tables import scan_table
+        assert scan_table(spark, "exec_summary").columns == ["job_id", "batch_scn", "note"]
     finally:
         spark.sql("DROP TABLE IF EXISTS exec_summary")
 
