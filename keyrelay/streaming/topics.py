@@ -162,10 +162,12 @@ def lists_from_pair_log(spark: SparkSession, pair_log: str,
 
 
 def stream_transactions_by_alert_to(spark: SparkSession, folder: str, run_dir: str,
-                                    compact: bool = True) -> DataFrame:
+                                    compact: bool = True,
+                                    files_per_trigger: int | None = None) -> DataFrame:
     """Run the per-alert state over everything available, fold the log, and
     return the per-alert lists."""
-    stream = read_topic(spark, folder, "alert_messages", ALERT_MESSAGES_SCHEMA)
+    stream = read_topic(spark, folder, "alert_messages", ALERT_MESSAGES_SCHEMA,
+                        files_per_trigger)
     pair_log = os.path.join(run_dir, "pair_log")
     run_pair_log(stream, pair_log, os.path.join(run_dir, "checkpoint"))
     compacted = VersionedTable.ensure(spark, os.path.join(run_dir, "pair_totals"), PAIR_SCHEMA)

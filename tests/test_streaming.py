@@ -96,3 +96,18 @@ def test_pair_log_compaction_keeps_the_lists(spark, topic, tmp_path):
         r["alertId"]: r["transactionIds"] for r in want.collect()}
     assert VersionedTable(spark, run + "/pair_totals").current().note == "1"
     assert before.keys() <= {r["alertId"] for r in after.collect()}
+
+
+def test_state_across_micro_batches_of_one_run(spark, topic, tmp_path):
+    from keyrelay.sources.sinks import VersionedTable
+    folder, first, second = topic
+    _flat(folder)
+    _add(spark, folder, "b", second, ALERT_MESSAGES_SCHEMA)
+    _add(spark, folder, "c", first[:5], ALERT_MESSAGES_SCHEMA)
+    run = str(tmp_path / "run")
+    got = S.stream_transactions_by_alert_to(spark, folder, run, files_per_trigger=1)
+    everything = first + second + first[:5]
+    want = M.transactions_by_alert(spark.createDataFrame(everything, ALERT_MESSAGES_SCHEMA))
+    assert {r["alertId"]: r["transactionIds"] for r in got.collect()} == {
+        r["alertId"]: r["transactionIds"] for r in want.collect()}
+    assert VersionedTable(spark, run + "/pair_totals").current().note == "2"
