@@ -199,3 +199,9 @@ def incremental_report_extract(spark: SparkSession, tables_dir: str) -> DataFram
                                     audit["job_execution"], audit["processing_information"],
                                     output, job_id)
     return result
+
+
+def processed_window_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Done change-number windows that skip or repeat change numbers after the
+    previous done window of the same object."""
+    return X.window_gaps(read_table(spark, tables_dir, "processing_information"))

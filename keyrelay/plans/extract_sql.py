@@ -102,3 +102,18 @@ INCREMENTAL_REPORT_EXTRACT_SQL = "WITH " + _FLAGS + "," + _RESUME + "," + _chang
 SELECT report_rk, valid_from FROM changes
 WHERE report_rk NOT IN (SELECT report_rk FROM excluded)
 """
+
+PROCESSED_WINDOW_GAPS_SQL = """
+WITH done AS (
+  SELECT object, job_id, batch_scn, batch_end_scn,
+         lag(job_id) OVER w AS previous_job_id, lag(batch_end_scn) OVER w AS previous_end_scn
+  FROM processing_information
+  WHERE batch_status = 'DONE' AND batch_end_scn IS NOT NULL
+  WINDOW w AS (PARTITION BY object
+               ORDER BY batch_scn ASC NULLS FIRST, batch_end_scn ASC NULLS FIRST,
+                        job_id ASC NULLS FIRST))
+SELECT object, previous_job_id, previous_end_scn, job_id, batch_scn, batch_end_scn,
+       CAST(batch_scn - previous_end_scn - 1 AS BIGINT) AS gap
+FROM done
+WHERE previous_end_scn IS NOT NULL AND batch_scn - previous_end_scn - 1 <> 0
+"""

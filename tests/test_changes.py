@@ -92,3 +92,34 @@ def test_not_in_null_rules(spark):
     assert sorted(r[0] is None for r in X.exclude_keys(rows, empty, "report_rk").collect()) == [
         False, False, True]
     assert [r[0] for r in X.exclude_keys(rows, plain, "report_rk").collect()] == [2]
+
+
+def test_previous_row_matches_a_window_across_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        # One hot object and a few small ones, made up for the test.
+        rows = [("HOT" if i % 5 else f"o{i % 3}", f"j{i:05d}", (i * 7919) % 5000, i)
+                for i in range(4000)]
+        df = spark.createDataFrame(rows, "object string, job_id string, batch_scn bigint, "
+                                         "batch_end_scn bigint")
+        got = X.previous_in_order(df, "object", ["batch_scn", "batch_end_scn", "job_id"],
+                                  ["job_id", "batch_end_scn"])
+        w = Window.partitionBy("object").orderBy("batch_scn", "batch_end_scn", "job_id")
+        want = df.select("*", F.lag("job_id").over(w).alias("prev_job_id"),
+                         F.lag("batch_end_scn").over(w).alias("prev_batch_end_scn"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_window_gaps(spark):
+    rows = [("j1", "report", 1, 10, "DONE"), ("j2", "report", 11, 20, "DONE"),
+            ("j3", "report", 25, 30, "DONE"), ("j4", "report", 28, 40, "DONE"),
+            ("j5", "report", 41, None, "IN_PROGRESS"), ("j6", "report", 100, 120, "FAILED"),
+            ("k1", "case", 5, 9, "DONE")]
+    df = spark.createDataFrame(rows, "job_id string, object string, batch_scn bigint, "
+                                     "batch_end_scn bigint, batch_status string")
+    got = sorted((r["job_id"], r["previous_job_id"], r["gap"]) for r in X.window_gaps(df).collect())
+    assert got == [("j3", "j2", 4), ("j4", "j3", -3)]

@@ -72,6 +72,7 @@ CHECKED = [
     (extract.union_changes, extract_sql.UNION_CHANGES_SQL),
     (extract.extract_changed_reports, extract_sql.EXTRACT_CHANGED_REPORTS_SQL),
     (extract.incremental_report_extract, extract_sql.INCREMENTAL_REPORT_EXTRACT_SQL),
+    (extract.processed_window_gaps, extract_sql.PROCESSED_WINDOW_GAPS_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
