@@ -170,3 +170,19 @@ def execution_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs = read_table(spark, tables_dir, "job_execution")
     return jobs.select("job_id", "object", "status",
                        A.elapsed(F.col("start_time"), F.col("end_time")).alias("elapsed"))
+
+
+def unmatched_execution_rows(jobs: DataFrame, processing: DataFrame) -> DataFrame:
+    """Rows of either audit table with no partner on (job, object), as the
+    execution summary's inner join drops them; NULL keys never match."""
+    keys = ["job_id", "object"]
+    j, p = jobs.select(*keys), processing.select(*keys)
+    return (j.join(p, keys, "left_anti").select(F.lit("job_execution").alias("side"), *keys)
+            .unionByName(p.join(j, keys, "left_anti")
+                         .select(F.lit("processing_information").alias("side"), *keys)))
+
+
+def unmatched_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job runs without a processed window, and windows without a job run."""
+    return unmatched_execution_rows(read_table(spark, tables_dir, "job_execution"),
+                                    read_table(spark, tables_dir, "processing_information"))

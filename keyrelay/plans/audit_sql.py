@@ -41,3 +41,13 @@ JOIN job_execution j ON p.job_id = j.job_id AND p.object = j.object
 EXECUTION_DURATIONS_SQL = """
 SELECT job_id, object, status, end_time - start_time AS elapsed FROM job_execution
 """
+
+UNMATCHED_EXECUTIONS_SQL = """
+SELECT 'job_execution' AS side, j.job_id, j.object FROM job_execution j
+WHERE NOT EXISTS (SELECT 1 FROM processing_information p
+                  WHERE p.job_id = j.job_id AND p.object = j.object)
+UNION ALL
+SELECT 'processing_information', p.job_id, p.object FROM processing_information p
+WHERE NOT EXISTS (SELECT 1 FROM job_execution j
+                  WHERE j.job_id = p.job_id AND j.object = p.object)
+"""

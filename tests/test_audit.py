@@ -114,3 +114,14 @@ def test_incomplete_backup_is_not_trusted(spark, tmp_path):
     (dest / "part-0.parquet").write_bytes(b"")
     with pytest.raises(IncompleteBackup):
         backup_snapshot(spark.createDataFrame([(1,)], "x int"), str(dest))
+
+
+def test_unmatched_execution_rows(spark):
+    jobs_df = spark.createDataFrame([("j1", "a"), ("j2", "b"), ("j3", None)],
+                                    "job_id string, object string")
+    windows = spark.createDataFrame([("j1", "a"), ("j9", "a"), ("j3", None)],
+                                    "job_id string, object string")
+    got = sorted((r["side"], r["job_id"]) for r in
+                 jobs.unmatched_execution_rows(jobs_df, windows).collect())
+    assert got == [("job_execution", "j2"), ("job_execution", "j3"),
+                   ("processing_information", "j3"), ("processing_information", "j9")]
