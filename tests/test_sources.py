@@ -85,3 +85,14 @@ def test_spread_only_widens_narrow_scans(spark):
     wide = spark.range(100).repartition(cores * 2)
     assert spread(wide, "id").rdd.getNumPartitions() == cores * 2
     assert sorted(r[0] for r in spread(narrow, "id").collect()) == list(range(100))
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from keyrelay.__main__ import main, resolve
+    out = main(["party.pending_fill_count", os.path.join(data_root, "sf0.001"),
+                str(tmp_path / "out")], spark=spark)
+    assert spark.read.parquet(out).columns == ["pending_count"]
+    with pytest.raises(SystemExit):
+        resolve("party.no_such_job")
+    with pytest.raises(SystemExit):
+        resolve("nojob")
