@@ -96,3 +96,20 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
         resolve("party.no_such_job")
     with pytest.raises(SystemExit):
         resolve("nojob")
+
+
+def test_declared_schema_shapes_the_topic(spark, tmp_path):
+    from keyrelay.sources.tables import ALERT_MESSAGES_SCHEMA, read_table
+    folder = tmp_path / "tables"
+    # A record made up for the test, written with reordered fields and an extra column.
+    written = spark.createDataFrame(
+        [(7, "t", ((("T1",),), [("A1", "T1")]), ("m1",), 3, None, "extra")],
+        "offset bigint, topic string, value struct<fcAlertedTransaction: array<struct<"
+        "transactionId: string>>, fcAlertTransactionRelationship: array<struct<alertId: string, "
+        "transactionId: string>>>, key struct<id: string>, partition int, timestamp timestamp, "
+        "unused string")
+    written.write.parquet(str(folder / "alert_messages.parquet"))
+    df = read_table(spark, str(folder), "alert_messages")
+    assert df.schema.simpleString() == spark.createDataFrame([], ALERT_MESSAGES_SCHEMA).schema.simpleString()
+    row = df.first()
+    assert row["key"]["id"] == "m1" and row["offset"] == 7
