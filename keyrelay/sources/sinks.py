@@ -308,7 +308,10 @@ class PartitionedVersionedTable:
         return VersionedTable.create(self.spark, part.root, initial=df).current()
 
     def partitions(self) -> list[VersionedTable]:
-        jvm = self.spark._jvm
+        """The partitions present under the root (listed on the file system)."""
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is None:
+            raise RuntimeError("listing partitions needs a session with JVM access")
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not fs.exists(root):
