@@ -186,3 +186,30 @@ def unmatched_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job runs without a processed window, and windows without a job run."""
     return unmatched_execution_rows(read_table(spark, tables_dir, "job_execution"),
                                     read_table(spark, tables_dir, "processing_information"))
+
+
+# End time standing for a run still in progress when ordering runs by recency.
+STILL_RUNNING = dt.datetime(9999, 12, 31, tzinfo=UTC)
+
+
+def latest_runs(jobs: DataFrame) -> DataFrame:
+    """Per (job, object), its latest run: greatest start time, then end time (a run
+    without an end counts as latest), then status text; with the status trimmed
+    and upper-cased so that old clients' spellings agree.
+
+    One ``max_by`` aggregate, combined map-side, so a job with many runs costs
+    no more than others.
+    """
+    run = F.struct("party_type", "status", "error", "start_time", "end_time")
+    recency = F.struct(F.col("start_time"),
+                       F.coalesce(F.col("end_time"), F.lit(STILL_RUNNING).cast("timestamp")),
+                       F.col("status"))
+    latest = jobs.groupBy("job_id", "object").agg(F.max_by(run, recency).alias("r"))
+    return latest.select("job_id", "object", "r.party_type", "r.status",
+                         F.upper(F.trim(F.col("r.status"))).alias("status_normalized"),
+                         "r.start_time", "r.end_time")
+
+
+def latest_job_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest run of each job and object, with its status normalised."""
+    return latest_runs(read_table(spark, tables_dir, "job_execution"))

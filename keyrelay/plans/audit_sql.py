@@ -51,3 +51,16 @@ SELECT 'processing_information', p.job_id, p.object FROM processing_information
 WHERE NOT EXISTS (SELECT 1 FROM job_execution j
                   WHERE j.job_id = p.job_id AND j.object = p.object)
 """
+
+LATEST_JOB_STATUS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY job_id, object
+    ORDER BY start_time DESC,
+             coalesce(end_time, TIMESTAMPTZ '9999-12-31 00:00:00+00') DESC,
+             status DESC) AS n
+  FROM job_execution)
+SELECT job_id, object, party_type, status, upper(trim(status)) AS status_normalized,
+       start_time, end_time
+FROM ranked WHERE n = 1
+"""

@@ -125,3 +125,21 @@ def test_unmatched_execution_rows(spark):
                  jobs.unmatched_execution_rows(jobs_df, windows).collect())
     assert got == [("job_execution", "j2"), ("job_execution", "j3"),
                    ("processing_information", "j3"), ("processing_information", "j9")]
+
+
+def test_latest_runs(spark):
+    t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    # Runs made up for the test: a rerun, an exact repeat, a running row.
+    rows = [("j1", "o", None, "FAILED", "trace", t0, t1),
+            ("j1", "o", None, "succeeded ", None, t1, t1),
+            ("j2", "o", None, "SUCCEEDED", None, t0, t1),
+            ("j2", "o", None, "SUCCEEDED", None, t0, t1),
+            ("j3", "o", None, "SUCCEEDED", None, t0, t1),
+            ("j3", "o", None, "RUNNING", None, t0, None)]
+    df = spark.createDataFrame(rows, "job_id string, object string, party_type string, "
+                                     "status string, error string, start_time timestamp, "
+                                     "end_time timestamp")
+    got = {r["job_id"]: (r["status"], r["status_normalized"]) for r in
+           jobs.latest_runs(df).collect()}
+    assert got == {"j1": ("succeeded ", "SUCCEEDED"), "j2": ("SUCCEEDED", "SUCCEEDED"),
+                   "j3": ("RUNNING", "RUNNING")}

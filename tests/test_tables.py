@@ -61,6 +61,7 @@ CHECKED = [
     (audit.consolidate_executions, audit_sql.CONSOLIDATE_EXECUTIONS_SQL),
     (audit.execution_durations, audit_sql.EXECUTION_DURATIONS_SQL),
     (audit.unmatched_executions, audit_sql.UNMATCHED_EXECUTIONS_SQL),
+    (audit.latest_job_status, audit_sql.LATEST_JOB_STATUS_SQL),
     (extract.current_party_flags, extract_sql.CURRENT_PARTY_FLAGS_SQL),
     (extract.case_party_flags, extract_sql.CASE_PARTY_FLAGS_SQL),
     (extract.mixed_cases, extract_sql.MIXED_CASES_SQL),
