@@ -18,13 +18,18 @@ PACKAGES = ("keyrelay.plans", "keyrelay.streaming")
 
 
 def resolve(job: str):
-    """The job function named ``<module>.<function>``."""
-    module_name, _, func = job.partition(".")
+    """The job function named ``<module>.<function>`` (``party.rows_in_conflict``),
+    or by a longer dotted path (``streaming.topics.stream_case_stats``)."""
+    module_name, _, func = job.rpartition(".")
     if not module_name or not func:
         raise SystemExit(f"name a job as <module>.<function>, not {job!r}")
-    for package in PACKAGES:
+    candidates = [f"{package}.{module_name}" for package in PACKAGES]
+    candidates += [f"keyrelay.{module_name}", module_name]
+    for candidate in candidates:
+        if not candidate.startswith("keyrelay."):
+            continue
         try:
-            module = importlib.import_module(f"{package}.{module_name}")
+            module = importlib.import_module(candidate)
         except ModuleNotFoundError:
             continue
         fn = getattr(module, func, None)

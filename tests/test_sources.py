@@ -92,8 +92,11 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     out = main(["party.pending_fill_count", os.path.join(data_root, "sf0.001"),
                 str(tmp_path / "out")], spark=spark)
     assert spark.read.parquet(out).columns == ["pending_count"]
+    assert resolve("streaming.topics.stream_case_stats") is resolve("topics.stream_case_stats")
     with pytest.raises(SystemExit):
         resolve("party.no_such_job")
+    with pytest.raises(SystemExit):
+        resolve("os.path.join")
     with pytest.raises(SystemExit):
         resolve("nojob")
 
