@@ -12,6 +12,7 @@ only.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -56,6 +57,33 @@ def _masks(values: list[int]) -> Column:
     return F.lit(np.array(values, dtype=np.uint64).view(np.int64))
 
 
+def _values_around(prints: DataFrame, max_distance: int, fixed: range) -> DataFrame:
+    """``fingerprint, route, value``: the balls around fingerprints, dealt by one half.
+
+    Only the values' bits in ``fixed`` are shuffled; the flips of the other half
+    are made where the rows arrive, which moves a tenth of the rows.
+    """
+    own, narrow = F.col("fingerprint"), max_distance // 2
+    free = range(32) if fixed.start else range(32, 64)
+    kept = own.bitwiseAND(_masks([sum(1 << b for b in fixed)])[0])
+    routes = _masks([m for k in range(narrow + 1) for m in _flips(fixed, k)])
+    routed = prints.select(own, F.explode_outer(
+        F.transform(routes, lambda m: kept.bitwiseXOR(m))).alias("route")).repartition(
+        shuffle_width(prints), "route")
+    flipped = F.bit_count(kept.bitwiseXOR(F.col("route")))
+    near = [[m for k in range(narrow - used + 1) for m in _flips(free, k)]
+            for used in range(narrow + 1)]
+    masks = _masks(near[0])
+    if max_distance % 2:
+        wide = _masks(near[0] + _flips(free, narrow + 1))
+        masks = F.when(F.bit_count(own) % 2 == 1, wide).otherwise(masks)
+    for used in range(1, narrow + 1):
+        masks = F.when(flipped == used, _masks(near[used])).otherwise(masks)
+    start = own.bitwiseXOR(kept).bitwiseXOR(F.col("route"))
+    return routed.select(own, "route", F.explode_outer(
+        F.transform(masks, lambda m: start.bitwiseXOR(m))).alias("value"))
+
+
 def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``(fingerprint, hub)`` that connect all fingerprints within the distance.
 
@@ -65,21 +93,14 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     distance stays unconnected.  At most about a thousand different
     fingerprints can meet on a value, so no group grows with the data.
     """
-    narrow = max_distance // 2
-    near = [m for k in range(narrow + 1) for m in _flips(range(64), k)]
-    masks = _masks(near)
-    if max_distance % 2:
-        far = _flips(range(32), narrow + 1) + _flips(range(32, 64), narrow + 1)
-        masks = F.when(F.bit_count("fingerprint") % 2 == 1, _masks(near + far)).otherwise(masks)
     own = F.col("fingerprint")
-    around = prints.repartition(shuffle_width(prints), "fingerprint").select(
-        own, F.explode_outer(F.transform(masks, lambda m: own.bitwiseXOR(m))).alias("value"))
-    close = F.bit_count(own.bitwiseXOR(F.col("value"))) <= narrow
-    hub = F.min(F.when(close, own)).over(Window.partitionBy("value"))
-    return (around.select(own, hub.alias("hub"))
-            .where((F.col("hub") != own)
-                   & (F.bit_count(own.bitwiseXOR(F.col("hub"))) <= max_distance))
-            .distinct())
+    close = F.bit_count(own.bitwiseXOR(F.col("value"))) <= max_distance // 2
+    hub = F.min(F.when(close, own)).over(Window.partitionBy("route", "value"))
+    halves = (range(32, 64), range(32))[:1 + max_distance % 2]
+    met = [_values_around(prints, max_distance, half).select(own, hub.alias("hub")).where(
+        (F.col("hub") != own) & (F.bit_count(own.bitwiseXOR(F.col("hub"))) <= max_distance))
+        for half in halves]
+    return reduce(DataFrame.union, met).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
