@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from keyrelay.llm.scratch import materialize, shuffle_width
 
 LENGTH, ANCHOR = 100, 50
+#: Suffixes sent on at once.
+SUFFIXES_A_BATCH = 50_000
 _BYTE_CODES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -137,12 +139,23 @@ def multikey_order(keys: np.ndarray) -> np.ndarray:
 
 
 def _emit_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(leads: list[bytes], found: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+        return pd.DataFrame({
+            "lead": leads, "doc_id": np.repeat([d for d, _ in found], [len(s) for _, s in found]),
+            "start": np.concatenate([s for _, s in found])})
+
+    leads, found = [], []
     for batch in batches:
         for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
             data = text.encode()
             starts = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs]))
-            yield pd.DataFrame({"lead": [data[s:s + LENGTH] for s in starts],
-                                "doc_id": doc_id, "start": starts})
+            leads += [data[s:s + LENGTH] for s in starts.tolist()]
+            found.append((doc_id, starts))
+            if len(leads) >= SUFFIXES_A_BATCH:
+                yield rows(leads, found)
+                leads, found = [], []
+    if found:
+        yield rows(leads, found)
 
 
 def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
