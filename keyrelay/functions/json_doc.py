@@ -1,7 +1,7 @@
 """Column expressions over JSON object documents stored as text.
 
 A document is *usable* when its text is exactly one JSON value, that value is
-an object, and the object repeats no key.  Only usable documents are read or
+an object, and the object repeats no top-level key.  Only usable documents are read or
 edited; every other document (SQL NULL, truncated or otherwise malformed text,
 an array or scalar root, repeated keys) is passed through untouched.
 
@@ -19,7 +19,7 @@ a key holding the string ``"null"``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Status labels of a document, from the least to the most usable.
@@ -38,13 +38,23 @@ def _lit_key(key: str) -> Column:
     return F.lit(key)
 
 
+# Stands behind a document while it is parsed; no text is expected to hold it.
+_END = "~end of the document 5d1f7c0e~"
+
+
 def _wrapped(doc: Column | str) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), _col(doc), F.lit(",0]")))
+    # Nested objects may repeat a key (the last value counts); Spark refuses them by default.
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.concat(F.lit("["), _col(doc), F.lit(f',"{_END}"]')))
 
 
 def _lone_value(wrapped: Column) -> Column:
-    return ((F.try_variant_get(wrapped, "$[1]", "int") == 0)
-            & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    return F.try_variant_get(wrapped, "$[1]", "string") == _END
+
+
+def _repeats_key(doc: Column | str) -> Column:
+    keys = F.json_object_keys(_col(doc))
+    return F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
 
 
 def parse_object(doc: Column | str) -> Column:
@@ -52,15 +62,14 @@ def parse_object(doc: Column | str) -> Column:
 
     Spark's JSON readers stop at the end of the first value and ignore what
     follows, so ``{"a":1} junk`` would pass.  The text is therefore parsed as
-    the first element of ``[<doc>,0]``: trailing text either breaks the array
-    or adds elements, and only a lone value leaves ``0`` second and nothing
-    third.  Repeated keys make the parse fail, which is what makes such
-    documents unusable.  Reads go through variant paths; only an edit
-    converts the object to a map, and only on the rows it changes.
+    the first element of an array that ends with a marker: trailing text either
+    breaks the array or keeps the marker from being second.  A repeated
+    top-level key makes a document unusable.  Reads go through variant paths;
+    only an edit converts the object to a map, and only on the rows it changes.
     """
     wrapped = _wrapped(doc)
     is_object = F.try_variant_get(wrapped, "$[0]", "struct<>").isNotNull()
-    return F.when(_lone_value(wrapped) & is_object,
+    return F.when(_lone_value(wrapped) & is_object & ~_repeats_key(doc),
                   F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -157,15 +166,13 @@ def values_differ(a: Column, b: Column) -> Column:
 def status_from(doc: Column | str, value: Column) -> Column:
     """The status of document text whose ``parse_value`` is ``value``."""
     d = _col(doc)
-    top_keys = F.json_object_keys(d)
-    repeated = F.size(top_keys) > F.size(F.array_distinct(top_keys))
+    is_object = F.try_variant_get(value, "$", "struct<>").isNotNull()
     return (
         F.when(d.isNull(), F.lit(STATUS_NULL))
-        .when(value.isNotNull() & F.try_variant_get(value, "$", "struct<>").isNotNull(),
-              F.lit(STATUS_OBJECT))
-        .when(value.isNotNull(), F.lit(STATUS_NOT_OBJECT))
-        .when(F.coalesce(repeated, F.lit(False)), F.lit(STATUS_DUPLICATE_KEY))
-        .otherwise(F.lit(STATUS_MALFORMED))
+        .when(value.isNull(), F.lit(STATUS_MALFORMED))
+        .when(~is_object, F.lit(STATUS_NOT_OBJECT))
+        .when(_repeats_key(doc), F.lit(STATUS_DUPLICATE_KEY))
+        .otherwise(F.lit(STATUS_OBJECT))
     )
 
 

@@ -190,52 +190,47 @@ def extract_changes(tables: dict[str, DataFrame], window: ChangeWindow,
     return exclude_keys(all_changes(tables, window, params), excluded, "report_rk")
 
 
-def previous_in_order(df: DataFrame, group: str, order: list[str],
-                      carry: list[str]) -> DataFrame:
-    """Each row with ``carry`` columns of the previous row of its group (``prev_*``).
-
-    The previous row is the one before it in the group's order (``order``
-    must make it total).  Rows are range-sorted and checkpointed; inside a
-    partition the previous row comes from a lag over (partition, group), and
-    the first row of a group in a partition takes the last row of that group
-    in the nearest earlier partition, from one summary row per (partition,
-    group).  No task ever holds more than a partition, however large a group.
+def greatest_before(df: DataFrame, group: str, order: list[str], value: list[str]) -> DataFrame:
+    """Each row with the greatest ``value`` columns among earlier rows of its group (``prev_*``).
+
+    ``order`` must make the group's order total; ``value`` columns are compared
+    in turn.  Rows are range-sorted and checkpointed; inside a partition the
+    greatest comes from a running maximum over (partition, group), before it
+    from one summary row per (partition, group).  No task ever holds more than
+    a partition, however large a group.
     """
     from pyspark.sql import Window
     g = F.col(group)
     ordered = (df.orderBy(g.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order])
                .withColumn("__p", F.spark_partition_id())
                .checkpoint(eager=True))
-    local = Window.partitionBy("__p", group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    last = F.struct(*[F.col(c).alias(c) for c in carry])
-    key = F.struct(*[F.col(c) for c in order])
-    summary = ordered.groupBy("__p", group).agg(F.max_by(last, key).alias("__last"))
-    earlier = Window.partitionBy(group).orderBy("__p")
-    boundary = summary.select("__p", F.col(group).alias("__g"),
-                              F.lag("__last").over(earlier).alias("__before"))
-    with_local = ordered.select(
-        "*", *[F.lag(c).over(local).alias(f"__lag_{c}") for c in carry],
-        (F.row_number().over(local) == 1).alias("__first"))
-    joined = with_local.join(
-        boundary, (with_local["__p"] == boundary["__p"]) & g.eqNullSafe(boundary["__g"]), "left")
-    prev = [F.when(F.col("__first"), F.col("__before").getField(c))
-            .otherwise(F.col(f"__lag_{c}")).alias(f"prev_{c}") for c in carry]
-    return joined.select(*[with_local[c] for c in df.columns], *prev)
+    before = (Window.unboundedPreceding, -1)
+    local = Window.partitionBy("__p", group).orderBy(
+        *[F.col(c).asc_nulls_first() for c in order]).rowsBetween(*before)
+    earlier = Window.partitionBy("__g").orderBy("__q").rowsBetween(*before)
+    values = F.struct(*value)
+    summary = (ordered.groupBy(F.col("__p").alias("__q"), g.alias("__g"))
+               .agg(F.max(values).alias("__most"))
+               .withColumn("__before", F.max("__most").over(earlier)))
+    most = F.greatest(F.max(values).over(local), F.col("__before"))
+    joined = ordered.join(summary, (F.col("__p") == F.col("__q")) & g.eqNullSafe(F.col("__g")))
+    return joined.withColumn("__prev", most).select(
+        *df.columns, *[F.col("__prev")[c].alias(f"prev_{c}") for c in value])
 
 
 def window_gaps(processing: DataFrame, status: str = "DONE") -> DataFrame:
-    """Consecutive processed windows per object that leave a gap or overlap.
+    """Processed windows per object that leave a gap to the earlier ones or overlap them.
 
     Windows with ``status`` are ordered by start, end and job id; for each
-    window after the first of its object, ``gap`` = start - previous end - 1:
+    window after the first of its object, ``gap`` = start - greatest end so far - 1:
     positive when change numbers were skipped, negative when windows overlap.
     Only windows with a non-zero gap are returned.
     """
     done = processing.filter((F.col("batch_status") == F.lit(status))
                              & F.col("batch_end_scn").isNotNull()).select(
         "object", "job_id", "batch_scn", "batch_end_scn")
-    with_prev = previous_in_order(done, "object", ["batch_scn", "batch_end_scn", "job_id"],
-                                  ["job_id", "batch_end_scn"])
+    with_prev = greatest_before(done, "object", ["batch_scn", "batch_end_scn", "job_id"],
+                                ["batch_end_scn", "job_id"])
     gap = F.col("batch_scn") - F.col("prev_batch_end_scn") - F.lit(1)
     return (with_prev.filter(F.col("prev_batch_end_scn").isNotNull() & (gap != 0))
             .select("object", F.col("prev_job_id").alias("previous_job_id"),

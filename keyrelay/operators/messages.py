@@ -29,11 +29,6 @@ RELATED = "value.fcAlertTransactionRelationship"
 # Label of the one-entry map that wraps each pair's statistics.
 PAIR_MESSAGE_LABEL = "alertId_transactionId"
 
-# Pair-rank tables up to this many rows are broadcast when joined back to the
-# elements; larger ones are joined by shuffle (AQE splits skewed partitions).
-BROADCAST_PAIR_LIMIT = 2_000_000
-
-
 # Per-record statistics ---------------------------------------------------------
 
 def message_transaction_stats(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -188,17 +183,15 @@ def project_fields(df: DataFrame, paths: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(path).alias(name) for name, path in paths.items()])
 
 
-def approx_transactions_per_alert(messages: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per alert: estimated distinct transactions (HyperLogLog++) and exact element count.
+def approx_transactions_per_alert(messages: DataFrame) -> DataFrame:
+    """Per alert: estimated distinct transactions (HyperLogLog) and exact element count.
 
-    Each task keeps a fixed-size sketch per alert (4,096 registers at the
-    default ``rsd``, a standard error of about 1.6%), so a hot alert costs
-    the same as a cold one.  Small counts are estimated by linear counting
-    and come out almost exact.
+    A sketch starts as a short list of values, so alerts with few transactions
+    are counted exactly and cost little, and grows to a fixed size with a
+    standard error of about 1.6%, however hot the alert.
     """
-    elements = explode_relationships(messages)
-    return elements.groupBy("alertId").agg(
-        F.approx_count_distinct("transactionId", rsd).cast("bigint").alias("distinct_transactions"),
+    return explode_relationships(messages).groupBy("alertId").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("transactionId", 12)).alias("distinct_transactions"),
         F.count(F.lit(1)).cast("bigint").alias("elements"),
     )
 
@@ -252,13 +245,11 @@ def pair_ranks(elements: DataFrame, group_col: str = "alertId",
 def rank_transactions(messages: DataFrame) -> DataFrame:
     """Every relationship element with its transaction's rank, dense rank and gap.
 
-    The pair ranks are checkpointed once; their counted size decides whether
-    they are broadcast to the elements or joined by shuffle.
+    The pair ranks are checkpointed once; Spark chooses the join by their size
+    and splits the partitions of hot pairs.
     """
     elements = explode_relationships(messages).select("message_id", "alertId", "transactionId")
-    ranks = pair_ranks(elements).drop("__c").checkpoint(eager=True)
-    n = ranks.count()
-    right = F.broadcast(ranks) if n <= BROADCAST_PAIR_LIMIT else ranks
+    right = pair_ranks(elements).drop("__c").checkpoint(eager=True)
     cond = (elements["alertId"].eqNullSafe(right["alertId"])
             & elements["transactionId"].eqNullSafe(right["transactionId"]))
     return elements.join(right, cond, "inner").select(
@@ -283,12 +274,17 @@ def transactions_by_rank_gap(messages: DataFrame) -> DataFrame:
                           F.array_size(expanded).cast("bigint").alias("txn_count"))
 
 
-def top_alerts(messages: DataFrame, k: int = 20, rsd: float = 0.02) -> DataFrame:
+def top_alerts(messages: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` alerts with the most relationship elements (ties by alert id).
 
-    Counts are partial aggregates; the ordering is a per-partition top-k
-    merged once, so only ``k`` rows per partition reach the final task.
+    Elements are counted first; only the ``k`` winners get a distinct count.
     """
-    counts = approx_transactions_per_alert(messages, rsd).filter(F.col("alertId").isNotNull())
-    return counts.orderBy(F.col("elements").desc(), F.col("alertId").asc()).limit(k).select(
+    elements = explode_relationships(messages).filter(F.col("alertId").isNotNull())
+    top = elements.groupBy("alertId").count().orderBy(
+        F.col("count").desc(), F.col("alertId").asc()).limit(k).select("alertId")
+    winners = elements.join(F.broadcast(top), "alertId", "left_semi")
+    return winners.groupBy("alertId").agg(
+        F.count(F.lit(1)).cast("bigint").alias("elements"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("transactionId", 12)).alias("distinct_transactions"),
+    ).orderBy(F.col("elements").desc(), F.col("alertId").asc()).select(
         "alertId", "elements", "distinct_transactions")

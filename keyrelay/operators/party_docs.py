@@ -165,10 +165,10 @@ def rows_in_conflict(df: DataFrame, spec: KeySpec = PARTY_NAME,
 
 def cosmetic_difference(spec: KeySpec) -> Column:
     """Both texts are equal once case, surrounding spaces and Unicode normal form
-    are ignored (ICU case-insensitive collation of trimmed text); combined with
+    are ignored (lower-cased, trimmed text under ICU's collation); combined with
     a conflict, the texts differ only in those respects."""
-    s, t = F.trim(src_text(spec)), F.trim(tgt_text(spec))
-    return F.coalesce(F.collate(s, "UNICODE_CI") == F.collate(t, "UNICODE_CI"), F.lit(False))
+    s, t = F.lower(F.trim(src_text(spec))), F.lower(F.trim(tgt_text(spec)))
+    return F.coalesce(F.collate(s, "UNICODE") == F.collate(t, "UNICODE"), F.lit(False))
 
 
 def cosmetic_conflicts(df: DataFrame, spec: KeySpec = PARTY_NAME,
@@ -240,7 +240,7 @@ def any_pending(df: DataFrame, spec: KeySpec = PARTY_NAME, policy: str = "fill")
     the aggregate only asks whether one exists.
     """
     cond = needs_fill(spec) if policy == "fill" else needs_sync(spec)
-    hit = parsed(df, spec).filter(cond).limit(1)
+    hit = select_where(parsed(df, spec), cond, [F.col(spec.row_id)]).limit(1)
     return hit.agg((F.count(F.lit(1)) > 0).alias("any_pending"))
 
 

@@ -57,8 +57,8 @@ def edit_cleanup(df: DataFrame, spec: KeySpec = P.PARTY_NAME,
 
 
 def edit_undo_where(df: DataFrame, spec: KeySpec, flag: str) -> DataFrame:
-    """Drop the key from the target on rows whose boolean column ``flag`` is true."""
-    cond = F.coalesce(F.col(flag), F.lit(False))
+    """Drop the key from usable targets on rows whose boolean column ``flag`` is true."""
+    cond = F.coalesce(F.col(flag), F.lit(False)) & P.tgt_obj().isNotNull()
     return _edit(df, spec, cond, spec.target, J.drop_key(P.tgt_obj(), spec.key)).drop(flag)
 
 
@@ -127,31 +127,23 @@ def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
         raise ValueError(f"{what} repeats a key on {keys}")
 
 
-# Update relations up to this many rows are broadcast to the table they update;
-# larger ones are joined by shuffle.  A row is an id and one JSON value.
-BROADCAST_UPDATE_LIMIT = 5_000_000
-
-
 def join_updates(target: DataFrame, updates: DataFrame, spec: KeySpec = P.PARTY_NAME,
-                 value_col: str = "new_value_json", update_count: int | None = None) -> DataFrame:
+                 value_col: str = "new_value_json") -> DataFrame:
     """Attach each row's new value (JSON text) from ``updates`` with a match marker.
 
     A left join keeps every target row.  The caller checks that ``updates``
-    has no repeated row id (``require_unique``), so the join cannot multiply
-    rows; with a counted ``update_count`` within the limit, the updates are
-    broadcast and the table is not shuffled.
+    has no repeated row id (``require_unique``), so the join cannot multiply rows.
     """
     marked = updates.select(F.col(spec.row_id), F.col(value_col).alias("__new"),
                             F.lit(True).alias("__matched"))
-    if update_count is not None and update_count <= BROADCAST_UPDATE_LIMIT:
-        marked = F.broadcast(marked)
     return target.join(marked, spec.row_id, "left")
 
 
 def edit_from_updates(joined: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:
-    """UPDATE ... FROM: set the key in matched rows' targets; others keep their text."""
+    """UPDATE ... FROM: set the key in matched rows' targets; others keep their text,
+    and so do targets that cannot be edited."""
     p = P.parsed(joined, spec)
-    matched = F.coalesce(F.col("__matched"), F.lit(False))
+    matched = F.coalesce(F.col("__matched"), F.lit(False)) & P.target_null_or_usable(spec)
     new_doc = J.set_key(J.object_or_empty(spec.target, P.tgt_obj()), spec.key,
                         F.try_parse_json(F.col("__new")))
     return p.withColumns({

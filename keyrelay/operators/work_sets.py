@@ -17,28 +17,15 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Work sets up to this many keys are broadcast to the rows they select;
-# larger ones are joined by shuffle.  Keys are 64-bit, so this bounds the
-# broadcast at a few hundred megabytes.
-BROADCAST_KEY_LIMIT = 20_000_000
-
-
 def stage_work_set(df: DataFrame, keys: list[str], dest: str) -> DataFrame:
     """Freeze the distinct ``keys`` of ``df`` as a table at ``dest``; return it re-read."""
     df.select(*keys).distinct().write.mode("errorifexists").parquet(dest)
     return df.sparkSession.read.parquet(dest)
 
 
-def _maybe_broadcast(keys_df: DataFrame, count: int | None) -> DataFrame:
-    if count is not None and count <= BROADCAST_KEY_LIMIT:
-        return F.broadcast(keys_df)
-    return keys_df
-
-
-def rows_in_work_set(df: DataFrame, work: DataFrame, keys: list[str],
-                     work_count: int | None = None) -> DataFrame:
+def rows_in_work_set(df: DataFrame, work: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose key is in ``work``, each once (a semi join)."""
-    return df.join(_maybe_broadcast(work.select(*keys), work_count), keys, "left_semi")
+    return df.join(work.select(*keys), keys, "left_semi")
 
 
 def drain_work_set(work: DataFrame, done: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,11 +33,10 @@ def drain_work_set(work: DataFrame, done: DataFrame, keys: list[str]) -> DataFra
     return work.select(*keys).distinct().join(done.select(*keys), keys, "left_anti")
 
 
-def mark_work_set(df: DataFrame, work: DataFrame, keys: list[str], flag: str,
-                  work_count: int | None = None) -> DataFrame:
+def mark_work_set(df: DataFrame, work: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """``df`` with boolean column ``flag``: is the row's key in ``work``?"""
     marked = work.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return (df.join(_maybe_broadcast(marked, work_count), keys, "left")
+    return (df.join(marked, keys, "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
@@ -89,22 +75,3 @@ def batch_counts(assigned: DataFrame, batch_col: str = "batch_no",
                  count_col: str = "rows") -> DataFrame:
     """Rows per batch, one row per batch number."""
     return assigned.groupBy(batch_col).agg(F.count(F.lit(1)).cast("bigint").alias(count_col))
-
-
-def batch_sizes(spark, total: int, batch_size: int, batch_col: str = "batch_no",
-                count_col: str = "rows") -> DataFrame:
-    """Rows per batch when ``total`` rows are split into exact batches.
-
-    Every batch holds ``batch_size`` rows but the last, which holds the rest,
-    so the sizes follow from the total alone.  The rows are generated by
-    ``spark.range``, distributed, however many batches there are.
-    """
-    if batch_size <= 0:
-        raise ValueError("batch_size must be positive")
-    batches = -(-total // batch_size)
-    last = total - (batches - 1) * batch_size if batches else 0
-    n = F.col("id")
-    return spark.range(1, batches + 1).select(
-        n.cast("int").alias(batch_col),
-        F.when(n == F.lit(batches), F.lit(last)).otherwise(F.lit(batch_size))
-        .cast("bigint").alias(count_col))

@@ -20,7 +20,7 @@ from keyrelay.operators import relocation as R
 from keyrelay.operators import work_sets as W
 from keyrelay.plans import relocate as jobs
 from keyrelay.sources.sinks import VersionedTable, backup_snapshot
-from keyrelay.sources.tables import read_table, spread, table_path
+from keyrelay.sources.tables import read_table, table_path
 from keyrelay.sources.workspace import new_run_dir
 
 TABLE = "case_party"
@@ -31,8 +31,8 @@ PREVIEW_ROWS = 100
 
 
 def party_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The party table, spread over the cores when it arrives in few splits."""
-    return spread(read_table(spark, tables_dir, TABLE), "row_id")
+    """The party table."""
+    return read_table(spark, tables_dir, TABLE)
 
 
 def versioned_party_table(spark: SparkSession, tables_dir: str, job: str) -> VersionedTable:
@@ -331,7 +331,7 @@ def stage_undo_work_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rows_in_work_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The party rows whose row id is in the staged undo work set."""
     work = stage_undo_work_set(spark, tables_dir)
-    return W.rows_in_work_set(party_table(spark, tables_dir), work, ["row_id"], work.count())
+    return W.rows_in_work_set(party_table(spark, tables_dir), work, ["row_id"])
 
 
 def undo_with_work_set(spark: SparkSession, tables_dir: str) -> DataFrame:

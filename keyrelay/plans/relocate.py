@@ -23,7 +23,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyrelay.operators import party_docs as P
@@ -77,7 +77,7 @@ def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
     """
     start = _now()
     backup_written = False
-    current = table.read(spec.row_id)
+    current = table.read()
     if backup_path is not None:
         backup_written = backup_snapshot(current, backup_path)
     columns = current.columns
@@ -112,7 +112,7 @@ def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
 
 def pending_after(table: VersionedTable, spec: KeySpec, policy: str) -> int:
     """Rows of the published table that the copy would still change."""
-    return int(P.pending_count(table.read(spec.row_id), spec, policy).first()[0])
+    return int(P.pending_count(table.read(), spec, policy).first()[0])
 
 
 def backup_location(table: VersionedTable) -> str:
@@ -136,7 +136,7 @@ def sync(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
     report = run_rewrite(table, spec, R.edit_sync, note="sync", observe_before=True,
                          backup_path=backup_path or backup_location(table))
     report.details["summary_after"] = P.status_summary(
-        table.read(spec.row_id), spec).first().asDict()
+        table.read(), spec).first().asDict()
     return report
 
 
@@ -151,7 +151,7 @@ def cleanup(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
     report = run_rewrite(
         table, spec, lambda df, s: R.edit_cleanup(df, s, only_if_copied),
         note="cleanup", on_empty="notice")
-    counts = P.key_presence_counts(table.read(spec.row_id), spec).first()
+    counts = P.key_presence_counts(table.read(), spec).first()
     report.details["source_key_rows"] = counts["source_key_rows"]
     report.details["target_key_rows"] = counts["target_key_rows"]
     return report
@@ -159,12 +159,12 @@ def cleanup(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
 
 def fill_via_update(table: VersionedTable, spec: KeySpec = P.PARTY_NAME) -> RunReport:
     """Fill-only copy written as an update from a joined relation of values."""
-    current = table.read(spec.row_id)
+    current = table.read()
     updates = R.fill_updates(current, spec).checkpoint(eager=True)
     n = updates.count()
     R.require_unique(updates, [spec.row_id], "the update relation")
     return run_rewrite(table, spec, R.edit_from_updates, note="fill-via-update",
-                       prepare=lambda df: R.join_updates(df, updates, spec, update_count=n))
+                       prepare=lambda df: R.join_updates(df, updates, spec))
 
 
 def restore_from_backup(table: VersionedTable, backup: DataFrame,
@@ -178,26 +178,30 @@ def restore_from_backup(table: VersionedTable, backup: DataFrame,
 
 # Batched runs ----------------------------------------------------------------
 
-def _batched(table: VersionedTable, spec: KeySpec, edit: Edit, batch_size: int,
+def _batched(table: VersionedTable, spec: KeySpec, pending: Column, edit: Edit, batch_size: int,
              note: str, on_empty: str, backup_path: str | None) -> tuple[RunReport, DataFrame]:
-    """One rewrite, accounted as exact batches of ``batch_size`` taken rows.
+    """A rewrite of the pending rows, frozen in batches of at most ``batch_size`` before.
 
-    Each qualifying row is taken once and changed by the rewrite, so the
-    batch sizes follow from the number of rows changed; which row is in which
-    batch is not needed for the counts (``work_sets.assign_batches`` numbers
-    rows when membership matters).
+    One write covers all batches and is published at once, so a stopped run
+    changes nothing and a rerun freezes the rows still pending.  The rows
+    per batch are counted from the frozen batches, after checking that the write
+    changed exactly those rows' number.
     """
+    frozen = W.assign_batches(P.keys_where(table.read(), spec, pending), spec.row_id,
+                              batch_size).checkpoint()
     report = run_rewrite(table, spec, edit, backup_path=backup_path, on_empty=on_empty,
                          note=note)
-    per_batch = W.batch_sizes(table.spark, report.rows_updated, batch_size,
-                              count_col="rows_updated")
+    per_batch = W.batch_counts(frozen, count_col="rows_updated")
+    taken = frozen.count()
+    if taken != report.rows_updated:
+        raise RuntimeError(f"{note}: {taken} rows were taken but {report.rows_updated} changed")
     return report, per_batch
 
 
 def fill_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                     batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
-    """Fill-only copy accounted in batches; returns the report and rows per batch."""
-    report, per_batch = _batched(table, spec, R.edit_fill, batch_size,
+    """Fill-only copy in batches; returns the report and rows per batch."""
+    report, per_batch = _batched(table, spec, P.needs_fill(spec), R.edit_fill, batch_size,
                                  "fill-batches", "error", backup_location(table))
     report.details["pending_after"] = pending_after(table, spec, "fill")
     return report, per_batch
@@ -205,8 +209,8 @@ def fill_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
 
 def sync_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                     batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
-    """Overwriting copy accounted in batches; returns the report and rows per batch."""
-    report, per_batch = _batched(table, spec, R.edit_sync, batch_size,
+    """Overwriting copy in batches; returns the report and rows per batch."""
+    report, per_batch = _batched(table, spec, P.needs_sync(spec), R.edit_sync, batch_size,
                                  "sync-batches", "error", backup_location(table))
     report.details["pending_after"] = pending_after(table, spec, "sync")
     return report, per_batch
@@ -214,9 +218,9 @@ def sync_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
 
 def cleanup_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
                        batch_size: int = 10_000) -> tuple[RunReport, DataFrame]:
-    """Source cleanup accounted in batches; zero rows is a notice."""
+    """Source cleanup in batches; zero rows is a notice."""
     report, per_batch = _batched(
-        table, spec, lambda df, s: R.edit_cleanup(df, s), batch_size,
+        table, spec, P.has_src(spec), lambda df, s: R.edit_cleanup(df, s), batch_size,
         "cleanup-batches", "notice", None)
     return report, per_batch.withColumnRenamed("rows_updated", "rows_cleaned")
 
@@ -225,24 +229,24 @@ def undo_with_work_set(table: VersionedTable, work_dir: str, spec: KeySpec = P.P
                        batch_size: int = 10_000) -> RunReport:
     """Freeze the in-sync rows, undo them in rounds, and drain the work set.
 
-    The work set is itself a versioned table under ``work_dir``: its first
-    version is written before the rewrite, and each drain publishes what is
-    left, so a restart reads the remaining set and resumes.  The rewrite marks
-    rows by membership in the set (a broadcast when the set's size allows,
-    else a shuffle join).
+    The work set is itself a versioned table under ``work_dir``.  Ids leave it
+    only after their rows are published, so a restart resumes with what is
+    left; once it is empty, another undo freezes a new set.
     """
     spark = table.spark
     sets = VersionedTable(spark, os.path.join(work_dir, "work_set"))
-    if not sets.exists():
-        frozen = P.keys_where(table.read(spec.row_id), spec, P.in_sync(spec))
-        sets = VersionedTable.create(spark, sets.root, initial=frozen.distinct())
+    if not sets.exists() or sets.read().isEmpty():
+        frozen = P.keys_where(table.read(), spec, P.in_sync(spec)).distinct()
+        if sets.exists():
+            sets.publish(frozen, note="frozen")
+        else:
+            sets = VersionedTable.create(spark, sets.root, initial=frozen)
     work = sets.read()
-    n = work.count()
-    rounds = W.batch_sizes(table.spark, n, batch_size, count_col="ids")
+    rounds = W.batch_counts(W.assign_batches(work, spec.row_id, batch_size), count_col="ids")
     flag = "__in_work"
     report = run_rewrite(
         table, spec, lambda df, s: R.edit_undo_where(df, s, flag), note="undo-work-set",
-        on_empty="notice", prepare=lambda df: W.mark_work_set(df, work, [spec.row_id], flag, n))
+        on_empty="notice", prepare=lambda df: W.mark_work_set(df, work, [spec.row_id], flag))
     sets.publish(W.drain_work_set(work, work, [spec.row_id]), note="drained")
     report.details["rounds"] = rounds
     report.details["remaining"] = sets.read().count()

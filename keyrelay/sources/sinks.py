@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyrelay.sources.tables import spread
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
@@ -215,12 +214,10 @@ class VersionedTable:
     def _record_path(self, number: int) -> str:
         return os.path.join(self.log_path, f"{number:020d}.json")
 
-    def read(self, spread_key: str | None = None) -> DataFrame:
-        """The current version; with ``spread_key``, spread over the cores
-        when the snapshot arrives in few splits (see ``tables.spread``)."""
+    def read(self) -> DataFrame:
+        """The current version."""
         v = self.current()
-        df = self.spark.read.format(v.format).load(v.path)
-        return spread(df, spread_key) if spread_key else df
+        return self.spark.read.format(v.format).load(v.path)
 
     def as_view(self, name: str) -> DataFrame:
         """Register the current version as temporary view ``name`` for SQL users.

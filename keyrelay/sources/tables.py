@@ -90,17 +90,3 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
         numPartitions=num_partitions, properties=properties or {},
     )
 
-
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan that arrived in fewer partitions than the cluster has cores.
-
-    Parquet splits at row groups, so a small table stored as one row group
-    is read by a single task.  For CPU-heavy per-row work (parsing JSON) such
-    a scan is redistributed over the default parallelism, by ``key`` when
-    given.  Large tables already arrive in many splits and are left as they
-    are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)

@@ -2,14 +2,13 @@
 
 Everything a job writes must survive the loss of an executor and be visible
 to every node, so it lives under the cluster's checkpoint folder
-(``spark.checkpoint.dir``).  Only a local session without that setting gets
-a private temporary folder, which is then also used as its checkpoint folder.
+(``spark.checkpoint.dir``).  A local session without that setting uses a
+folder in its warehouse, which is then also its checkpoint folder.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,7 +17,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a private folder on local sessions."""
+    """The session's checkpoint folder, set to one in the warehouse on local sessions."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if current:
@@ -29,7 +28,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every node can reach"
         )
-    local = tempfile.mkdtemp(prefix="keyrelay-")
+    local = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "keyrelay-work")
     sc.setCheckpointDir(local)
     spark.conf.set(CHECKPOINT_CONF, local)
     return local

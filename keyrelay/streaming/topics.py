@@ -39,12 +39,14 @@ RECORD_POSITION = ["topic", "partition", "offset"]
 
 def read_topic(spark: SparkSession, folder: str, table: str, schema: str,
                files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>*.parquet``)."""
-    reader = (spark.readStream.format("parquet").schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream the Parquet files of ``table`` in ``folder``.
+
+    ``<table>*.parquet`` may name single files, folders of part files or both.
+    """
+    reader = spark.readStream.format("parquet").schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(folder)
+    return reader.load(os.path.join(folder, f"{table}*.parquet"))
 
 
 def run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> None:

@@ -1,7 +1,7 @@
 """A row-at-a-time Python statement of the relocation rules, used only by tests.
 
 Documents are parsed with the standard ``json`` module, rejecting repeated
-keys, NaN-like constants and trailing text, then edited as dictionaries.
+top-level keys, NaN-like constants and trailing text, then edited as dictionaries.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ KEY = "party_name"
 _MISSING = object()
 
 
-def _no_dups(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("repeated key")
-    return dict(pairs)
+class _Pairs(dict):
+    """An object that remembers whether it repeats a key; the last value counts."""
+
+    def __init__(self, pairs):
+        super().__init__(pairs)
+        self.repeats = len(self) < len(pairs)
 
 
 def _reject_constant(name):
@@ -28,10 +29,10 @@ def parse(doc):
     if doc is None:
         return None
     try:
-        v = json.loads(doc, object_pairs_hook=_no_dups, parse_constant=_reject_constant)
+        v = json.loads(doc, object_pairs_hook=_Pairs, parse_constant=_reject_constant)
     except ValueError:
         return None
-    return v if isinstance(v, dict) else None
+    return v if isinstance(v, dict) and not v.repeats else None
 
 
 def text(obj, key=KEY):

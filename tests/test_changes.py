@@ -94,7 +94,7 @@ def test_not_in_null_rules(spark):
     assert [r[0] for r in X.exclude_keys(rows, plain, "report_rk").collect()] == [2]
 
 
-def test_previous_row_matches_a_window_across_partitions(spark):
+def test_greatest_before_matches_a_window_across_partitions(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
     spark.conf.set("spark.sql.shuffle.partitions", "16")
@@ -104,11 +104,13 @@ def test_previous_row_matches_a_window_across_partitions(spark):
                 for i in range(4000)]
         df = spark.createDataFrame(rows, "object string, job_id string, batch_scn bigint, "
                                          "batch_end_scn bigint")
-        got = X.previous_in_order(df, "object", ["batch_scn", "batch_end_scn", "job_id"],
-                                  ["job_id", "batch_end_scn"])
-        w = Window.partitionBy("object").orderBy("batch_scn", "batch_end_scn", "job_id")
-        want = df.select("*", F.lag("job_id").over(w).alias("prev_job_id"),
-                         F.lag("batch_end_scn").over(w).alias("prev_batch_end_scn"))
+        got = X.greatest_before(df, "object", ["batch_scn", "batch_end_scn", "job_id"],
+                                ["batch_end_scn", "job_id"])
+        w = (Window.partitionBy("object").orderBy("batch_scn", "batch_end_scn", "job_id")
+             .rowsBetween(Window.unboundedPreceding, -1))
+        most = F.max(F.struct("batch_end_scn", "job_id")).over(w)
+        want = df.select("*", most["batch_end_scn"].alias("prev_batch_end_scn"),
+                         most["job_id"].alias("prev_job_id"))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
@@ -123,3 +125,11 @@ def test_window_gaps(spark):
                                      "batch_end_scn bigint, batch_status string")
     got = sorted((r["job_id"], r["previous_job_id"], r["gap"]) for r in X.window_gaps(df).collect())
     assert got == [("j3", "j2", 4), ("j4", "j3", -3)]
+
+
+def test_window_inside_another_skips_nothing(spark):
+    rows = [("j1", "report", 1, 100, "DONE"), ("j2", "report", 10, 20, "DONE"),
+            ("j3", "report", 101, 200, "DONE")]
+    df = spark.createDataFrame(rows, "job_id string, object string, batch_scn bigint, "
+                                     "batch_end_scn bigint, batch_status string")
+    assert [(r["job_id"], r["gap"]) for r in X.window_gaps(df).collect()] == [("j2", -91)]

@@ -172,3 +172,15 @@ def test_cosmetic_conflicts(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     assert _ids(P.cosmetic_conflicts(df)) == [0, 1, 2]
     assert _ids(P.rows_in_conflict(df)) == [0, 1, 2, 3, 4]
+
+
+def test_usable_documents_at_the_edges(spark):
+    docs = {"nested repeat": ('{"party_name":"x","n":{"a":1,"a":2}}', "object"),
+            "text that closes the array": ('{"party_name":"x"},0] junk', "malformed"),
+            "repeat and junk": ('{"a":1,"a":2} junk', "malformed"),
+            "repeat": ('{"a":1,"a":2}', "duplicate_key")}
+    df = spark.createDataFrame([(k, d) for k, (d, _) in docs.items()], "name string, doc string")
+    got = df.select("name", J.document_status("doc").alias("status"),
+                    J.parse_object("doc").isNotNull().alias("usable")).collect()
+    assert {r["name"]: r["status"] for r in got} == {k: s for k, (_, s) in docs.items()}
+    assert [r["name"] for r in got if r["usable"]] == ["nested repeat"]

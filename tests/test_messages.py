@@ -162,3 +162,15 @@ def test_project_fields(spark, alerts):
     out = M.project_fields(alerts, {"message_id": "key.id",
                                     "alerted": "value.fcAlertedTransaction"})
     assert out.columns == ["message_id", "alerted"]
+
+
+def test_small_alerts_are_counted_exactly(spark):
+    from pyspark.sql import functions as F
+    ids = spark.range(40_000).select(
+        F.struct(F.lit("m").alias("id")).alias("key"),
+        F.struct(F.array(F.struct(F.lit("t").alias("transactionId"))).alias("fcAlertedTransaction"),
+                 F.array(F.struct((F.col("id") % 10_000).cast("string").alias("alertId"),
+                                  F.col("id").cast("string").alias("transactionId")))
+                 .alias("fcAlertTransactionRelationship")).alias("value"))
+    counts = M.approx_transactions_per_alert(ids)
+    assert counts.filter("distinct_transactions != 4").count() == 0 and counts.count() == 10_000

@@ -113,6 +113,19 @@ def test_undo_with_work_set_drains_it(spark, table):
     report = jobs.undo_with_work_set(table, os.path.dirname(table.root) + "/undo", batch_size=9)
     assert report.details["remaining"] == 0
     assert table.read().exceptAll(expected).count() == 0
+    jobs.sync(table)                         # a second undo takes the rows copied since
+    jobs.undo_with_work_set(table, os.path.dirname(table.root) + "/undo", batch_size=9)
+    assert P.in_sync_count(table.read()).first()[0] == 0
+
+
+def test_updates_keep_targets_that_cannot_be_edited(spark):
+    row = (1, 1, None, '{"party_name":"A"}', '{"cut off', None)    # made up for the test
+    df = spark.createDataFrame([row], SCHEMA)
+    updates = spark.createDataFrame([(1, '"B"')], "row_id bigint, new_value_json string")
+    marked = jobs.R.edit_undo_where(jobs.P.parsed(df.withColumn("f", F.lit(True)), P.PARTY_NAME),
+                                    P.PARTY_NAME, "f")
+    for edited in (jobs.R.update_from(df, updates), marked):
+        assert edited.first()["case_party_fc_profile"] == '{"cut off'
 
 
 def test_restore_puts_back_the_backup(spark, table):
@@ -146,9 +159,6 @@ def test_batch_counts_of_an_assignment(spark):
     keys = spark.range(0, 25).select(F.col("id").alias("row_id"))
     counts = W.batch_counts(W.assign_batches(keys, "row_id", 10))
     assert sorted(tuple(r) for r in counts.collect()) == [(1, 10), (2, 10), (3, 5)]
-    sizes = W.batch_sizes(spark, 25, 10)
-    assert sorted(tuple(r) for r in sizes.collect()) == [(1, 10), (2, 10), (3, 5)]
-    assert W.batch_sizes(spark, 0, 10).count() == 0
 
 
 def test_sync_leaves_only_json_null_sources_pending(spark, table):

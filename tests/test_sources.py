@@ -77,16 +77,6 @@ def test_view_follows_the_current_version(spark, tmp_path):
     assert spark.sql("SELECT x FROM current_x").first()[0] == 2
 
 
-def test_spread_only_widens_narrow_scans(spark):
-    from keyrelay.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow, "id").rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide, "id").rdd.getNumPartitions() == cores * 2
-    assert sorted(r[0] for r in spread(narrow, "id").collect()) == list(range(100))
-
-
 def test_command_line_runs_a_job(spark, data_root, tmp_path):
     from keyrelay.__main__ import main, resolve
     out = main(["party.pending_fill_count", os.path.join(data_root, "sf0.001"),

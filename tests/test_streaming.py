@@ -111,3 +111,10 @@ def test_state_across_micro_batches_of_one_run(spark, topic, tmp_path):
     assert {r["alertId"]: r["transactionIds"] for r in got.collect()} == {
         r["alertId"]: r["transactionIds"] for r in want.collect()}
     assert VersionedTable(spark, run + "/pair_totals").current().note == "2"
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    source = spark.read.parquet(f"{data_root}/sf0.001/alert_messages.parquet")
+    source.repartition(3).write.parquet(str(tmp_path / "tables" / "alert_messages.parquet"))
+    got = S.stream_message_transaction_stats(spark, str(tmp_path / "tables"))
+    assert got.count() == source.count()
