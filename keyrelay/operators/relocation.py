@@ -111,6 +111,15 @@ def preview_changes(df: DataFrame, spec: KeySpec = P.PARTY_NAME, n: int = 100,
     return P.sample_rows(out, n, [spec.row_id])
 
 
+def preview_fill(df: DataFrame, spec: KeySpec = P.PARTY_NAME,
+                 case_col: str = "case_id") -> DataFrame:
+    """Dry run of the fill-only copy: every pending row, before and after."""
+    return P.select_where(P.parsed(df, spec), P.needs_fill(spec),
+                          [F.col(spec.row_id), F.col(case_col),
+                           F.col(spec.target).alias("original_json"),
+                           _set_from_source(spec).alias("updated_json")])
+
+
 # Update from a joined relation -------------------------------------------------
 
 def fill_updates(df: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:

@@ -129,6 +129,11 @@ def preview_sync_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.preview_changes(party_table(spark, tables_dir), n=PREVIEW_ROWS)
 
 
+def preview_fill_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run of the fill-only copy: every row it would change, before and after."""
+    return R.preview_fill(party_table(spark, tables_dir))
+
+
 # Counts -------------------------------------------------------------------------------
 
 def pending_fill_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Runs on the smallest scale and on the copy with NULLs, repeated rows and
 repeated keys.
 """
 
+import json
 import os
 
 import pytest
@@ -258,3 +259,14 @@ def test_scheduled_extract_failure_is_redone(spark, data_root, tmp_path, monkeyp
                                                "job-g")
     changes = X.extract_changes(loaded, window)
     assert rows.count() == changes.count() > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fill_preview_shows_what_the_fill_writes(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    shown = {r["row_id"]: json.loads(r["updated_json"])
+             for r in party.preview_fill_changes(spark, tables).collect()}
+    filled = {r["row_id"]: r["case_party_fc_profile"]
+              for r in party.fill_party_name(spark, tables).collect()}
+    assert len(shown) == party.pending_fill_count(spark, tables).first()[0]
+    assert all(json.loads(filled[i]) == v for i, v in shown.items())
