@@ -178,16 +178,21 @@ def resolved_flags(tables: dict[str, DataFrame], segment: str) -> DataFrame:
                             current_party_flags(tables["party_dim"], segment))
 
 
-def extract_changes(tables: dict[str, DataFrame], window: ChangeWindow,
-                    params: ExtractParams = ExtractParams()) -> DataFrame:
-    """Report changes in ``window``, except reports on mixed cases.
+def without_mixed_cases(changes: DataFrame, tables: dict[str, DataFrame],
+                        segment: str) -> DataFrame:
+    """``changes`` without those of reports on mixed cases.
 
     The excluded set is checkpointed to the shared folder: its summary and
     the anti join then read it once instead of resolving the flags twice.
     """
-    excluded = excluded_reports(tables["report_live"], resolved_flags(tables, params.segment))
-    excluded = excluded.checkpoint(eager=True)
-    return exclude_keys(all_changes(tables, window, params), excluded, "report_rk")
+    excluded = excluded_reports(tables["report_live"], resolved_flags(tables, segment))
+    return exclude_keys(changes, excluded.checkpoint(eager=True), "report_rk")
+
+
+def extract_changes(tables: dict[str, DataFrame], window: ChangeWindow,
+                    params: ExtractParams = ExtractParams()) -> DataFrame:
+    """Report changes in ``window``, except reports on mixed cases."""
+    return without_mixed_cases(all_changes(tables, window, params), tables, params.segment)
 
 
 def greatest_before(df: DataFrame, group: str, order: list[str], value: list[str]) -> DataFrame:
@@ -218,6 +223,61 @@ def greatest_before(df: DataFrame, group: str, order: list[str], value: list[str
         *df.columns, *[F.col("__prev")[c].alias(f"prev_{c}") for c in value])
 
 
+#: Change numbers meet ranges within blocks of so many numbers (a power of two).
+BLOCK_BITS = 22
+
+
+def missed_ranges(processing: DataFrame, object_name: str, first_scn: int,
+                  status: str = "DONE") -> DataFrame:
+    """``lo, hi``: change numbers that no finished window of ``object_name`` holds.
+
+    Ranges lie between ``first_scn`` and the greatest finished end and do not
+    overlap.  Windows may nest, overlap or repeat; without any there is no range.
+    """
+    done = processing.filter(
+        (F.col("object") == F.lit(object_name)) & (F.col("batch_status") == F.lit(status))
+        & F.col("batch_scn").isNotNull() & F.col("batch_end_scn").isNotNull()).select(
+        "object", "batch_scn", "batch_end_scn")
+    last = done.agg(F.max("batch_end_scn")).first()[0]
+    # The edges stand for everything before the first and after the last change number.
+    edges = [] if last is None else [(object_name, None, first_scn - 1),
+                                     (object_name, last + 1, last + 1)]
+    windows = done.filter("batch_scn <= batch_end_scn").unionByName(
+        processing.sparkSession.createDataFrame(
+            edges, "object string, batch_scn bigint, batch_end_scn bigint"))
+    lo, hi = F.col("prev_batch_end_scn") + 1, F.col("batch_scn") - 1
+    return (greatest_before(windows, "object", ["batch_scn", "batch_end_scn"], ["batch_end_scn"])
+            .filter(lo <= hi).select(lo.alias("lo"), hi.alias("hi")))
+
+
+def changed_in(df: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose change number lies in one of the disjoint ``ranges``.
+
+    Ranges are cut into blocks of change numbers, so that rows and ranges meet
+    in an equi-join, which Spark plans by size.
+    """
+    cut = ranges.select("lo", "hi", F.explode(F.sequence(
+        F.shiftright("lo", BLOCK_BITS), F.shiftright("hi", BLOCK_BITS))).alias("block"))
+    return (df.withColumn("block", F.shiftright("scn", BLOCK_BITS)).join(cut, "block")
+            .filter(F.col("scn").between(F.col("lo"), F.col("hi"))).select(*df.columns))
+
+
+def extract_changes_in(tables: dict[str, DataFrame], ranges: DataFrame,
+                       params: ExtractParams = ExtractParams()) -> DataFrame:
+    """Report changes whose numbers lie in ``ranges``, except reports on mixed cases."""
+    every = ChangeWindow(-1 << 63, (1 << 63) - 1)
+    changed = {n: changed_in(tables[n], ranges) for n in
+               ("report_version", "report_live", "report_attribute", "report_comment")}
+    changes = union_changes(
+        version_changes(changed["report_version"], every, params.subcategory),
+        live_changes(changed["report_live"], every, params.subcategory),
+        attribute_changes(changed["report_attribute"], tables["report_version"], every,
+                          params.subcategory),
+        comment_changes(tables["report_live"], changed["report_comment"], every,
+                        params.subcategory, params.comment_object_type))
+    return without_mixed_cases(changes, tables, params.segment)
+
+
 def window_gaps(processing: DataFrame, status: str = "DONE") -> DataFrame:
     """Processed windows per object that leave a gap to the earlier ones or overlap them.
 

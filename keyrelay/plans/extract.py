@@ -110,13 +110,19 @@ def resume_window(processing: DataFrame, tables: dict[str, DataFrame], object_na
                   first_scn: int = FIRST_SCN) -> ChangeWindow:
     """From one past the last done window of ``object_name`` to the newest change.
 
-    Failed and in-progress windows do not move the start, so a stopped run
-    is redone over the same window.  Two one-row aggregates reach the driver.
+    Failed and in-progress windows do not move the start.  A window that a
+    stopped run recorded there is redone exactly, and later changes are left to
+    the next run.  At most three one-row aggregates reach the driver.
     """
-    done = processing.filter((F.col("object") == F.lit(object_name))
-                             & (F.col("batch_status") == F.lit("DONE")))
+    windows = processing.filter(F.col("object") == F.lit(object_name))
+    done = windows.filter(F.col("batch_status") == F.lit("DONE"))
     last = done.agg(F.max("batch_end_scn")).first()[0]
     lo = first_scn if last is None else last + 1
+    stopped = windows.filter((F.col("batch_status") == F.lit("IN_PROGRESS"))
+                             & (F.col("batch_scn") == F.lit(lo)))
+    recorded = stopped.agg(F.max("batch_end_scn")).first()[0]
+    if recorded is not None:
+        return ChangeWindow(lo, recorded)
     newest = X.union_changes(*[tables[n].select(F.col("scn").cast("bigint").alias("scn"))
                                for n in REPORT_TABLES])
     hi = newest.agg(F.max("scn")).first()[0]
@@ -141,10 +147,20 @@ OUTPUT_SCHEMA = "report_rk bigint, valid_from timestamp_ntz, window string"
 
 
 def extract_output(spark: SparkSession, root: str) -> PartitionedVersionedTable:
-    """The extraction output, one partition per change window (``lo-hi``)."""
+    """The extraction output, one partition per window, named by its first change number."""
     return PartitionedVersionedTable(spark, root, "window", OUTPUT_SCHEMA)
 
 
+def record_windows(processing: VersionedTable, windows: DataFrame, job_id: str,
+                   object_name: str, status: str) -> None:
+    """Add change-number windows (``lo, hi``) of a run to the processing table."""
+    rows = windows.select(
+        F.lit(job_id).alias("job_id"), F.lit(object_name).alias("object"),
+        F.col("lo").alias("batch_scn"), F.col("hi").alias("batch_end_scn"),
+        F.lit(status).alias("batch_status"))
+    processing.publish(processing.read().unionByName(rows), note=f"windows {status}")
+
+
 def incremental_extract(spark: SparkSession, tables: dict[str, DataFrame],
                         job_execution: VersionedTable, processing: VersionedTable,
                         output: PartitionedVersionedTable, job_id: str,
@@ -152,12 +168,12 @@ def incremental_extract(spark: SparkSession, tables: dict[str, DataFrame],
                         params: ExtractParams = DEFAULT_PARAMS) -> tuple[ChangeWindow, DataFrame]:
     """Extract the changes since the last done window and record the run.
 
-    Order of effects: job status RUNNING; the window's output published all
-    at once as its own partition of ``output``; the window recorded as DONE;
-    job status SUCCEEDED.  On any error the status becomes FAILED and the
-    error is raised again; the window stays unrecorded, so the next run
-    redoes it and publishes a new version of the same partition, which
-    replaces whatever the stopped run left.  A window with nothing new
+    Order of effects: job status RUNNING; the window recorded as IN_PROGRESS;
+    its output published all at once as its own partition of ``output``; the
+    window recorded as DONE; job status SUCCEEDED.  On any error the status
+    becomes FAILED and the error is raised again.  Wherever a run stops, the
+    next one redoes exactly the recorded window and publishes a new version of
+    the same partition, which replaces whatever the stopped run left.  A window with nothing new
     (``lo > hi``) publishes nothing.  Returns the window and its rows.
     """
     start = dt.datetime.now(dt.timezone.utc)
@@ -165,18 +181,16 @@ def incremental_extract(spark: SparkSession, tables: dict[str, DataFrame],
                                                  None, start, None))
     try:
         window = resume_window(processing.read(), tables, object_name)
-        label = f"{window.lo}-{window.hi}"
+        label = str(window.lo)
         if window.lo > window.hi:
             result = spark.createDataFrame([], "report_rk bigint, valid_from timestamp_ntz")
         else:
+            bounds = spark.createDataFrame([(window.lo, window.hi)], "lo bigint, hi bigint")
+            record_windows(processing, bounds, job_id, object_name, "IN_PROGRESS")
             output.publish(label, X.extract_changes(tables, window, params)
                            .withColumn("window", F.lit(label)), note=label)
             result = output.read_partition(label).drop("window")
-            done = spark.createDataFrame(
-                [(job_id, object_name, window.lo, window.hi, "DONE")],
-                "job_id string, object string, batch_scn bigint, batch_end_scn bigint, "
-                "batch_status string")
-            processing.publish(processing.read().unionByName(done), note="window done")
+            record_windows(processing, bounds, job_id, object_name, "DONE")
     except Exception as exc:
         record_job_status(job_execution, _status_row(
             spark, job_id, object_name, "FAILED", repr(exc), start,
@@ -201,6 +215,35 @@ def incremental_report_extract(spark: SparkSession, tables_dir: str) -> DataFram
     return result
 
 
+def recover_missed_changes(tables: dict[str, DataFrame], processing: VersionedTable,
+                           output: PartitionedVersionedTable, job_id: str,
+                           object_name: str = "report",
+                           params: ExtractParams = DEFAULT_PARAMS) -> DataFrame:
+    """Extract the changes that lie in no finished window, then record their ranges as DONE.
+
+    The output is published all at once.  A run that stops before recording the
+    ranges is redone, and its output replaced; after a complete run nothing is missed.
+    """
+    missed = X.missed_ranges(processing.read(), object_name, FIRST_SCN).checkpoint()
+    first = missed.agg(F.min("lo")).first()[0]
+    label = f"missed-{first}"
+    if first is not None:
+        output.publish(label, X.extract_changes_in(tables, missed, params)
+                       .withColumn("window", F.lit(label)), note=label)
+        record_windows(processing, missed, job_id, object_name, "DONE")
+    return output.read_partition(label).drop("window")
+
+
+def extract_missed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report changes that the scheduled extraction passed over."""
+    run = new_run_dir(spark, "missed-changes")
+    processing = VersionedTable.create(spark, os.path.join(run, "processing_information"),
+                                       initial_path=table_path(tables_dir, "processing_information"))
+    return recover_missed_changes(load_tables(spark, tables_dir), processing,
+                                  extract_output(spark, os.path.join(run, "report_extract")),
+                                  f"recover-{uuid.uuid4().hex[:12]}")
+
+
 def processed_window_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Done change-number windows that skip or repeat change numbers after the
     previous done window of the same object."""

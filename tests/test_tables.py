@@ -261,6 +261,62 @@ def test_scheduled_extract_failure_is_redone(spark, data_root, tmp_path, monkeyp
     assert rows.count() == changes.count() > 0
 
 
+def test_stopped_extract_is_replaced_not_added_to(spark, data_root, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from keyrelay.sources.sinks import VersionedTable
+    from keyrelay.sources.tables import table_path
+    tables = os.path.join(data_root, "sf0.001")
+    jobs, processing = (VersionedTable.create(spark, str(tmp_path / n),
+                                              initial_path=table_path(tables, n))
+                        for n in ("job_execution", "processing_information"))
+    output = extract.extract_output(spark, str(tmp_path / "out"))
+    loaded = extract.load_tables(spark, tables)
+    record = extract.record_windows
+
+    def stop_before_done(*args):
+        if args[-1] == "DONE":
+            raise RuntimeError("stopped for the test")
+        record(*args)
+
+    monkeypatch.setattr(extract, "record_windows", stop_before_done)
+    with pytest.raises(RuntimeError):
+        extract.incremental_extract(spark, loaded, jobs, processing, output, "job-a")
+    stopped = spark_rows(output.read())
+    assert stopped
+    monkeypatch.setattr(extract, "record_windows", record)
+    newest = loaded["report_version"].filter("subcategory = 'STR'").limit(1)
+    loaded["report_version"] = loaded["report_version"].unionByName(
+        newest.withColumn("scn", F.lit(99_000_000_000)))
+    first, _ = extract.incremental_extract(spark, loaded, jobs, processing, output, "job-b")
+    assert spark_rows(output.read()) == stopped
+    second, _ = extract.incremental_extract(spark, loaded, jobs, processing, output, "job-c")
+    assert (second.lo, second.hi) == (first.hi + 1, 99_000_000_000)
+
+
+def test_missed_changes_are_recovered_once(spark, data_root, tmp_path):
+    from keyrelay.sources.sinks import VersionedTable
+    tables = os.path.join(data_root, "sf0.001")
+    loaded = extract.load_tables(spark, tables)
+    first = extract.FIRST_SCN
+    end = loaded["report_live"].agg({"scn": "max"}).first()[0]
+    third = (end - first) // 3
+    windows = [("a", "report", first + 10, first + third, "DONE"),
+               ("b", "report", first + 20, first + 30, "DONE"),        # inside the one before
+               ("c", "report", first + 2 * third, end, "DONE"),
+               ("d", "report", first + third, first + 2 * third, "FAILED"),
+               ("e", "other", first, end, "DONE"), ("f", "report", first, None, "DONE")]
+    processing = VersionedTable.create(spark, str(tmp_path / "p"), initial=spark.createDataFrame(
+        windows, "job_id string, object string, batch_scn bigint, batch_end_scn bigint, "
+                 "batch_status string"))
+    output = extract.extract_output(spark, str(tmp_path / "out"))
+    got = spark_rows(extract.recover_missed_changes(loaded, processing, output, "r1"))
+    want = sum((spark_rows(extract.X.extract_changes(loaded, extract.ChangeWindow(lo, hi)))
+                for lo, hi in [(first, first + 9), (first + third + 1, first + 2 * third - 1)]),
+               start=type(got)())
+    assert got and got == want, diff(got, want)
+    assert extract.recover_missed_changes(loaded, processing, output, "r2").isEmpty()
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_fill_preview_shows_what_the_fill_writes(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
