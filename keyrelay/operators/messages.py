@@ -23,6 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyrelay.operators.case_stats import columns_to_map, relationship_size
+from keyrelay.operators.components import connected_components
+from keyrelay.sources.workspace import materialize
+
 ALERTED = "value.fcAlertedTransaction"
 RELATED = "value.fcAlertTransactionRelationship"
 
@@ -53,6 +57,39 @@ def message_alert_stats(messages: DataFrame, extra: list[str] | None = None) ->
     )
 
 
+def alert_message_stats(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Per record: a map of message id, first alert id and both array sizes (plus ``extra``)."""
+    sizes = [relationship_size(F.col(a)) for a in (ALERTED, RELATED)]
+    return messages.select(*(extra or []), columns_to_map([
+        ("MESSAGE_ID", F.col("key.id")), ("ALERT_ID", F.get(RELATED, 0).getField("alertId")),
+        ("ALERTED_TRANSACTION_SIZE", sizes[0]), ("TRANSACTION_RELATIONSHIP_SIZE", sizes[1]),
+    ]).alias("stats"), F.lit(None).cast("string").alias("correlation_Id"))
+
+
+def linked_alerts(messages: DataFrame) -> DataFrame:
+    """``alertId, group_id, alerts, transactions``: alerts connected by shared transactions.
+
+    A group is named after its smallest alert id.  Every alert of a transaction
+    is linked to the transaction's smallest alert, so a transaction with many
+    alerts costs one link each, not one per pair.  NULL ids link nothing.
+    """
+    pairs = materialize(explode_relationships(messages).filter(F.col("alertId").isNotNull())
+                        .select("alertId", "transactionId").distinct(), "alert_pairs")
+    hubs = materialize(pairs.filter(F.col("transactionId").isNotNull()).groupBy("transactionId")
+                       .agg(F.min("alertId").alias("hub")), "transaction_hubs")
+    roots = connected_components(
+        pairs.join(hubs, "transactionId").select("alertId", "hub").distinct())
+    rooted = pairs.select("alertId").distinct().join(
+        roots, F.col("alertId") == F.col("node"), "left").select(
+        "alertId", F.coalesce("root", "alertId").alias("group_id"))
+    rooted = materialize(rooted, "rooted_alerts")
+    shared = (hubs.join(rooted, F.col("hub") == F.col("alertId")).groupBy("group_id")
+              .agg(F.count("*").alias("transactions")))
+    groups = rooted.groupBy("group_id").agg(F.count("*").alias("alerts")).join(
+        shared, "group_id", "left").fillna(0, ["transactions"])
+    return rooted.join(groups, "group_id").select("alertId", "group_id", "alerts", "transactions")
+
+
 def alert_array_mismatches(messages: DataFrame) -> DataFrame:
     """Records whose alerted list and relationship list differ as multisets.
 

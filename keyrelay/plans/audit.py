@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 
 from keyrelay.functions import audit as A
 from keyrelay.operators import case_stats as C
+from keyrelay.operators import messages as M
 from keyrelay.operators.upsert import merge_upsert
 from keyrelay.sources.sinks import (PartitionedVersionedTable, VersionedTable, append_rows,
                                     evolve_schema)
 from keyrelay.sources.tables import read_table, table_path
-from keyrelay.sources.workspace import new_run_dir
+from keyrelay.sources.workspace import materialize, new_run_dir
 
 UTC = dt.timezone.utc
 
 # The scheduler batch the statistics are recorded for.
 BATCH_ID = "run-00-0000001-202603010000"
 BATCH_START = dt.datetime(2026, 3, 1, tzinfo=UTC)
-EVENT = "CASE"
+EVENT, ALERT_EVENT = "CASE", "ALERT"
+RECORD_POSITION = ["topic", "partition", "offset"]
 STATS_KEYS = ["batch_id", "processing_id", "event"]
 STATS_COLUMNS = ["stats", "correlation_Id", "batch_start_time", "batch_end_time",
                  "batch_id", "processing_id", "event"]
@@ -51,18 +53,22 @@ def _versioned(spark: SparkSession, tables_dir: str, run: str, name: str) -> Ver
 
 # Batch statistics ------------------------------------------------------------------------
 
+def stamped(stats: DataFrame, batch_id: str = BATCH_ID, batch_start: dt.datetime = BATCH_START,
+            event: str = EVENT) -> DataFrame:
+    """Statistics with batch columns and a processing id of (topic, partition, offset)."""
+    return A.stamp_batch(stats, batch_id, batch_start, event).withColumn(
+        "processing_id", A.record_id(*map(F.col, RECORD_POSITION))).select(*STATS_COLUMNS)
+
+
 def stamped_case_stats(messages: DataFrame, batch_id: str = BATCH_ID,
                        batch_start: dt.datetime = BATCH_START, event: str = EVENT) -> DataFrame:
-    """Case statistics with batch columns and a processing id of (topic, partition, offset)."""
-    stats = C.case_stats(messages, extra=["topic", "partition", "offset"])
-    stamped = A.stamp_batch(stats, batch_id, batch_start, event).withColumn(
-        "processing_id", A.record_id(F.col("topic"), F.col("partition"), F.col("offset")))
-    return stamped.select(*STATS_COLUMNS)
+    """Case statistics of every record, stamped for one scheduler batch."""
+    return stamped(C.case_stats(messages, extra=RECORD_POSITION), batch_id, batch_start, event)
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); rows sharing these are copies."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
+    return messages.dropDuplicates(RECORD_POSITION)
 
 
 def upsert_batch_stats(target: PartitionedVersionedTable, source: DataFrame) -> None:
@@ -93,13 +99,34 @@ def stamp_case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stamped_case_stats(read_table(spark, tables_dir, "case_messages"))
 
 
-def record_case_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert one batch of case statistics into a fresh audit table, twice; the
-    replay adds nothing."""
-    table = stats_table(spark, os.path.join(new_run_dir(spark, "batch-stats"), "stats"))
-    source = stamped_case_stats(distinct_records(read_table(spark, tables_dir, "case_messages")))
+def _record_twice(table: PartitionedVersionedTable, stats: DataFrame, event: str) -> None:
+    """Upsert a batch's statistics, then replay it, which adds nothing.
+
+    Copies of a record are removed once its arrays are reduced to their sizes,
+    and the source is written once for both upserts and their checks.
+    """
+    source = materialize(stamped(distinct_records(stats), event=event), "batch_stats_source")
     upsert_batch_stats(table, source)
     upsert_batch_stats(table, source)
+
+
+def _case_batch_table(spark: SparkSession, tables_dir: str) -> PartitionedVersionedTable:
+    table = stats_table(spark, os.path.join(new_run_dir(spark, "batch-stats"), "stats"))
+    cases = read_table(spark, tables_dir, "case_messages")
+    _record_twice(table, C.case_stats(cases, extra=RECORD_POSITION), EVENT)
+    return table
+
+
+def record_case_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One batch of case statistics upserted into a fresh audit table, and replayed."""
+    return _case_batch_table(spark, tables_dir).read()
+
+
+def record_alert_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert statistics upserted, and replayed, beside the batch's case statistics."""
+    table = _case_batch_table(spark, tables_dir)
+    alerts = read_table(spark, tables_dir, "alert_messages")
+    _record_twice(table, M.alert_message_stats(alerts, extra=RECORD_POSITION), ALERT_EVENT)
     return table.read()
 
 

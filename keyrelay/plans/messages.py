@@ -104,3 +104,8 @@ def case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_alerts_by_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 hottest alerts: exact element counts, estimated distinct transactions."""
     return M.top_alerts(alert_messages(spark, tables_dir), TOP_ALERTS)
+
+
+def group_linked_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of alerts that share transactions, directly or through other alerts."""
+    return M.linked_alerts(read_table(spark, tables_dir, "alert_messages"))

@@ -15,9 +15,9 @@ as the largest total per pair, is unchanged.  Compaction folds the logged
 micro-batches into a versioned snapshot of totals, after which readers
 skip the folded partitions.
 
-Batch statistics are upserted per micro-batch with ``foreachBatch`` into a
-table kept per batch id, so a micro-batch rewrites only its own batch; the
-upsert is idempotent, so a replayed micro-batch adds no rows.
+Batch statistics and current case versions are appended per micro-batch to a
+log and reduced to the newest row per key when read, so a micro-batch costs
+its own size only, and one that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from keyrelay.operators import case_stats as C
 from keyrelay.operators import messages as M
 from keyrelay.plans import audit as A
-from keyrelay.sources.sinks import PartitionedVersionedTable, VersionedTable
+from keyrelay.sources.sinks import VersionedTable
 from keyrelay.sources.tables import ALERT_MESSAGES_SCHEMA, CASE_MESSAGES_SCHEMA
 from keyrelay.sources.workspace import new_run_dir
 
-RECORD_POSITION = ["topic", "partition", "offset"]
+RECORD_POSITION = A.RECORD_POSITION
 
 
 def read_topic(spark: SparkSession, folder: str, table: str, schema: str,
@@ -178,22 +178,67 @@ def stream_transactions_by_alert_to(spark: SparkSession, folder: str, run_dir: s
     return lists_from_pair_log(spark, pair_log, compacted)
 
 
-# Batch statistics upserted per micro-batch ----------------------------------------------------
+# Newest row per key ----------------------------------------------------------------------------
 
-def stream_batch_stats(spark: SparkSession, folder: str, table: PartitionedVersionedTable,
-                       checkpoint: str, batch_id: str = A.BATCH_ID,
-                       batch_start=A.BATCH_START, event: str = A.EVENT) -> None:
-    """Upsert stamped case statistics of each micro-batch into ``table``."""
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        source = A.stamped_case_stats(A.distinct_records(batch), batch_id, batch_start, event)
-        A.upsert_batch_stats(table, source)
+def newest(rows: DataFrame, keys: list[str], recency: list[str]) -> DataFrame:
+    """The row of each key that is greatest by ``recency`` (NULL counts as lowest)."""
+    others = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*recency)).alias("r")).select(
+        *[F.col(c) if c in keys else F.col("r")[c].alias(c) for c in rows.columns])
 
-    stream = read_topic(spark, folder, "case_messages", CASE_MESSAGES_SCHEMA)
+
+def run_newest_log(stream: DataFrame, reduce_batch, log: str, checkpoint: str) -> None:
+    """Append ``reduce_batch`` of each micro-batch to the Parquet table ``log``."""
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(upsert).trigger(availableNow=True).start())
+             .foreachBatch(lambda batch, _: reduce_batch(batch).write.mode("append").parquet(log))
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def stream_batch_stats(spark: SparkSession, folder: str, run_dir: str, batch_id: str = A.BATCH_ID,
+                       batch_start=A.BATCH_START, event: str = A.EVENT,
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """Record stamped case statistics as they arrive; the statistics table under ``run_dir``."""
+    def stats(batch: DataFrame) -> DataFrame:
+        return A.stamped(A.distinct_records(C.case_stats(batch, extra=RECORD_POSITION)),
+                         batch_id, batch_start, event)
+
+    log = os.path.join(run_dir, "stats")
+    run_newest_log(read_topic(spark, folder, "case_messages", CASE_MESSAGES_SCHEMA,
+                              files_per_trigger), stats, log, os.path.join(run_dir, "checkpoint"))
+    return newest(spark.read.schema(A.STATS_SCHEMA).parquet(log), A.STATS_KEYS, ["batch_end_time"])
+
+
+CASE_RECENCY = ["case_version", "record_time", *RECORD_POSITION]
+CURRENT_CASE_SCHEMA = ("case_id string, case_version int, topic string, partition int, "
+                       "offset bigint, record_time timestamp, stats map<string,string>, "
+                       "correlation_Id string")
+
+
+def current_cases(messages: DataFrame) -> DataFrame:
+    """The newest record of each case: its statistics, version and place in the topic."""
+    records = messages.filter(F.col("value.fcCase.caseId").isNotNull())
+    return newest(C.case_stats(records, extra=[
+        F.col("value.fcCase.caseId").alias("case_id"),
+        F.col("value.fcCase.caseVersion").alias("case_version"), *RECORD_POSITION,
+        F.col("timestamp").alias("record_time")]), ["case_id"], CASE_RECENCY)
+
+
+def stream_current_cases_to(spark: SparkSession, folder: str, run_dir: str,
+                            files_per_trigger: int | None = None) -> DataFrame:
+    """Keep every case's newest version under ``run_dir``, in whatever order records arrive.
+
+    The greatest version counts, then the latest record, so a late message
+    replaces older versions only.
+    """
+    log = os.path.join(run_dir, "cases")
+    run_newest_log(read_topic(spark, folder, "case_messages", CASE_MESSAGES_SCHEMA,
+                              files_per_trigger), current_cases, log,
+                   os.path.join(run_dir, "checkpoint"))
+    rows = newest(spark.read.schema(CURRENT_CASE_SCHEMA).parquet(log), ["case_id"], CASE_RECENCY)
+    return rows.select("case_id", "stats", "correlation_Id", "record_time")
+
+
 # Entry points over a folder of tables ----------------------------------------------------------
 
 def stream_message_transaction_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,8 +271,10 @@ def stream_transactions_by_alert(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_record_case_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch statistics upserted per micro-batch, into a fresh audit table."""
-    run = new_run_dir(spark, "stream-batch-stats")
-    table = A.stats_table(spark, os.path.join(run, "stats"))
-    stream_batch_stats(spark, tables_dir, table, os.path.join(run, "checkpoint"))
-    return table.read()
+    """Batch statistics recorded as case messages arrive, in a fresh audit table."""
+    return stream_batch_stats(spark, tables_dir, new_run_dir(spark, "stream-batch-stats"))
+
+
+def stream_current_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every case's newest version from the case topic, in a fresh run folder."""
+    return stream_current_cases_to(spark, tables_dir, new_run_dir(spark, "stream-cases"))

@@ -174,3 +174,18 @@ def test_small_alerts_are_counted_exactly(spark):
                  .alias("fcAlertTransactionRelationship")).alias("value"))
     counts = M.approx_transactions_per_alert(ids)
     assert counts.filter("distinct_transactions != 4").count() == 0 and counts.count() == 10_000
+
+
+def test_linked_alerts_follow_chains(spark):
+    def record(offset, *pairs):
+        return ((f"M{offset}",), (None, list(pairs)), "alerts", 0, offset, None)
+
+    rows = [record(0, ("c", "1"), ("b", "1")), record(1, ("b", "2"), ("a", "2"), ("b", "2")),
+            record(2, ("z", None), ("y", None)), record(3, (None, "1"), (None, "9"), ("w", "9")),
+            record(4, ("W", "8")), record(5, ("c", "3"))]
+    got = M.linked_alerts(spark.createDataFrame(rows, ALERT_MESSAGES_SCHEMA))
+    assert sorted(map(tuple, got.collect())) == [
+        ("W", "W", 1, 1), ("a", "a", 3, 3), ("b", "a", 3, 3), ("c", "a", 3, 3),
+        ("w", "w", 1, 1), ("y", "y", 1, 0), ("z", "z", 1, 0)]
+    empty = spark.createDataFrame([], ALERT_MESSAGES_SCHEMA)
+    assert M.linked_alerts(empty).isEmpty()

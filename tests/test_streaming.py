@@ -1,5 +1,6 @@
 """Streams restart without loss or repeats and end equal to the batch results."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -74,10 +75,33 @@ def test_batch_stats_stream_replay_adds_no_rows(spark, tmp_path):
     for f in os.listdir(folder + "/x"):
         if f.endswith(".parquet"):
             os.rename(os.path.join(folder, "x", f), os.path.join(folder, "case_messages-1.parquet"))
-    table = A.stats_table(spark, str(tmp_path / "stats"))
-    S.stream_batch_stats(spark, folder, table, str(tmp_path / "ck"))
-    S.stream_batch_stats(spark, folder, table, str(tmp_path / "ck2"))
-    assert table.read().count() == 10
+    run = str(tmp_path / "run")
+    first = S.stream_batch_stats(spark, folder, run)
+    written = set(os.listdir(os.path.join(run, "stats")))
+    assert first.count() == 10
+    # A lost checkpoint makes the stream start over; what is stored stays as it is.
+    os.rename(os.path.join(run, "checkpoint"), os.path.join(run, "lost"))
+    assert S.stream_batch_stats(spark, folder, run).count() == 10
+    assert written < set(os.listdir(os.path.join(run, "stats")))
+
+
+def test_current_cases_survive_late_records_and_a_restart(spark, tmp_path):
+    def case(offset, case_id, version, second, corr):
+        return ((f"K{offset}",), ((corr,), (case_id, version, None, None, [])), "cases", 0, offset,
+                dt.datetime(2026, 3, 1, 0, 0, second))
+
+    folder, run = str(tmp_path / "cases"), str(tmp_path / "run")
+    rows = [[case(0, "a", 2, 5, "new"), case(1, "b", None, 9, "none"), case(2, None, 7, 1, "x")],
+            [case(3, "a", 1, 30, "late"), case(4, "b", 1, 1, "b1"), case(5, "c", 1, 1, "first")],
+            [case(6, "c", 1, 2, None), case(0, "a", 2, 5, "new"), case(7, "d", None, 1, "d")]]
+    for i, part in enumerate(rows):
+        if i == 2:
+            S.stream_current_cases_to(spark, folder, run, files_per_trigger=1)
+        spark.createDataFrame(part, CASE_MESSAGES_SCHEMA).coalesce(1).write.parquet(
+            f"{folder}/case_messages-{i}.parquet")
+    got = S.stream_current_cases_to(spark, folder, run)
+    assert sorted((r.case_id, r.correlation_Id) for r in got.collect()) == [
+        ("a", "new"), ("b", "b1"), ("c", None), ("d", "d")]
 
 
 def test_pair_log_compaction_keeps_the_lists(spark, topic, tmp_path):

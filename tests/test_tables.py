@@ -136,6 +136,18 @@ def test_batch_stats_upsert(spark, data_root, scale):
     assert streamed.count() == distinct
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_alert_batch_stats_join_the_case_rows(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    rows = audit.record_alert_batch_stats(spark, tables).collect()
+    records = {n: spark.read.parquet(os.path.join(tables, f"{n}_messages.parquet")).select(
+        "topic", "partition", "offset").distinct().count() for n in ("case", "alert")}
+    alerts = [r for r in rows if r["event"] == "ALERT"]
+    assert (len(rows) - len(alerts), len(alerts)) == (records["case"], records["alert"])
+    assert {tuple(sorted(r["stats"])) for r in alerts} == {
+        ("ALERTED_TRANSACTION_SIZE", "ALERT_ID", "MESSAGE_ID", "TRANSACTION_RELATIONSHIP_SIZE")}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_run_metrics(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
