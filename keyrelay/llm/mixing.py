@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from keyrelay.llm.scratch import materialize, shuffle_width
+from keyrelay.llm.scratch import shuffle_width
+from keyrelay.sources.workspace import materialize
 
 SEED = 11
 #: Exponent that flattens present shares into target shares: 1 keeps them, 0 levels them.

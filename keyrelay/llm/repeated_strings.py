@@ -28,7 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyrelay.llm.scratch import materialize, shuffle_width
+from keyrelay.llm.scratch import shuffle_width
+from keyrelay.sources.workspace import materialize
 
 LENGTH, ANCHOR = 100, 50
 #: Suffixes sent on at once.

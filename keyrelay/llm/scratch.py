@@ -1,22 +1,10 @@
-"""Intermediate tables kept in the cluster's shared folder."""
+"""Partition counts for the corpus jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from keyrelay.sources.workspace import new_run_dir, shared_dir
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and read it back.
-
-    Cuts the lineage, so a lost executor costs at most the stage it was
-    running, and gives the planner the table's true size for later joins.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from keyrelay.sources.workspace import shared_dir
 
 
 def shuffle_width(df: DataFrame) -> int:

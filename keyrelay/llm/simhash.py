@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keyrelay.llm.components import connected_components
-from keyrelay.llm.scratch import materialize, shuffle_width
+from keyrelay.llm.scratch import shuffle_width
+from keyrelay.operators.components import connected_components
+from keyrelay.sources.workspace import materialize
 
 HASH_SEED = 42
 

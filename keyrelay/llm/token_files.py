@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyrelay.llm.scratch import materialize, shuffle_width
-from keyrelay.sources.workspace import new_run_dir
+from keyrelay.llm.scratch import shuffle_width
+from keyrelay.sources.workspace import materialize, new_run_dir
 
 MAGIC, BLOCK, END_ID = b"DACT", 512, 0
 #: A task starts another file after so many tokens, which bounds its memory.
