@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay.functions import json_doc as J
+from keyrelay.functions.json_compare import same_but_case
 
 SRC = "__src_obj"
 TGT = "__tgt_obj"
@@ -163,22 +164,22 @@ def rows_in_conflict(df: DataFrame, spec: KeySpec = PARTY_NAME,
                          src_text(spec).alias("details_party_name"), tgt_text(spec).alias("profile_party_name")])
 
 
-def cosmetic_difference(spec: KeySpec) -> Column:
-    """Both texts are equal once case, surrounding spaces and Unicode normal form
-    are ignored (lower-cased, trimmed text under ICU's collation); combined with
-    a conflict, the texts differ only in those respects."""
-    s, t = F.lower(F.trim(src_text(spec))), F.lower(F.trim(tgt_text(spec)))
-    return F.coalesce(F.collate(s, "UNICODE") == F.collate(t, "UNICODE"), F.lit(False))
+def is_cosmetic(spec: KeySpec) -> Column:
+    """Both documents hold a string under the key, and the strings are different ways of
+    writing one name: they differ in case, outer spaces or Unicode's canonical form only."""
+    strings = [F.schema_of_variant(J.key_value(obj, spec.key)) == F.lit("STRING")
+               for obj in (src_obj(), tgt_obj())]
+    asked = in_conflict(spec) & strings[0] & strings[1]
+    return same_but_case(F.when(asked, src_text(spec)), F.when(asked, tgt_text(spec)))
 
 
 def cosmetic_conflicts(df: DataFrame, spec: KeySpec = PARTY_NAME,
                        case_col: str = "case_id") -> DataFrame:
     """Conflicts whose values differ only in case, surrounding spaces or Unicode
     normal form: safe to overwrite, unlike conflicts in substance."""
-    return select_where(parsed(df, spec), in_conflict(spec) & cosmetic_difference(spec),
-                        [F.col(spec.row_id), F.col(case_col),
-                         src_text(spec).alias("details_party_name"),
-                         tgt_text(spec).alias("profile_party_name")])
+    return parsed(df, spec).filter(is_cosmetic(spec)).select(
+        spec.row_id, case_col, src_text(spec).alias("details_party_name"),
+        tgt_text(spec).alias("profile_party_name"))
 
 
 def key_fields(df: DataFrame, spec: KeySpec = PARTY_NAME) -> DataFrame:

@@ -19,6 +19,8 @@ from keyrelay.operators import party_docs as P
 from keyrelay.operators.party_docs import KeySpec
 
 CHANGED = "__changed"
+#: Where an input has this boolean column, an edit changes only rows for which it is true.
+DUE = "__due"
 
 
 def _set_from_source(spec: KeySpec) -> Column:
@@ -28,6 +30,8 @@ def _set_from_source(spec: KeySpec) -> Column:
 
 def _edit(df: DataFrame, spec: KeySpec, cond: Column, column: str, new_value: Column) -> DataFrame:
     p = P.parsed(df, spec)
+    if DUE in df.columns:
+        cond = cond & F.col(DUE)
     return p.withColumns({
         CHANGED: cond,
         column: F.when(cond, new_value).otherwise(F.col(column)),
@@ -44,6 +48,12 @@ def edit_sync(df: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:
     return _edit(df, spec, P.needs_sync(spec), spec.target, _set_from_source(spec))
 
 
+def edit_cosmetic(df: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:
+    """Overwrite only target values that are another way of writing the source's string."""
+    marked = P.parsed(df, spec).withColumn("__cosmetic", P.is_cosmetic(spec))
+    return _edit(marked, spec, F.col("__cosmetic"), spec.target, _set_from_source(spec))
+
+
 def edit_undo(df: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:
     """Back out a copy: drop the key from the target where it equals the source."""
     return _edit(df, spec, P.in_sync(spec), spec.target, J.drop_key(P.tgt_obj(), spec.key))

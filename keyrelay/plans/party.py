@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from keyrelay.functions import json_doc as J
 from keyrelay.operators import party_docs as P
 from keyrelay.operators import relocation as R
+from keyrelay.operators import snapshots as S
 from keyrelay.operators import work_sets as W
 from keyrelay.plans import relocate as jobs
 from keyrelay.sources.sinks import VersionedTable, backup_snapshot
 from keyrelay.sources.tables import read_table, table_path
-from keyrelay.sources.workspace import new_run_dir
+from keyrelay.sources.workspace import materialize, new_run_dir
 
 TABLE = "case_party"
 BATCH_SIZE = 10_000
 BACKUP_BATCH_SIZE = 100_000
+RESUMABLE_BATCH_SIZE = 1_000
 SAMPLE_ROWS = 10
 PREVIEW_ROWS = 100
 
@@ -377,3 +379,62 @@ def cosmetic_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conflicting party names that differ only in case, surrounding spaces or
     Unicode normal form."""
     return P.cosmetic_conflicts(party_table(spark, tables_dir))
+
+
+# Recovery and review -----------------------------------------------------------------------
+
+def sync_cosmetic_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle conflicts in case, outer spaces or normal form; the rest goes to a review table."""
+    table = versioned_party_table(spark, tables_dir, "sync-cosmetic")
+    jobs.sync_cosmetic(table, os.path.join(table.root, "review"))
+    return table.read()
+
+
+def restore_case_party_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole party rows put back from the backup table; rows added since stay."""
+    table = versioned_party_table(spark, tables_dir, "restore-rows")
+    jobs.restore_rows(table, table_path(tables_dir, "case_party_backup"))
+    return table.read()
+
+
+def verify_relocation(now: DataFrame, before: DataFrame,
+                      review_path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Per row, what changed since the backup, and the rows per outcome.
+
+    Removed and otherwise changed rows are written to ``review_path`` as they
+    are and as they were.
+    """
+    outcomes = materialize(S.relocation_outcomes(now, before), "relocation_outcomes")
+    outcomes.filter(F.col("outcome").isin("removed", "other_change")).write.mode(
+        "errorifexists").parquet(review_path)
+    counts = {r["outcome"]: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
+    return outcomes.select("row_id", "outcome"), counts
+
+
+def verify_relocation_against_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per party row, whether anything but the party name changed since the backup."""
+    outcomes, _ = verify_relocation(
+        party_table(spark, tables_dir), read_table(spark, tables_dir, "case_party_backup"),
+        os.path.join(new_run_dir(spark, "verify-relocation"), "review"))
+    return outcomes
+
+
+def stopped_and_resumed_fill(table: VersionedTable, batch_size: int,
+                             spec: P.KeySpec = P.PARTY_NAME) -> DataFrame:
+    """Fill in batches, stop after half of them, resume; each changed row's batch and run."""
+    run = "resumable-fill"
+    frozen = jobs.freeze_batches(table, spec, P.needs_fill(spec), batch_size,
+                                 os.path.join(table.root, "batches", run))
+    half = (frozen.agg(F.max("batch_no")).first()[0] or 0) // 2
+    for upto in (half, None):
+        jobs.run_batches(table, spec, R.edit_fill, frozen, run, upto, on_empty="notice",
+                         backup_path=jobs.backup_location(table))
+    return table.read().join(frozen, spec.row_id).select(
+        spec.row_id, spec.target, "batch_no",
+        F.when(F.col("batch_no") <= half, 1).otherwise(2).alias("run_no"))
+
+
+def resume_stopped_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fill-only copy in batches of 1,000, stopped halfway and resumed."""
+    return stopped_and_resumed_fill(versioned_party_table(spark, tables_dir, "resumed-fill"),
+                                    RESUMABLE_BATCH_SIZE)

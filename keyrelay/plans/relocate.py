@@ -7,12 +7,11 @@ invalid rows.  Only when the checks pass does the snapshot become current,
 so a failed run leaves the previous table in place.  Every job returns a
 :class:`RunReport` instead of printing notices.
 
-Batches exist for accounting: Spark's tasks already bound the work of a
-pass, so a batched job applies the change to every qualifying row in one
-pass and reports the rows per exact batch (``batch_size`` in each but the
-last).  The published table is the one the unbatched job gives; a stopped
-run publishes nothing and a rerun does the whole remainder.  Where batch
-membership matters, ``work_sets.assign_batches`` numbers the rows.
+Batched jobs freeze the qualifying rows with their batch numbers first, and
+change exactly those.  One write may cover many batches, since Spark's tasks
+already bound the work of a pass; the last batch published is part of the
+commit record, so a stopped run leaves a valid table and the next one goes on
+with the batches after it.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from keyrelay.operators import party_docs as P
 from keyrelay.operators import relocation as R
+from keyrelay.operators import snapshots as S
 from keyrelay.operators import work_sets as W
 from keyrelay.operators.party_docs import KeySpec
-from keyrelay.sources.sinks import VersionedTable, backup_snapshot
+from keyrelay.sources.sinks import VersionedTable, backup_snapshot, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,8 @@ def _now() -> dt.datetime:
 def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
                 backup_path: str | None = None, on_empty: str = "error",
                 note: str | None = None, observe_before: bool = False,
-                prepare: Callable[[DataFrame], DataFrame] | None = None) -> RunReport:
+                prepare: Callable[[DataFrame], DataFrame] | None = None,
+                expected: int | None = None) -> RunReport:
     """Rewrite the current version of ``table`` with ``edit`` and publish it.
 
     ``on_empty="error"`` raises :class:`NothingToUpdate` when no row changed
@@ -73,7 +75,8 @@ def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
     pending sync), are counted on the parsed input during the same pass;
     changed rows are counted on the edit's output.  ``prepare`` runs before
     parsing (a join with the rows' new values or a work set), so parsed
-    documents never cross a shuffle.
+    documents never cross a shuffle.  With ``expected``, another number of
+    changed rows is an error and nothing is published.
     """
     start = _now()
     backup_written = False
@@ -101,6 +104,8 @@ def run_rewrite(table: VersionedTable, spec: KeySpec, edit: Edit, *,
         details["summary_before"] = {k: int(seen[k]) for k in
                                      ("total_records", "migrated_records", "pending_records")}
     version = None
+    if expected is not None and updated != expected:
+        raise RuntimeError(f"{note}: {expected} rows were due but {updated} changed")
     if updated == 0:
         if on_empty == "error":
             raise NothingToUpdate(f"{note or 'rewrite'}: no row qualified; nothing published")
@@ -176,26 +181,76 @@ def restore_from_backup(table: VersionedTable, backup: DataFrame,
         on_empty="notice", prepare=lambda df: R.join_backup(df, backup, spec.row_id, spec.target))
 
 
+def sync_cosmetic(table: VersionedTable, review_path: str,
+                  spec: KeySpec = P.PARTY_NAME) -> RunReport:
+    """Overwrite conflicts that are other ways of writing a name; list the rest for review."""
+    report = run_rewrite(table, spec, R.edit_cosmetic, note="sync-cosmetic", on_empty="notice")
+    P.rows_in_conflict(table.read(), spec).write.mode("errorifexists").parquet(review_path)
+    return report
+
+
+def restore_rows(table: VersionedTable, snapshot_path: str, key: str = "row_id") -> dict[str, int]:
+    """Put back all rows of a snapshot, published at once; rows ``replaced``, ``put_back``, ``kept``.
+
+    Fails if there is no snapshot at the path or if it repeats a key.
+    """
+    if not path_exists(table.spark, snapshot_path):
+        raise FileNotFoundError(f"no snapshot at {snapshot_path}")
+    snapshot = table.spark.read.parquet(snapshot_path)
+    R.require_unique(snapshot, [key], "the snapshot")
+    counted = Observation("restored-rows")
+    origins = ("replaced", "put_back", "kept")
+    rows = S.restored_rows(table.read(), snapshot, key).observe(
+        counted, *[F.count_if(F.col("origin") == o).alias(o) for o in origins])
+    table.publish(rows.drop("origin"), note="restore-rows")
+    return {o: int(counted.get[o]) for o in origins}
+
+
 # Batched runs ----------------------------------------------------------------
 
-def _batched(table: VersionedTable, spec: KeySpec, pending: Column, edit: Edit, batch_size: int,
-             note: str, on_empty: str, backup_path: str | None) -> tuple[RunReport, DataFrame]:
-    """A rewrite of the pending rows, frozen in batches of at most ``batch_size`` before.
+def freeze_batches(table: VersionedTable, spec: KeySpec, pending: Column, batch_size: int,
+                   path: str) -> DataFrame:
+    """The pending rows' ids with their batch numbers, frozen once as a table at ``path``."""
+    frozen = VersionedTable(table.spark, path)
+    if not frozen.exists():
+        frozen = VersionedTable.create(table.spark, path, initial=W.assign_batches(
+            P.keys_where(table.read(), spec, pending), spec.row_id, batch_size))
+    return frozen.read()
+
 
-    One write covers all batches and is published at once, so a stopped run
-    changes nothing and a rerun freezes the rows still pending.  The rows
-    per batch are counted from the frozen batches, after checking that the write
-    changed exactly those rows' number.
+def published_batches(table: VersionedTable, run: str) -> int:
+    """The last batch of ``run`` that the table's current version holds."""
+    name, _, last = (table.current().note or "").rpartition(":")
+    return int(last) if name == run else 0
+
+
+def run_batches(table: VersionedTable, spec: KeySpec, edit: Edit, frozen: DataFrame, run: str,
+                upto: int | None = None, on_empty: str = "error",
+                backup_path: str | None = None) -> RunReport:
+    """Change the frozen rows of the batches not yet published, up to batch ``upto``.
+
+    ``run`` names the batched run in the commit records.  Nothing is published
+    unless exactly the due rows changed.
     """
-    frozen = W.assign_batches(P.keys_where(table.read(), spec, pending), spec.row_id,
-                              batch_size).checkpoint()
-    report = run_rewrite(table, spec, edit, backup_path=backup_path, on_empty=on_empty,
-                         note=note)
-    per_batch = W.batch_counts(frozen, count_col="rows_updated")
-    taken = frozen.count()
-    if taken != report.rows_updated:
-        raise RuntimeError(f"{note}: {taken} rows were taken but {report.rows_updated} changed")
-    return report, per_batch
+    done, last = published_batches(table, run), frozen.agg(F.max("batch_no")).first()[0] or 0
+    last = last if upto is None else min(upto, last)
+    due = frozen.filter(F.col("batch_no").between(done + 1, last))
+    report = run_rewrite(
+        table, spec, edit, backup_path=backup_path, on_empty=on_empty, note=f"{run}:{last}",
+        expected=due.count(),
+        prepare=lambda df: W.mark_work_set(df, due, [spec.row_id], R.DUE))
+    report.details["batches"] = (done + 1, last)
+    return report
+
+
+def _batched(table: VersionedTable, spec: KeySpec, pending: Column, edit: Edit, batch_size: int,
+             note: str, on_empty: str, backup_path: str | None) -> tuple[RunReport, DataFrame]:
+    """All pending rows changed in frozen batches; the report and the rows per batch."""
+    run = f"{note}-{uuid.uuid4().hex[:12]}"
+    frozen = freeze_batches(table, spec, pending, batch_size,
+                            os.path.join(table.root, "batches", run))
+    report = run_batches(table, spec, edit, frozen, run, None, on_empty, backup_path)
+    return report, W.batch_counts(frozen, count_col="rows_updated")
 
 
 def fill_in_batches(table: VersionedTable, spec: KeySpec = P.PARTY_NAME,
