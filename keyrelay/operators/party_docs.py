@@ -165,14 +165,19 @@ def rows_in_conflict(df: DataFrame, spec: KeySpec = PARTY_NAME,
 
 
 def is_cosmetic(spec: KeySpec) -> Column:
-    """Both documents hold a string under the key, and the strings are different ways of
-    writing one name: they differ in case, outer spaces or Unicode's canonical form only."""
-    strings = [F.schema_of_variant(J.key_value(obj, spec.key)) == F.lit("STRING")
-               for obj in (src_obj(), tgt_obj())]
-    asked = in_conflict(spec) & strings[0] & strings[1]
+    """The documents conflict, but their texts differ in case, outer spaces or Unicode's
+    canonical form only."""
+    asked = in_conflict(spec)
     return same_but_case(F.when(asked, src_text(spec)), F.when(asked, tgt_text(spec)))
 
 
+def both_strings(spec: KeySpec) -> Column:
+    """Both documents hold a JSON string under the key, not a number or an object."""
+    kinds = [F.schema_of_variant(J.key_value(obj, spec.key)) == F.lit("STRING")
+             for obj in (src_obj(), tgt_obj())]
+    return F.coalesce(kinds[0] & kinds[1], F.lit(False))
+
+
 def cosmetic_conflicts(df: DataFrame, spec: KeySpec = PARTY_NAME,
                        case_col: str = "case_id") -> DataFrame:
     """Conflicts whose values differ only in case, surrounding spaces or Unicode

@@ -50,7 +50,8 @@ def edit_sync(df: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:
 
 def edit_cosmetic(df: DataFrame, spec: KeySpec = P.PARTY_NAME) -> DataFrame:
     """Overwrite only target values that are another way of writing the source's string."""
-    marked = P.parsed(df, spec).withColumn("__cosmetic", P.is_cosmetic(spec))
+    marked = P.parsed(df, spec).withColumn(
+        "__cosmetic", P.both_strings(spec) & P.is_cosmetic(spec))
     return _edit(marked, spec, F.col("__cosmetic"), spec.target, _set_from_source(spec))
 
 
