@@ -1,71 +1,85 @@
 """Removing multi-line passages that repeat across documents.
 
-Lines are grouped into chunks whose boundaries depend on the lines around them
-only, so an inserted line shifts no later boundary, and a passage gives the
-same chunks wherever it stands.
+Every two neighbouring lines form a chunk with a rolling hash, so chunks depend
+on their own lines only: a passage gives the same chunks wherever it stands, and
+each repeated passage of two lines or more consists of repeated chunks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay.sources.workspace import materialize
 
-#: One boundary in so many lines on average; lines whose hashes decide on a boundary.
-LINES_A_CHUNK, ROLLING_LINES, MIN_LINES = 4, 2, 2
+#: The break before a line with text; blank lines belong to the line above them.
+LINE_BREAK = r"\n(?=[^\S\n]*\S)"
+
+
+def _with_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, copy, lines``; ``copy`` hashes the text, which tells rows with equal ids apart."""
+    return docs.select("doc_id", F.xxhash64("text").alias("copy"),
+                       F.split(F.coalesce("text", F.lit("")), LINE_BREAK, -1).alias("lines"))
+
+
+def _bare(line: Column) -> Column:
+    """A line without the blank lines below it."""
+    return F.regexp_replace(line, r"\n\s*$", "")
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, copy, chunk, lines, text``: the chunks of every whole text, in order.
+    """``doc_id, copy, at, hash``: each two neighbouring lines with text; ``at`` counts from 0."""
+    lines = _with_lines(docs).withColumn("lines", F.transform("lines", lambda x: F.when(
+        x.rlike(r"\S"), F.xxhash64(_bare(x)))))
+    pairs = F.zip_with("lines", F.slice("lines", 2, F.size("lines")), lambda a, b: F.when(
+        a.isNotNull() & b.isNotNull(), F.xxhash64(a, b)))
+    return lines.select("doc_id", "copy", F.posexplode(pairs).alias("at", "hash")).where(
+        "hash is not null")
 
-    ``copy`` is a hash of the whole text, which tells rows with equal ids apart.
-    """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("copy"),
-                        F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
-    hashed = lines.select("*", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    ends = hashed.select("*", F.filter(
-        F.sequence(F.lit(1), F.size("lines")),
-        lambda n: (n == F.size("lines")) | (F.pmod(F.xxhash64(
-            *(F.get("hashes", n - 1 - k) for k in range(ROLLING_LINES))),
-            F.lit(LINES_A_CHUNK)) == 0)).alias("ends"))
-    chunk_start = F.when(F.col("chunk") > 0, F.get("ends", F.col("chunk") - 1)).otherwise(0)
-    return (ends.select("doc_id", "copy", "lines", "ends",
-                        F.posexplode_outer("ends").alias("chunk", "end"))
-            .select("doc_id", "copy", "chunk", (F.col("end") - chunk_start).alias("size"),
-                    F.array_join(F.slice("lines", chunk_start + 1, F.col("end") - chunk_start), "\n")
-                    .alias("text")))
+
+def _same_text(left: str, right: str) -> Column:
+    return F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id")) & (
+        F.col(f"{left}.copy") == F.col(f"{right}.copy"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, text, n_chunks, n_removed_chunks, n_removed_lines``.
 
-    Of every chunk of two lines or more that occurs more than once in all
-    documents, the first occurrence (smallest ``doc_id``, then position) stays
-    and the others are removed, after their bytes have been compared.  Chunks of
-    blank lines stay.  NULL texts count as empty, rows with a NULL id come
-    first, exactly repeated rows count once, and an empty table gives no rows.
+    The lines of every chunk that occurs earlier (smaller ``doc_id``, then
+    position) are removed, after their bytes have been compared, so the first
+    occurrence of every line stays.  Blank lines go with the line above them and
+    are not counted.  NULL texts count as empty, rows with a NULL id come first,
+    exactly repeated rows count once, and an empty table gives no rows.
     """
-    chunks = materialize(line_chunks(docs.dropDuplicates(["doc_id", "text"])).withColumn(
-        "hash", F.xxhash64("text")), "line_chunks")
-    place = F.struct("doc_id", "copy", "chunk")
-    repeated = (chunks.where((F.col("size") >= MIN_LINES) & F.col("text").rlike(r"\S"))
-                .groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("found"))
-                .where("found > 1").select("hash", "first"))
-    repeated = materialize(repeated, "repeated_chunks")
-    candidates = chunks.where(f"size >= {MIN_LINES}").join(repeated, "hash").select(
-        "hash", "first", place.alias("place"), "size", "text")
-    firsts = candidates.where("place <=> first").select("hash", F.col("text").alias("first_text"))
-    removed = (candidates.where("not place <=> first").join(firsts, "hash")
-               .where("text = first_text")
-               .select("place.*", F.lit(True).alias("removed")))
-    kept = chunks.alias("c").join(
-        removed.alias("r"), F.col("c.doc_id").eqNullSafe(F.col("r.doc_id"))
-        & (F.col("c.copy") == F.col("r.copy")) & (F.col("c.chunk") == F.col("r.chunk")), "left")
-    gone = F.coalesce("removed", F.lit(False))
-    ordered = F.sort_array(F.collect_list(F.when(~gone, F.struct("c.chunk", "c.text"))))
-    return (kept.groupBy("c.doc_id", "c.copy")
-            .agg(F.array_join(F.transform(ordered, lambda p: p["text"]), "\n").alias("text"),
-                 F.count("*").alias("n_chunks"), F.count_if(gone).alias("n_removed_chunks"),
-                 F.sum(F.when(gone, F.col("c.size")).otherwise(0)).alias("n_removed_lines"))
-            .drop("copy"))
+    chunks = materialize(line_chunks(docs), "line_chunks")
+    place = F.struct("doc_id", "copy", "at")
+    repeated = chunks.groupBy("hash").agg(
+        F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    marks = materialize(
+        chunks.join(repeated, "hash").groupBy("doc_id", "copy")
+        .agg(F.collect_set(F.struct("at", "hash", "first")).alias("marks")), "repeated_chunks")
+    texts = _with_lines(docs)
+    marked = (texts.alias("t").join(marks.alias("m"), _same_text("t", "m"))
+              .select("t.*", F.explode("marks").alias("mark"))
+              .select("doc_id", "copy", "mark.*", F.concat_ws("\n", *(
+                  _bare(F.get("lines", F.col("mark.at") + k)) for k in (0, 1))).alias("chunk")))
+    marked = materialize(marked, "repeated_lines")
+    is_first = place.eqNullSafe(F.col("first"))
+    firsts = marked.where(is_first).select("hash", F.col("chunk").alias("first_chunk")).distinct()
+    # In a run of equal lines a chunk can overlap its own first occurrence, whose lines stay.
+    overlaps = F.struct("doc_id", "copy", F.col("at") - 1).eqNullSafe(F.col("first"))
+    removed = (marked.where(~is_first).join(firsts, "hash").where("chunk = first_chunk")
+               .groupBy("doc_id", "copy")
+               .agg(F.collect_set("at").alias("chunks"), F.array_distinct(F.flatten(F.collect_set(
+                   F.when(overlaps, F.array(F.col("at") + 1))
+                   .otherwise(F.array("at", F.col("at") + 1))))).alias("gone")))
+    removed = materialize(removed, "removed_lines")
+    left = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
+        F.filter("lines", lambda _, i: ~F.array_contains("gone", i)))
+    with_text = F.size("lines") - F.when(F.get("lines", F.lit(0)).rlike(r"\S"), 0).otherwise(1)
+    return (texts.alias("t").join(removed.alias("r"), _same_text("t", "r"), "left")
+            .select("t.doc_id", "t.copy", F.array_join(left, "\n").alias("text"),
+                    F.greatest(with_text - 1, F.lit(0)).cast("long").alias("n_chunks"),
+                    F.coalesce(F.size("chunks"), F.lit(0)).cast("long").alias("n_removed_chunks"),
+                    F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed_lines"))
+            .dropDuplicates(["doc_id", "copy"]).drop("copy"))

@@ -117,6 +117,18 @@ def test_repeated_chunks_go_and_the_rest_stays(spark):
     assert got[1]["n_removed_lines"] > 10 and got[1]["text"].startswith("first")
 
 
+def test_every_repeated_run_of_lines_goes(spark):
+    lines = [prose(8, s) for s in range(100, 160)]
+    runs = ["\n".join(lines[i:i + 2 + i % 3]) for i in range(0, 60, 4)]
+    texts = ["\n".join(lines), *(f"own {i}\n{run}\n\nend {i}" for i, run in enumerate(runs)),
+             lines[0] + "\n\nalone", "\n".join(["same"] * 4), *runs]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    want = [texts[0], *(f"own {i}\nend {i}" for i in range(len(runs))), texts[len(runs) + 1],
+            "same\nsame", *[""] * len(runs)]
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_text_rules_count_whole_texts(spark):
     texts = ["a b c d e f a b c d e", "x # $ y\n\nx # $ y", None, " ".join(WORDS)]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)],
