@@ -41,27 +41,33 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered(windows)).otherwise(0)
 
 
+def _text_hash() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_hash")
+
+
 def text_rules(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, its source, line hashes and the base statistics of its whole text."""
+    """Per row: its source, the hashes of its text and lines, and the text's base statistics."""
     text = F.coalesce("text", F.lit(""))
-    words = docs.select("doc_id", "source", text.alias("text"), _words(text).alias("words"))
+    words = docs.select("source", text.alias("text"), _words(text).alias("words"))
     starts = F.when(F.size("words") >= REPEAT_WINDOW,
                     F.sequence(F.lit(0), F.size("words") - REPEAT_WINDOW))
     windows = words.select(
         "*", F.coalesce(F.transform(starts, lambda i: F.xxhash64(
             *(F.get("words", i + k) for k in range(REPEAT_WINDOW)))), F.array().cast("array<long>"))
         .alias("windows"),
-        F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD)).alias("lines"))
+        F.filter(F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(
+            i.alias("at"), line.alias("text"))), lambda line: line["text"].rlike(WORD)).alias("lines"))
     counted = windows.select(
-        "doc_id", "source", F.xxhash64("text").alias("text_hash"),
+        "source", _text_hash(),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines.text"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         F.transform("lines", lambda line: F.struct(
-            F.xxhash64(F.regexp_replace(F.lower(F.trim(line)), r"\s+", " ")).alias("line"),
-            F.size(F.split(F.trim(line), r"\s+")).alias("words"))).alias("lines"))
+            line["at"].alias("at"),
+            F.xxhash64(F.regexp_replace(F.lower(F.trim(line["text"])), r"\s+", " ")).alias("line"),
+            F.regexp_count(line["text"], F.lit(WORD)).alias("words"))).alias("lines"))
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
@@ -82,23 +88,31 @@ def boilerplate_lines(rules: DataFrame) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: its statistics, ``base_failed``, ``boilerplate_words`` and ``kept``.
-
-    A document is kept if it passes the base rules and removing boilerplate
-    lines does not deplete it.  NULL texts have no words and fail; a NULL
-    source is a source like any other; repeated rows are judged each; an empty
-    table gives no rows.  Windows and lines are compared by 64-bit hashes.
+    """Per row of ``docs``: its text without boilerplate lines, statistics, and whether to keep it.
+
+    The statistics and ``base_failed`` are those of the whole text, and
+    ``boilerplate_words`` counts the words in the removed lines.  A document is
+    ``kept`` if it passes the base rules and the removal does not deplete it.
+    NULL texts have no words and fail; a NULL source is a source like any other;
+    repeated rows are judged each; an empty table gives no rows.  Windows and
+    lines are compared by 64-bit hashes, texts by 128-bit ones.
     """
-    rules = materialize(text_rules(docs), "text_rules")
+    rules = materialize(text_rules(docs).dropDuplicates(["source", "text_hash"]), "text_rules")
     common = materialize(boilerplate_lines(rules), "boilerplate").select(
         F.col("source").alias("of"), F.col("line").alias("common"))
-    lost = (rules.dropDuplicates(["source", "text_hash"])
-            .select("source", "text_hash", F.explode_outer("lines").alias("l"))
+    lost = (rules.select("source", "text_hash", F.explode("lines").alias("l"))
             .join(common, F.col("source").eqNullSafe(F.col("of")) & (F.col("l.line") == F.col("common")))
             .groupBy(F.col("source").alias("of"), F.col("text_hash").alias("of_text"))
-            .agg(F.sum("l.words").alias("boilerplate_words")))
-    judged = rules.join(lost, F.col("source").eqNullSafe(F.col("of")) & (
-        F.col("text_hash") == F.col("of_text")), "left").drop(
-        "lines", "text_hash", "source", "of", "of_text").fillna(0, ["boilerplate_words"])
+            .agg(F.collect_list("l.at").alias("gone"), F.sum("l.words").alias("boilerplate_words")))
+    same_text = F.col("source").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text"))
     depleted = F.col("n_words") - F.col("boilerplate_words") < MIN_KEPT_SHARE * F.col("n_words")
-    return judged.withColumn("kept", ~F.col("base_failed") & ~depleted)
+    judged = materialize(
+        rules.drop("lines").join(lost, same_text, "left").drop("of", "of_text")
+        .fillna(0, ["boilerplate_words"]).withColumn("kept", ~F.col("base_failed") & ~depleted)
+        .withColumnsRenamed({"source": "of", "text_hash": "of_text"}), "judged_texts")
+    left = F.array_join(F.filter(F.split("text", "\n", -1),
+                                 lambda _, i: ~F.array_contains("gone", i)), "\n")
+    texts = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), _text_hash())
+    return (texts.join(judged, same_text)
+            .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(left))
+            .drop("source", "text_hash", "of", "of_text", "gone"))
