@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keyrelay.sources.workspace import materialize
 
 MIN_WORDS, REPEAT_WINDOW, MAX_REPEATED_PERCENT = 10, 5, 20
-#: A line is boilerplate if over this share of a source's distinct texts, and at least so many, have it.
-LINE_SHARE, LINE_TEXTS = 0.1, 10
+#: A line is boilerplate if so many distinct texts of a source have it, however large the source is.
+LINE_TEXTS = 10
 #: A document is depleted if removing boilerplate leaves less than this share of its words.
 MIN_KEPT_SHARE = 0.5
 WORD = r"[^\x20\x09-\x0D]+"
@@ -73,18 +73,13 @@ def text_rules(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate_lines(rules: DataFrame) -> DataFrame:
-    """``source, line``: normalised lines found in too many distinct texts of a source.
+    """``source, line``: normalised lines found in too many of a source's texts.
 
-    Copies of a text count once, so a text is not boilerplate for being copied.
+    ``rules`` has each text of a source once, so a text is not boilerplate for being copied.
     """
-    texts = rules.select("source", "text_hash").distinct().groupBy("source").agg(
-        F.count("*").alias("texts"))
-    lines = (rules.select("source", "text_hash", F.explode_outer("lines.line").alias("line"))
-             .where("line is not null").distinct().groupBy("source", "line")
-             .agg(F.count("*").alias("found")).where(F.col("found") >= LINE_TEXTS))
-    of = texts.select(F.col("source").alias("of"), "texts")
-    return lines.join(of, F.col("source").eqNullSafe(F.col("of"))).where(
-        F.col("found") > LINE_SHARE * F.col("texts")).select("source", "line")
+    return (rules.select("source", F.explode(F.array_distinct("lines.line")).alias("line"))
+            .groupBy("source", "line").agg(F.count("*").alias("found"))
+            .where(F.col("found") >= LINE_TEXTS).select("source", "line"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -139,15 +139,15 @@ def test_text_rules_count_whole_texts(spark):
     assert got[3]["kept"] and not got[2]["kept"]
 
 
-def test_common_lines_go_from_the_text(spark):
+def test_common_lines_go_however_large_the_source_is(spark):
     own = [prose(20, 1000 + i) for i in range(200)]
-    texts = [f"{own[i]}\n\n  Share this  PAGE\nend {i}" if i < 30 else own[i] for i in range(200)]
+    texts = [f"{own[i]}\n\n  Share this  PAGE\nend {i}" if i < 19 else own[i] for i in range(200)]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)],
                                  "doc_id long, text string, source string")
     got = {r["doc_id"]: r for r in line_frequency.judge_documents(docs).collect()}
     assert [got[i]["text"] for i in range(200)] == [
-        f"{t}\n\nend {i}" if i < 30 else t for i, t in enumerate(own)]
-    assert [got[i]["boilerplate_words"] for i in (0, 29, 30)] == [3, 3, 0]
+        f"{t}\n\nend {i}" if i < 19 else t for i, t in enumerate(own)]
+    assert [got[i]["boilerplate_words"] for i in (0, 18, 19)] == [3, 3, 0]
 
 
 def test_captures_are_judged_by_the_list_of_their_time(spark):
