@@ -113,8 +113,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
     rows are returned as often as given; a NULL ``doc_id`` is never a component
     id unless its component has no other.  An empty table gives no rows.
     """
+    return _grouped(docs, ["doc_id"], shingle, max_distance)
+
+
+def _grouped(docs: DataFrame, keys: list[str], shingle: int, max_distance: int) -> DataFrame:
+    """The ``keys`` of every row, ``doc_id`` among them, with ``fingerprint, component_id``."""
     prints = materialize(
-        docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "prints")
+        docs.select(*keys, fingerprint(F.col("text"), shingle).alias("fingerprint")), "prints")
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = connected_components(
@@ -123,16 +128,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(rooted.join(ids, "root").select("fingerprint", "component_id"),
-                       "fingerprint").select("doc_id", "fingerprint", "component_id")
+                       "fingerprint").select(*keys, "fingerprint", "component_id")
 
 
 def keep_first_of_each(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate component.
 
     The one with the component's id stays, once if its row is repeated.  Rows
-    without an id cannot be told apart and stay, except exact repeats.
+    without an id cannot be told apart and stay, except exact repeats.  Different
+    texts with the same id are judged each.
     """
-    later = near_duplicates(docs, shingle, max_distance).where(
-        "doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns).dropDuplicates(
+    copies = docs.withColumn("text_hash", F.xxhash64("text"))
+    later = _grouped(copies, ["doc_id", "text_hash"], shingle, max_distance).where(
+        "doc_id != component_id").select("doc_id", "text_hash").distinct()
+    return copies.join(later, ["doc_id", "text_hash"], "left_anti").select(docs.columns).dropDuplicates(
         ["doc_id", "text"])

@@ -45,6 +45,12 @@ def test_fingerprint_groups_match_all_pairs(spark, docs):
     assert by_id[1] == by_id[0] == by_id[None] == 0 and by_id[5] == by_id[6] == 4
 
 
+def test_every_group_keeps_a_document_when_ids_repeat(spark):
+    a, b = prose(60, 8), prose(60, 9)
+    docs = spark.createDataFrame([(5, a), (6, a), (5, b), (3, b)], "doc_id long, text string")
+    assert {tuple(r) for r in simhash.keep_first_of_each(docs).collect()} == {(5, a), (3, b)}
+
+
 def test_repeated_strings_match_brute_force(docs):
     got = {r["doc_id"]: (r["n_removed"], bytes(r["kept"]))
            for r in repeated_strings.remove_repeated_strings(docs).collect()}
