@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrelay.llm import (
-    line_chunks, line_frequency, mixing, quality_model, repeated_strings, sharding, simhash,
-    templates, token_files)
+    line_chunks, line_frequency, mixing, piece_codec, quality_model, repeated_strings, sharding,
+    simhash, templates, token_files)
 from keyrelay.sources.tables import read_table
 
 
@@ -67,3 +67,18 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     """Every document's bytes left after removing long strings that occur earlier."""
     found = repeated_strings.remove_repeated_strings(read_table(spark, tables_dir, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def piece_digests(docs: DataFrame, model_path: str) -> DataFrame:
+    """Per text its number of pieces and digests of its ids and of the text decoded from them."""
+    encoded = piece_codec.encode_pieces(docs, model_path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(piece_codec.decoded("ids", model_path), 256).alias("decoded_sha256"))
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents' SentencePiece ids and of what they decode to."""
+    return piece_digests(read_table(spark, tables_dir, "documents"), os.path.join(
+        os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
