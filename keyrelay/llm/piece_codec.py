@@ -21,10 +21,8 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
-#: Kinds of models and pieces in model files.
-BPE_MODEL, USER_DEFINED, BYTE = 2, 4, 6
-#: Words whose ids are remembered by a worker.
-REMEMBERED = 1_000_000
+#: Kinds of pieces in model files.
+USER_DEFINED, BYTE = 4, 6
 #: A worker hands on its results after so many tokens, which bounds its memory.
 TOKENS_A_BATCH = 2_000_000
 
@@ -70,8 +68,8 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         proto = ModelProto.FromString(model)
-        spec, trainer = proto.normalizer_spec, proto.trainer_spec
-        if trainer.treat_whitespace_as_suffix:
+        spec = proto.normalizer_spec
+        if proto.trainer_spec.treat_whitespace_as_suffix:
             raise ValueError("models that mark spaces at word ends are not supported")
         self.map = CharacterMap(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
         self.prefixed, self.trimmed = spec.add_dummy_prefix, spec.remove_extra_whitespaces
@@ -79,16 +77,13 @@ class PieceCodec:
         whole = sorted((p.piece for p in proto.pieces if p.type == USER_DEFINED), key=len)
         self.whole = re.compile(b"|".join(re.escape(p.encode()) for p in reversed(whole))
                                 ) if whole else None
-        self.byte_ids = {i for i, p in enumerate(proto.pieces) if p.type == BYTE}
-        # Words can be encoded one by one if no piece reaches over the start of a word.
-        by_word = (trainer.model_type == BPE_MODEL and trainer.byte_fallback and not whole
-                   and not any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces))
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if by_word else r"(?s:.+)")
+        self.sizes = np.array([1 if p.type == BYTE else len(p.piece.encode())
+                               for p in proto.pieces])
         self.decoder = SentencePieceProcessor(model_proto=model)
         spec.precompiled_charsmap = b""
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
         self.segmenter = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.unknown = self.segmenter.unk_id()
 
     def _replace(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text after the character map, and the source byte of each of its bytes."""
@@ -130,13 +125,6 @@ class PieceCodec:
             norm = norm[:-len(self.space)]
         return norm, np.append(source[:len(norm)], len(data))
 
-    def _segment(self, word: str) -> tuple[bytes, bytes]:
-        """Ids and normalised lengths of a word's pieces."""
-        ids = self.segmenter.encode(word)
-        sizes = [1 if i in self.byte_ids else len(p.encode())
-                 for i, p in zip(ids, self.segmenter.encode(word, out_type=str), strict=True)]
-        return np.array(ids, "<i4").tobytes(), np.array(sizes, "<i4").tobytes()
-
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """A text's ids, and where each piece starts in its UTF-8 bytes, with the text's end.
 
@@ -144,15 +132,12 @@ class PieceCodec:
         pieces cover the whole text in order; without pieces there is only a 0.
         """
         norm, source = self.normalize(text)
-        words = self.words.findall(norm.decode())
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = self._segment(word)
-        found = [self.known[w] for w in words]
-        ids = np.frombuffer(b"".join([f[0] for f in found]), "<i4")
-        sizes = np.frombuffer(b"".join([f[1] for f in found]), "<i4")
-        starts = source[np.concatenate([[0], np.cumsum(sizes)])].astype("<i4")
+        ids = np.array(self.segmenter.encode(norm.decode()), np.int32)
+        sizes = self.sizes[ids]
+        if self.unknown in ids:  # unlike other pieces, it stands for any text
+            pieces = self.segmenter.encode(norm.decode(), out_type=str)
+            sizes = np.where(ids == self.unknown, [len(p.encode()) for p in pieces], sizes)
+        starts = source[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
         starts[0] = 0
         return ids, starts
 

@@ -11,7 +11,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from keyrelay.llm import piece_codec
 from keyrelay.llm.queries import piece_digests
 
-ALPHABET = ["½é", "a", "b", "the", " ", "  ", "\n", "\t", ".", "é", "é", "ﬁ", "Å", "ｶﾞ", "日本", "🙂",
+ALPHABET = ["½é", "a", "b", "the", " ", "  ", "\n", "\t", ".", "é", "é", "ﬁ", "Å", "ｶﾞ", "𒀀", "日本", "🙂",
             "▁", "​", "\x01", "\xa0", "½", "한", "하", "0", "<s>"]
 TEXTS = ["", " ", "  two  spaces ", "a" * 5000, "日本語テスト 🙂\n\n▁x", None, "plain words", "plain words"]
 
@@ -41,6 +41,10 @@ def variants(model_path):
             yield proto.SerializeToString()
     proto.pieces.add(piece="½é", type=piece_codec.USER_DEFINED)
     yield proto.SerializeToString()
+    for piece in proto.pieces:  # a model without bytes knows no ids for rare characters
+        piece.type = 1 if piece.type == piece_codec.BYTE else piece.type
+    proto.trainer_spec.byte_fallback = False
+    yield proto.SerializeToString()
 
 
 def test_ids_and_spans_equal_the_librarys(model_path):
@@ -53,7 +57,7 @@ def test_ids_and_spans_equal_the_librarys(model_path):
             assert starts[0] == 0 and starts[-1] == len(text.encode()) * bool(len(ids))
             # The library leaves dropped leading spaces out; here the first piece covers them.
             begins = [(s, p.begin) for s, p in list(zip(starts.tolist(), want))[1:]
-                      if p.id not in codec.byte_ids]
+                      if not library.is_byte(p.id)]
             assert all(ours == librarys for ours, librarys in begins), text
 
 
