@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrelay.llm import (
-    line_chunks, line_frequency, mixing, piece_codec, quality_model, repeated_strings, sharding,
-    simhash, templates, token_files)
+    collocations, line_chunks, line_frequency, mixing, piece_codec, quality_model,
+    repeated_strings, sharding, simhash, templates, token_files)
 from keyrelay.sources.tables import read_table
 
 
@@ -82,3 +82,8 @@ def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of all documents' SentencePiece ids and of what they decode to."""
     return piece_digests(read_table(spark, tables_dir, "documents"), os.path.join(
         os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def best_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
