@@ -1,16 +1,18 @@
 """Phrases whose words belong together, mined exactly from whole corpora.
 
-Counting every phrase of a corpus would shuffle several times its size.  By the
+Shuffling every phrase of a corpus would move several times its size.  By the
 Apriori rule a frequent phrase has only frequent parts, so three passes do less:
 
-1. Words are counted exactly.  Pairs of neighbours are counted in a table of fixed
-   size by their hash, where a pair can only seem more frequent than it is.
-2. Phrases whose words and pairs all seem frequent become candidates.
+1. Words are counted exactly, and phrases by their hash in a table of small
+   counters, where a phrase can only seem more frequent than it is.
+2. Phrases that seem frequent, as do all their parts, become candidates.
 3. Double-array tries of candidates are broadcast, each of a bounded size.  Numpy
    moves the states of all text positions one word further at a time and counts the
    phrases they reach; the sums over all tasks are exact.
 
-A lexicon larger than one trie takes more passes of the third kind.
+The table grows with the text up to ``MOST_BITS``.  Beyond that more rare phrases
+become candidates, and a lexicon larger than one trie takes more passes of the third
+kind; both cost time and change no result.
 """
 
 from __future__ import annotations
@@ -25,16 +27,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyrelay.llm.scratch import shuffle_width
 from keyrelay.sources.workspace import materialize
 
 LONGEST, MIN_COUNT, TOP, CONTAINED_PERCENT = 4, 30, 2000, 80
 NO_LANG = "und"
-#: Pairs are counted in 2 to this power places; one bit of each is broadcast (8 MB).
-PAIR_BITS = 26
+#: The table has 2 to this power counters at most; one bit of each is broadcast (128 MB).
+MOST_BITS, PHRASES_A_COUNTER = 30, 1
+#: Counters are summed in slices of 2 to this power.
+SLICE_BITS = 16
 #: Phrases in one broadcast trie.
 PHRASES_A_TRIE = 500_000
 #: A task handles texts of about so many bytes at once, and forgets words after so many.
-TEXT_BYTES, WORDS_KEPT, PAIRS_KEPT = 4_000_000, 1_000_000, 8_000_000
+TEXT_BYTES, WORDS_KEPT, PLACES_KEPT = 4_000_000, 1_000_000, 8_000_000
 #: Places of a trie that are searched for free ones at once.
 SEARCHED = 4096
 #: Ends of pieces, which phrases do not cross; all become a full stop between spaces.
@@ -67,10 +72,10 @@ def _words(batches: Iterator[pd.DataFrame], text_bytes: int) -> Texts:
 
 
 def _over_texts(docs: DataFrame, job: Callable, schema: str) -> DataFrame:
-    """``job`` over the words of each task's texts."""
+    """``job`` over the words of each task's texts; frames without rows are left out."""
     text_bytes = TEXT_BYTES
     return docs.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), "text").mapInPandas(
-        lambda batches: job(_words(batches, text_bytes)), schema)
+        lambda batches: filter(len, job(_words(batches, text_bytes))), schema)
 
 
 def _numbered(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
@@ -81,29 +86,31 @@ def _numbered(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     return ids, list(numbers)
 
 
-def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
+def _phrase_hashes(lang: str, names: list[bytes], ids: np.ndarray) -> Iterator[np.ndarray]:
+    """For two words and more: the hash of the phrase at each position, 0 if a piece ends in it."""
     seed = xxhash.xxh32_intdigest(lang)
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+    words = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in names), np.uint64, len(names))[ids]
+    words[ids == 0] = 0
+    phrase = words
+    for size in range(2, LONGEST + 1):
+        following = words[size - 1:]
+        whole = (phrase[:-1] > 0) & (following > 0)
+        phrase = (phrase[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ following
+        phrase = (phrase ^ (phrase >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) * whole
+        yield phrase
 
 
-def _word_places(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _pair_places(hashes: np.ndarray) -> np.ndarray:
-    """The place of each word's pair with the next one in the table of pair counts."""
-    mixed = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[1:]
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+def _count_words(docs: DataFrame, bits: int) -> DataFrame:
+    """``lang, word, n``: counts of words by task; and ``slice, places``: those of phrases.
 
-
-def _count_words(docs: DataFrame) -> DataFrame:
-    """``lang, word, place, n``: counts by task of words and, where ``word`` is NULL, of pairs.
-
-    ``place`` is the word's place in a table of bits, or the pair's place in the table
-    of pair counts.
+    ``places`` lists the counters of a slice that a task raises, as 16-bit places and
+    then 8-bit counts, which stop at ``MIN_COUNT``.
     """
-    words_kept, pairs_kept = WORDS_KEPT, PAIRS_KEPT
+    words_kept, places_kept = WORDS_KEPT, PLACES_KEPT
 
     def job(texts: Texts) -> Iterator[pd.DataFrame]:
         known: dict[str, Counter[bytes]] = defaultdict(Counter)
@@ -111,77 +118,75 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
         def word_rows() -> Iterator[pd.DataFrame]:
             for lang, counted in known.items():
-                yield pd.DataFrame({
-                    "lang": lang, "word": [w.decode() for w in counted],
-                    "place": _word_places(_hashes(lang, list(counted))), "n": counted.values()})
+                yield pd.DataFrame({"lang": lang, "word": [w.decode() for w in counted],
+                                    "n": counted.values(), "slice": None, "places": None})
             known.clear()
 
-        def pair_rows() -> Iterator[pd.DataFrame]:
-            if places:
-                found, n = np.unique(np.concatenate(places), return_counts=True)
-                yield pd.DataFrame({"lang": None, "word": None, "place": found, "n": n})
+        def place_rows() -> Iterator[pd.DataFrame]:
+            found, n = np.unique(np.concatenate([*places, []]).astype(np.int64), return_counts=True)
             places.clear()
+            slices, starts = np.unique(found >> SLICE_BITS, return_index=True)
+            low, n = found.astype("<u2"), np.minimum(n, MIN_COUNT).astype("u1")
+            ends = [*starts[1:], len(found)][:len(starts)]
+            yield pd.DataFrame({"lang": None, "word": None, "n": None, "slice": slices, "places": [
+                low[a:b].tobytes() + n[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]})
 
         for lang, words in texts:
             ids, names = _numbered(words)
             totals = np.bincount(ids, minlength=1).tolist()
             known[lang].update(dict(zip(names[1:], totals[1:], strict=True)))
-            pairs = (ids[:-1] > 0) & (ids[1:] > 0)
-            places.append(_pair_places(_hashes(lang, names)[ids])[pairs])
+            places += [_places(h[h > 0], bits) for h in _phrase_hashes(lang, names, ids)]
             if sum(map(len, known.values())) > words_kept:
                 yield from word_rows()
-            if sum(map(len, places)) > pairs_kept:
-                yield from pair_rows()
+            if sum(map(len, places)) > places_kept:
+                yield from place_rows()
         yield from word_rows()
-        yield from pair_rows()
-
-    return _over_texts(docs, job, "lang string, word string, place int, n long")
+        yield from place_rows()
 
+    return _over_texts(docs, job, "lang string, word string, n long, slice int, places binary")
 
-def _bits(places: DataFrame) -> np.ndarray:
-    """A bit for each place of a table of fixed size, packed; read in chunks of 4 KB."""
-    packed = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
-    place = F.col("place").cast("long") + 1  # Spark numbers bitmap buckets from 1
-    chunks = places.groupBy(F.bitmap_bucket_number(place).alias("chunk")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    for row in chunks.collect():
-        start = (row["chunk"] - 1) * len(row["bits"])
-        part = np.frombuffer(row["bits"], np.uint8)[:len(packed) - start]
-        packed[start:start + len(part)] = part
-    return packed
 
+def _frequent_places(counted: DataFrame, bits: int) -> np.ndarray:
+    """A bit for each counter that reaches ``MIN_COUNT``, packed."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = defaultdict(lambda: np.zeros(1 << SLICE_BITS, np.uint8))
+        for batch in batches:
+            for number, places in zip(batch["slice"], batch["places"], strict=True):
+                split = len(places) // 3 * 2
+                at, n = np.frombuffer(places[:split], "<u2"), np.frombuffer(places[split:], "u1")
+                counters[number][at] = np.minimum(counters[number][at] + n, MIN_COUNT)
+        for number, counter in counters.items():
+            yield pd.DataFrame({"slice": [number], "frequent": [
+                np.packbits(counter >= MIN_COUNT, bitorder="little").tobytes()]})
 
-def _has_bit(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (packed[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+    packed = np.zeros((max(1, 1 << bits >> SLICE_BITS), (1 << SLICE_BITS) // 8), np.uint8)
+    slices = counted.where("slice is not null").select("slice", "places").repartition(
+        shuffle_width(counted), "slice")
+    for row in slices.mapInPandas(add, "slice int, frequent binary").toLocalIterator():
+        packed[row["slice"]] = np.frombuffer(row["frequent"], np.uint8)
+    return packed.ravel()
 
 
-def _candidates(docs: DataFrame, word_bits: np.ndarray, pair_bits: np.ndarray) -> DataFrame:
-    """``lang, phrase``: every phrase whose words and pairs all seem frequent, once."""
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((word_bits, pair_bits))
+def _candidates(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
+    """``lang, phrase``: every phrase that seems frequent, as do its parts, once."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def job(texts: Texts) -> Iterator[pd.DataFrame]:
-        common_words, common_pairs = shared.value
         for lang, words in texts:
             ids, names = _numbered(words)
-            hashes = _hashes(lang, names)
-            common = _has_bit(common_words, _word_places(hashes))
-            common[0] = False
-            usable = common[ids]
-            pair = usable[:-1] & usable[1:]
-            pair[pair] = _has_bit(common_pairs, _pair_places(hashes[ids])[pair])
-            starts, keys, found = pair, ids, []
-            for size in range(2, LONGEST + 1):
+            keys, parts, found = ids, np.ones(len(ids), bool), []
+            for size, hashes in enumerate(_phrase_hashes(lang, names, ids), 2):
+                starts = parts[:-1] & parts[1:] & (hashes > 0)
+                places = _places(hashes[starts], bits)
+                starts[starts] = shared.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
                 at = np.flatnonzero(starts)
-                # Numbers of phrases one word shorter, joined with the number of the next word.
-                joined, first, inverse = np.unique(keys[at] * len(names) + ids[at + size - 1],
-                                                   return_index=True, return_inverse=True)
+                # The number of the phrase without its last word, joined with that word's number.
+                _, first, numbers = np.unique(keys[at] * len(names) + ids[at + size - 1],
+                                              return_index=True, return_inverse=True)
                 found += [b" ".join(words[i:i + size]).decode() for i in at[first].tolist()]
-                keys = np.zeros(len(ids), np.int64)
-                keys[at] = inverse
-                starts = starts[:-1] & pair[size - 1:]
-            if found:
-                yield pd.DataFrame({"lang": lang, "phrase": found})
+                keys, parts = np.zeros(len(ids), np.int64), starts
+                keys[at] = numbers
+            yield pd.DataFrame({"lang": lang, "phrase": found})
 
     return _over_texts(docs, job, "lang string, phrase string").distinct()
 
@@ -194,26 +199,34 @@ class PhraseTrie:
     """
 
     def __init__(self, phrases: list[str]):
-        self.phrases = phrases
-        rows = [p.encode().split(b" ") for p in phrases]
-        self.numbers = {w: i for i, w in enumerate(sorted({w for r in rows for w in r}), 1)}
-        rows = [tuple(map(self.numbers.__getitem__, r)) for r in rows]
-        children: dict[tuple[int, ...], list[int]] = defaultdict(list)
-        for node in sorted({r[:k] for r in rows for k in range(1, len(r) + 1)}):
-            children[node[:-1]].append(node[-1])
-        self.base, self.check = np.zeros(1, np.int64), np.full(1, -1)
+        sizes = np.array([p.count(" ") + 1 for p in phrases])
+        flat = " ".join(phrases).encode().split(b" ")
+        self.numbers = {w: i for i, w in enumerate(sorted(set(flat)), 1)}
+        rows = np.zeros((len(phrases), LONGEST), np.int32)
+        rows[np.arange(LONGEST) < sizes[:, None]] = [self.numbers[w] for w in flat]
+        order = np.lexsort(rows.T[::-1])
+        rows, self.phrases = rows[order], [phrases[i] for i in order]
+        self.base, self.check = np.zeros(1, np.int32), np.full(1, -1, np.int32)
         self.free, self.first_free = np.zeros(1, bool), 1
-        places = {(): 0}
-        # Parents come before their children, and among equals those with many children.
-        for node in sorted(children, key=lambda n: (len(n), -len(children[n]))):
-            words = np.array(children[node])
-            spots = self._fitting(words - words[0])
-            self.base[places[node]] = spots[0] - words[0]
-            self.check[spots], self.free[spots] = places[node], False
-            places.update(((*node, w), s) for w, s in zip(
-                children[node], spots.tolist(), strict=True))
-        self.phrase = np.full(len(self.check), -1)
-        self.phrase[[places[r] for r in rows]] = np.arange(len(rows))
+        states, differs = np.zeros(len(rows), np.int32), np.arange(len(rows)) == 0
+        for column in rows.T:
+            # Rows are sorted, so phrases with equal beginnings are neighbours.
+            differs[1:] |= column[1:] != column[:-1]
+            nodes = np.flatnonzero(differs & (column > 0))
+            words, parents = column[nodes], states[nodes]
+            spots = np.zeros(len(nodes), np.int32)
+            bounds = np.flatnonzero(np.diff(parents, prepend=-1, append=-1))
+            for group in np.argsort(-np.diff(bounds), kind="stable").tolist():
+                siblings = slice(bounds[group], bounds[group + 1])
+                spots[siblings] = self._fitting(words[siblings] - words[siblings.start])
+                parent = parents[siblings.start]
+                self.base[parent] = spots[siblings.start] - words[siblings.start]
+                self.check[spots[siblings]], self.free[spots[siblings]] = parent, False
+            longer = column > 0
+            states[longer] = spots[np.cumsum(differs & longer)[longer] - 1]
+        self.phrase = np.full(len(self.check), -1, np.int32)
+        self.phrase[states] = np.arange(len(rows))
+        del self.free
 
     def _fitting(self, steps: np.ndarray) -> np.ndarray:
         """The first free places that lie apart by ``steps``."""
@@ -222,8 +235,8 @@ class PhraseTrie:
             more = at + SEARCHED + int(steps[-1]) - len(self.free)
             if more > 0:
                 more += len(self.free)
-                self.base = np.append(self.base, np.zeros(more, np.int64))
-                self.check = np.append(self.check, np.full(more, -1))
+                self.base = np.append(self.base, np.zeros(more, np.int32))
+                self.check = np.append(self.check, np.full(more, -1, np.int32))
                 self.free = np.append(self.free, np.ones(more, bool))
             free = self.free[at:at + SEARCHED]
             if at == self.first_free:
@@ -260,9 +273,10 @@ def _count_phrases(docs: DataFrame, candidates: DataFrame) -> list[DataFrame]:
     parts = -(-candidates.count() // PHRASES_A_TRIE)
     part = F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(parts, 1)))
     for number in range(parts):
-        rows = candidates.where(part == number).toPandas()
-        tries = {lang: PhraseTrie(sorted(group)) for lang, group in rows.groupby("lang")["phrase"]}
-        shared = spark.sparkContext.broadcast(tries)
+        phrases = defaultdict(list)
+        for lang, phrase in zip(*candidates.where(part == number).toArrow(), strict=True):
+            phrases[lang.as_py()].append(phrase.as_py())
+        shared = spark.sparkContext.broadcast({k: PhraseTrie(v) for k, v in phrases.items()})
 
         def job(texts: Texts, shared=shared) -> Iterator[pd.DataFrame]:
             totals: dict[str, np.ndarray] = {}
@@ -326,14 +340,15 @@ def mine_collocations(docs: DataFrame) -> DataFrame:
     time.  Texts are read whole, whatever their length, and other columns are not
     read.  An empty table gives no rows.
     """
-    counted = materialize(_count_words(docs), "word_counts")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A word takes six bytes or so, and starts a phrase of each length.
+    bits = min(MOST_BITS, max(SLICE_BITS, (size // 2 // PHRASES_A_COUNTER).bit_length()))
+    counted = materialize(_count_words(docs, bits), "word_counts")
     words = materialize(counted.where("word is not null").groupBy("lang", F.col("word").alias(
-        "phrase"), "place").agg(F.sum("n").alias("f")), "words")
-    pairs = counted.where("place is not null").groupBy("place").agg(F.sum("n").alias("f"))
+        "phrase")).agg(F.sum("n").alias("f")), "words")
+    candidates = materialize(
+        _candidates(docs, _frequent_places(counted, bits), bits), "phrase_candidates")
     common = words.where(F.col("f") >= MIN_COUNT)
-    candidates = materialize(_candidates(docs, _bits(common), _bits(
-        pairs.where(F.col("f") >= MIN_COUNT))), "phrase_candidates")
-    common = common.drop("place")
     phrases = common.limit(0)
     for part in _count_phrases(docs, candidates):
         phrases = phrases.unionByName(part)

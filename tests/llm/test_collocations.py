@@ -53,7 +53,7 @@ def brute_force(rows, least, top):
 
 
 @pytest.mark.parametrize("limits", [{}, {"TOP": 7, "PHRASES_A_TRIE": 40, "TEXT_BYTES": 500,
-                                         "WORDS_KEPT": 30, "PAIRS_KEPT": 100}])
+                                         "WORDS_KEPT": 30, "PLACES_KEPT": 100}])
 def test_phrases_match_brute_force(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(collocations, name, value)
