@@ -39,7 +39,7 @@ SLICE_BITS = 16
 #: Phrases in one broadcast trie.
 PHRASES_A_TRIE = 500_000
 #: A task handles texts of about so many bytes at once, and forgets words after so many.
-TEXT_BYTES, WORDS_KEPT, PLACES_KEPT = 4_000_000, 1_000_000, 8_000_000
+TEXT_BYTES, WORDS_KEPT, PLACES_KEPT = 2_000_000, 400_000, 3_000_000
 #: Places of a trie that are searched for free ones at once.
 SEARCHED = 4096
 #: Ends of pieces, which phrases do not cross; all become a full stop between spaces.
@@ -101,7 +101,7 @@ def _phrase_hashes(lang: str, names: list[bytes], ids: np.ndarray) -> Iterator[n
 
 
 def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return (hashes >> np.uint64(64 - bits)).astype(np.uint32)
 
 
 def _count_words(docs: DataFrame, bits: int) -> DataFrame:
@@ -123,7 +123,8 @@ def _count_words(docs: DataFrame, bits: int) -> DataFrame:
             known.clear()
 
         def place_rows() -> Iterator[pd.DataFrame]:
-            found, n = np.unique(np.concatenate([*places, []]).astype(np.int64), return_counts=True)
+            found, n = np.unique(
+                np.concatenate([np.zeros(0, np.uint32), *places]), return_counts=True)
             places.clear()
             slices, starts = np.unique(found >> SLICE_BITS, return_index=True)
             low, n = found.astype("<u2"), np.minimum(n, MIN_COUNT).astype("u1")
