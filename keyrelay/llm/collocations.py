@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count, repeat
+from itertools import count, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -136,7 +136,9 @@ def _count_words(docs: DataFrame, bits: int) -> DataFrame:
             ids, names = _numbered(words)
             totals = np.bincount(ids, minlength=1).tolist()
             known[lang].update(dict(zip(names[1:], totals[1:], strict=True)))
-            places += [_places(h[h > 0], bits) for h in _phrase_hashes(lang, names, ids)]
+            # The longest phrases are judged by their parts alone, which saves a third.
+            places += [_places(h[h > 0], bits)
+                       for h in islice(_phrase_hashes(lang, names, ids), LONGEST - 2)]
             if sum(map(len, known.values())) > words_kept:
                 yield from word_rows()
             if sum(map(len, places)) > places_kept:
@@ -178,8 +180,9 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
             keys, parts, found = ids, np.ones(len(ids), bool), []
             for size, hashes in enumerate(_phrase_hashes(lang, names, ids), 2):
                 starts = parts[:-1] & parts[1:] & (hashes > 0)
-                places = _places(hashes[starts], bits)
-                starts[starts] = shared.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
+                if size < LONGEST:
+                    places = _places(hashes[starts], bits)
+                    starts[starts] = shared.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
                 at = np.flatnonzero(starts)
                 # The number of the phrase without its last word, joined with that word's number.
                 _, first, numbers = np.unique(keys[at] * len(names) + ids[at + size - 1],
