@@ -1,68 +1,86 @@
-"""Upserts expressed as joins, for tables stored as plain Parquet snapshots.
+"""Upserts expressed as joins, for tables stored as Parquet.
 
 ``merge_upsert`` gives the table a MERGE would leave: matched target rows
 take the source's values, unmatched source rows are inserted, other target
 rows stay.  NULL keys never match.  The source must not repeat a key (the
 check is a single aggregate), so a merge can never multiply rows.
 
-Planning: the source of an upsert is usually one batch and the target the
-whole history, so the join is a shuffle join on the keys; when the target
-is partitioned by a leading key (for example ``batch_id``), Spark prunes the
-untouched partitions from the rewrite's input scan.
+``upsert_partitions`` does this to a partitioned table in place: whatever number of
+partitions the source touches, there is one join and one write, and the files of all
+other partitions stay as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyrelay.operators.relocation import require_unique
-
-
-def _null_free(df: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return cond
+from keyrelay.sources.sinks import path_exists
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
-                 update_cols: list[str] | None = None, source_unique: bool = False) -> DataFrame:
-    """The target after upserting ``source`` on ``keys``.
-
-    ``update_cols`` (default: every source column that is not a key) are
-    replaced in matched rows; target columns the source lacks keep their
-    stored values, and inserted rows get NULL in them.  Source columns the
-    target lacks are added to the result.  ``source_unique=True`` skips the
-    uniqueness check for a source known to hold one row per key (a single
-    status row).
+                 source_unique: bool = False) -> DataFrame:
+    """The target after upserting ``source`` on ``keys``, by one full join.
+
+    Matched rows take every source column; target columns the source lacks keep their
+    stored values, and inserted rows get NULL in them.  Source columns the target
+    lacks are added to the result.  ``source_unique=True`` skips the uniqueness check
+    for a source known to hold one row per key (a single status row).
     """
     if not source_unique:
-        require_unique(source.filter(_null_free(source, keys)), keys, "the upsert source")
-    update_cols = update_cols or [c for c in source.columns if c not in keys]
-    all_cols = list(dict.fromkeys([*target.columns, *source.columns]))
-    src_keyed = source.filter(_null_free(source, keys))
-    src_unkeyed = source.filter(~_null_free(source, keys))
-
-    t = target.alias("t")
-    s = src_keyed.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in update_cols],
-                         F.lit(True).alias("__hit")).alias("s")
-    matched = t.join(s, keys, "left")
-    hit = F.coalesce(F.col("__hit"), F.lit(False))
-    kept = []
-    for c in all_cols:
-        if c in keys:
-            kept.append(F.col(c))
-        elif c in update_cols and c in target.columns:
-            kept.append(F.when(hit, F.col(f"__s_{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-        elif c in update_cols:
-            kept.append(F.when(hit, F.col(f"__s_{c}")).alias(c))
-        else:
-            kept.append(F.col(f"t.{c}"))
-    updated = matched.select(*kept)
-    inserts = src_keyed.join(target.select(*keys).filter(_null_free(target, keys)),
-                             keys, "left_anti")
-    return (updated.unionByName(inserts, allowMissingColumns=True)
-            .unionByName(src_unkeyed, allowMissingColumns=True)
-            .select(*all_cols))
+        known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+        require_unique(source.filter(known), keys, "the upsert source")
+    both = target.select(*keys, F.struct(*target.columns).alias("__old")).join(
+        source.select(*keys, F.struct(*source.columns).alias("__new")), keys, "full")
+
+    def value(column: str):
+        if column not in source.columns:
+            return F.col("__old")[column]
+        if column not in target.columns:
+            return F.col("__new")[column]
+        return F.when(F.col("__new").isNotNull(), F.col("__new")[column]).otherwise(
+            F.col("__old")[column])
+
+    columns = dict.fromkeys([*target.columns, *source.columns])
+    return both.select(*(value(c).alias(c) for c in columns))
+
+
+def read_partitioned(spark: SparkSession, path: str, partition: str) -> DataFrame:
+    """The table at ``path``, with its text partition column as written.
+
+    Spark would read a column of numbers in folder names as integers.  Columns added
+    later read NULL in older files.
+    """
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    return spark.read.schema(T.StructType([
+        T.StructField(f.name, T.StringType()) if f.name == partition else f
+        for f in found])).parquet(path)
+
+
+def upsert_partitions(path: str, source: DataFrame, keys: list[str], partition: str) -> None:
+    """Upsert ``source`` on ``keys`` into the table at ``path``, kept by the text column ``partition``.
+
+    ``keys`` include the partition column, which may not be NULL: such a row could
+    match no partition.  Spark moves the new files into place once all of them are
+    written, so a job that fails before leaves the table as it was.  The names of the
+    touched partitions reach the driver, and nothing else does.
+    """
+    spark = source.sparkSession
+    touched = [r[0] for r in source.select(partition).distinct().collect()]
+    if None in touched:
+        raise ValueError(f"the upsert source holds a NULL {partition}")
+    if not touched:
+        return
+    merged = source
+    if path_exists(spark, path):
+        stored = read_partitioned(spark, path, partition)
+        merged = merge_upsert(stored.where(F.col(partition).isin(touched)), source, keys)
+    else:
+        require_unique(source, keys, "the upsert source")
+    (merged.hint("rebalance", partition).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))

@@ -1,8 +1,8 @@
 """Audit-table jobs: batch statistics, job status, execution summaries.
 
-The audit tables are :class:`VersionedTable` s, so every upsert or schema
-change is published all at once; the statistics table is kept per batch id,
-so an upsert rewrites only the batches it touches.  Upserts reject a source
+The job tables are :class:`VersionedTable` s, so every upsert or schema
+change is published all at once; the statistics table is partitioned by batch id,
+and an upsert rewrites only the batches it touches.  Upserts reject a source
 that repeats a key, never match NULL keys, and are idempotent: replaying a
 batch adds no rows.
 """
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from keyrelay.functions import audit as A
 from keyrelay.operators import case_stats as C
 from keyrelay.operators import messages as M
-from keyrelay.operators.upsert import merge_upsert
-from keyrelay.sources.sinks import (PartitionedVersionedTable, VersionedTable, append_rows,
-                                    evolve_schema)
+from keyrelay.operators.schedules import picked_up, successful_runs
+from keyrelay.operators.upsert import merge_upsert, read_partitioned, upsert_partitions
+from keyrelay.sources.sinks import VersionedTable, append_rows, evolve_schema, path_exists
 from keyrelay.sources.tables import read_table, table_path
 from keyrelay.sources.workspace import materialize, new_run_dir
 
@@ -71,27 +71,17 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_POSITION)
 
 
-def upsert_batch_stats(target: PartitionedVersionedTable, source: DataFrame) -> None:
-    """Upsert on (batch_id, processing_id, event), rewriting only the batches the
-    source holds: widen each touched batch by the source's new columns, merge,
-    and publish it.  A source row with a NULL batch id is rejected, since it
-    could match no batch."""
-    if source.filter(F.col("batch_id").isNull()).limit(1).count():
-        raise ValueError("the upsert source holds a NULL batch_id")
-    for batch in target.values_in(source):
-        current = target.read_partition(batch)
-        widened = evolve_schema(current, {f.name: f.dataType.simpleString()
-                                          for f in source.schema.fields})
-        merged = merge_upsert(widened, source.filter(F.col("batch_id") == F.lit(batch)),
-                              STATS_KEYS)
-        target.publish(batch, merged.select(
-            *widened.columns, *[c for c in merged.columns if c not in widened.columns]),
-            note="batch stats")
+def upsert_batch_stats(table: str, source: DataFrame) -> None:
+    """Upsert statistics into the table at ``table``, rewriting only the batches they belong to."""
+    upsert_partitions(table, source, STATS_KEYS, "batch_id")
 
 
-def stats_table(spark: SparkSession, root: str) -> PartitionedVersionedTable:
-    """The audit statistics table, kept per batch id."""
-    return PartitionedVersionedTable(spark, root, "batch_id", STATS_SCHEMA)
+def read_batch_stats(spark: SparkSession, table: str) -> DataFrame:
+    """All recorded statistics; no rows before the first upsert."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], STATS_SCHEMA)
+    stored = read_partitioned(spark, table, "batch_id")
+    return stored.select(*STATS_COLUMNS, *(c for c in stored.columns if c not in STATS_COLUMNS))
 
 
 def stamp_case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,35 +89,60 @@ def stamp_case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stamped_case_stats(read_table(spark, tables_dir, "case_messages"))
 
 
-def _record_twice(table: PartitionedVersionedTable, stats: DataFrame, event: str) -> None:
-    """Upsert a batch's statistics, then replay it, which adds nothing.
+def _record_twice(table: str, stats: DataFrame) -> None:
+    """Upsert stamped statistics, then replay them, which adds nothing.
 
-    Copies of a record are removed once its arrays are reduced to their sizes,
-    and the source is written once for both upserts and their checks.
+    The source is written once for both upserts and their checks.
     """
-    source = materialize(stamped(distinct_records(stats), event=event), "batch_stats_source")
+    source = materialize(stats, "batch_stats_source")
     upsert_batch_stats(table, source)
     upsert_batch_stats(table, source)
 
 
-def _case_batch_table(spark: SparkSession, tables_dir: str) -> PartitionedVersionedTable:
-    table = stats_table(spark, os.path.join(new_run_dir(spark, "batch-stats"), "stats"))
+def _case_batch_table(spark: SparkSession, tables_dir: str) -> str:
+    """A fresh audit table with one batch of case statistics."""
+    table = os.path.join(new_run_dir(spark, "batch-stats"), "stats")
     cases = read_table(spark, tables_dir, "case_messages")
-    _record_twice(table, C.case_stats(cases, extra=RECORD_POSITION), EVENT)
+    # Copies of a record are removed once its arrays are reduced to their sizes.
+    _record_twice(table, stamped(distinct_records(C.case_stats(cases, extra=RECORD_POSITION))))
     return table
 
 
 def record_case_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One batch of case statistics upserted into a fresh audit table, and replayed."""
-    return _case_batch_table(spark, tables_dir).read()
+    return read_batch_stats(spark, _case_batch_table(spark, tables_dir))
 
 
 def record_alert_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert statistics upserted, and replayed, beside the batch's case statistics."""
     table = _case_batch_table(spark, tables_dir)
     alerts = read_table(spark, tables_dir, "alert_messages")
-    _record_twice(table, M.alert_message_stats(alerts, extra=RECORD_POSITION), ALERT_EVENT)
-    return table.read()
+    _record_twice(table, stamped(distinct_records(
+        M.alert_message_stats(alerts, extra=RECORD_POSITION)), event=ALERT_EVENT))
+    return read_batch_stats(spark, table)
+
+
+def stats_by_run(messages: DataFrame, jobs: DataFrame, object_name: str = "case") -> DataFrame:
+    """Case statistics of every record, stamped with the scheduler run that picked it up.
+
+    That is the first successful run of ``object_name`` that starts at or after the
+    record's time; records later than every start are left out.
+    """
+    records = distinct_records(C.case_stats(messages, extra=[*RECORD_POSITION, "timestamp"]))
+    found = picked_up(records, "timestamp", successful_runs(jobs, object_name))
+    return found.select(
+        "stats", "correlation_Id", F.col("run_start").alias("batch_start_time"),
+        F.current_timestamp().alias("batch_end_time"), F.col("job_id").alias("batch_id"),
+        A.record_id(*map(F.col, RECORD_POSITION)).alias("processing_id"),
+        F.lit(EVENT).alias("event"))
+
+
+def backfill_case_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case statistics of all past runs upserted at once, and replayed, beside a recorded batch."""
+    table = _case_batch_table(spark, tables_dir)
+    _record_twice(table, stats_by_run(read_table(spark, tables_dir, "case_messages"),
+                                      read_table(spark, tables_dir, "job_execution")))
+    return read_batch_stats(spark, table)
 
 
 # Job execution tables ------------------------------------------------------------------------

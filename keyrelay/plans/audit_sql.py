@@ -64,3 +64,22 @@ SELECT job_id, object, party_type, status, upper(trim(status)) AS status_normali
        start_time, end_time
 FROM ranked WHERE n = 1
 """
+
+# Records per run and start after the backfill of all past runs.
+BACKFILLED_RUNS_SQL = """
+WITH runs AS (
+  SELECT job_id, min(start_time) AS run_start FROM job_execution
+  WHERE object = 'case' AND upper(trim(status, ' ')) = 'SUCCEEDED' GROUP BY job_id),
+records AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS t FROM case_messages),
+picked AS (
+  SELECT r.*, (SELECT min((run_start, job_id)) FROM runs WHERE run_start >= t) AS run FROM records r),
+stats AS (
+  SELECT 'run-00-0000001-202603010000' AS batch_id, topic, "partition", "offset",
+         TIMESTAMPTZ '2026-03-01 00:00:00+00' AS start, 0 AS later FROM records
+  UNION ALL
+  SELECT run[2], topic, "partition", "offset", run[1], 1 FROM picked WHERE run IS NOT NULL),
+kept AS (
+  SELECT batch_id, arg_max(start, later) AS start FROM stats
+  GROUP BY batch_id, topic, "partition", "offset")
+SELECT batch_id, start AS batch_start_time, count(*) AS records FROM kept GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ from keyrelay.operators import relocation as R
 from keyrelay.operators import snapshots as S
 from keyrelay.operators import work_sets as W
 from keyrelay.plans import relocate as jobs
+from keyrelay.sources.increments import back_up_changes, last_run, stored_changes
 from keyrelay.sources.sinks import VersionedTable, backup_snapshot
 from keyrelay.sources.tables import read_table, table_path
 from keyrelay.sources.workspace import materialize, new_run_dir
@@ -192,6 +193,22 @@ def backup_case_party(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backup
 
 
+def back_up_party_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The party rows added, changed or removed since the last backup, stored as an increment.
+
+    The backup folder starts from the last backup, which stays as it is.  A second run
+    right after the first finds nothing to store.
+    """
+    store = os.path.join(new_run_dir(spark, "party-increments"), TABLE)
+    back_up_changes(read_table(spark, tables_dir, "case_party_backup"), store)
+    first = last_run(spark, store)
+    live = party_table(spark, tables_dir)
+    for _ in range(2):
+        back_up_changes(live, store)
+    return stored_changes(spark, store, first + 1).select(
+        "row_id", "change", *(c for c in live.columns if c != "row_id"))
+
+
 def verify_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the party table and of a fresh backup of it."""
     live = party_table(spark, tables_dir)

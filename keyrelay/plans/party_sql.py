@@ -166,3 +166,15 @@ FROM flags
 WHERE in_conflict
   AND lower(nfc_normalize(trim(d_txt))) = lower(nfc_normalize(trim(p_txt)))
 """
+
+PARTY_CHANGES_SQL = """
+SELECT coalesce(n.row_id, o.row_id) AS row_id,
+       CASE WHEN o.row_id IS NULL THEN 'added' WHEN n.row_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       n.case_id, n.relationship_type, n.case_party_details, n.case_party_fc_profile, n.updated_at
+FROM case_party n FULL JOIN case_party_backup o ON n.row_id = o.row_id
+WHERE n.row_id IS NULL OR o.row_id IS NULL
+   OR (n.case_id, n.relationship_type, n.case_party_details, n.case_party_fc_profile, n.updated_at)
+      IS DISTINCT FROM
+      (o.case_id, o.relationship_type, o.case_party_details, o.case_party_fc_profile, o.updated_at)
+"""

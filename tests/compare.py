@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("case_party", "alert_messages", "case_messages", "job_execution",
+TABLES = ("case_party", "case_party_backup", "alert_messages", "case_messages", "job_execution",
           "processing_information", "party_live", "party_dim", "case_x_party",
           "report_live", "report_version", "report_attribute", "report_comment")
 

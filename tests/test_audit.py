@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyrelay.functions import audit as A
+from keyrelay.operators.schedules import picked_up
 from keyrelay.operators.upsert import merge_upsert
 from keyrelay.plans import audit as jobs
 from keyrelay.sources.sinks import VersionedTable, evolve_schema
@@ -56,21 +57,58 @@ def test_evolve_schema_is_additive(spark):
     assert evolve_schema(wider, {"new_col": "string"}).columns == wider.columns
 
 
-def test_versioned_upsert_replay(spark, tmp_path):
-    table = jobs.stats_table(spark, str(tmp_path / "stats"))
-    source = spark.createDataFrame(
-        [({"CASE_ID": "C1"}, "c1", dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2), "b", "p1", "CASE")],
-        jobs.STATS_SCHEMA)
-    jobs.upsert_batch_stats(table, source)
-    jobs.upsert_batch_stats(table, source)
-    assert table.read().count() == 1
-    assert table.partition("b").current().number == 1
-    other = spark.createDataFrame(
-        [({"CASE_ID": "C2"}, "c2", dt.datetime(2026, 3, 1), None, "b2", "p1", "CASE")],
-        jobs.STATS_SCHEMA)
-    jobs.upsert_batch_stats(table, other)
-    assert table.read().count() == 2
-    assert table.partition("b").current().number == 1      # untouched batch not rewritten
+def stats_row(batch, position, case="C1"):
+    return ({"CASE_ID": case}, "c1", dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2), batch, position,
+            "CASE")
+
+
+def test_upsert_rewrites_only_touched_batches(spark, tmp_path):
+    table = str(tmp_path / "stats")
+
+    def upsert(*rows, **extra):
+        source = spark.createDataFrame(list(rows), jobs.STATS_SCHEMA)
+        jobs.upsert_batch_stats(table, source.withColumns({k: F.lit(v) for k, v in extra.items()}))
+
+    def files(batch):
+        return sorted(f.name for f in (tmp_path / "stats" / f"batch_id={batch}").iterdir())
+
+    assert jobs.read_batch_stats(spark, table).count() == 0
+    upsert(stats_row("007", "p1"), stats_row("b", "p1"), stats_row("c", "p1"))
+    before = {b: files(b) for b in ("007", "b", "c")}
+    for _ in range(2):
+        upsert(stats_row("b", "p1", "new"), stats_row("b", "p2"), stats_row("d", "p1"), note="x")
+    assert {b: files(b) for b in ("007", "c")} == {b: before[b] for b in ("007", "c")}
+    assert files("b") != before["b"]
+    got = {(r["batch_id"], r["processing_id"]): (r["stats"]["CASE_ID"], r["note"])
+           for r in jobs.read_batch_stats(spark, table).collect()}
+    assert got == {("007", "p1"): ("C1", None), ("b", "p1"): ("new", "x"), ("b", "p2"): ("C1", "x"),
+                   ("c", "p1"): ("C1", None), ("d", "p1"): ("C1", "x")}
+
+
+@pytest.mark.parametrize("rows", [[stats_row(None, "p1")], [stats_row("b", "p1")] * 2])
+def test_bad_upserts_change_nothing(spark, tmp_path, rows):
+    table = str(tmp_path / "stats")
+    for stored in (0, 1):
+        with pytest.raises(ValueError):
+            jobs.upsert_batch_stats(table, spark.createDataFrame(rows, jobs.STATS_SCHEMA))
+        assert jobs.read_batch_stats(spark, table).count() == stored
+        jobs.upsert_batch_stats(table, spark.createDataFrame([stats_row("b", "p9")], jobs.STATS_SCHEMA))
+
+
+def test_records_go_to_the_run_that_picked_them_up(spark):
+    def at(hour):
+        return dt.datetime(2026, 3, 1) + dt.timedelta(hours=hour)
+
+    runs = [("late", 100), ("b", 10), ("a", 10), ("first", 3), ("again", 3.5)]
+    records = [(i, h) for i, h in enumerate([-500, 3, 3.2, 3.5, 3.6, 10, 10.01, 99.9, 100, 100.1, 5, 5])]
+    found = picked_up(
+        spark.createDataFrame([(i, at(h)) for i, h in records] + [(99, None)], "id int, t timestamp"), "t",
+        spark.createDataFrame([(j, at(h)) for j, h in runs], "job_id string, run_start timestamp"))
+    assert found.columns == ["id", "t", "job_id", "run_start"]
+    want = {i: min((start, job) for job, start in runs if start >= h)[1] for i, h in records if h <= 100}
+    assert {r["id"]: r["job_id"] for r in found.collect()} == want and found.count() == len(want)
+    none = spark.createDataFrame([], "job_id string, run_start timestamp")
+    assert picked_up(found.select("id", "t"), "t", none).count() == 0
 
 
 def test_record_id_is_repeatable_and_distinct(spark):

@@ -8,6 +8,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_party as B
 from compare import diff, duck, duck_rows, spark_rows
@@ -15,6 +16,12 @@ from keyrelay.plans import audit, audit_sql, extract, messages, messages_sql
 from keyrelay.plans import party, party_sql
 from keyrelay.streaming import topics, topics_sql
 
+
+def backfilled_runs(spark, tables_dir):
+    stats = audit.backfill_case_batch_stats(spark, tables_dir)
+    return stats.groupBy("batch_id", "batch_start_time").agg(F.count("*").alias("records"))
+
+
 CHECKED = [
     (party.party_name_fields, party_sql.PARTY_NAME_FIELDS_SQL),
     (party.validate_case_party_documents, party_sql.DOCUMENT_STATUS_SQL),
@@ -33,6 +40,8 @@ CHECKED = [
     (party.cosmetic_conflicts, party_sql.COSMETIC_CONFLICTS_SQL),
     (party.backup_case_party, party_sql.BACKUP_ROWS_SQL),
     (party.verify_backup, party_sql.BACKUP_COUNTS_SQL),
+    (party.back_up_party_changes, party_sql.PARTY_CHANGES_SQL),
+    (backfilled_runs, audit_sql.BACKFILLED_RUNS_SQL),
     (party.relocate_party_name_end_to_end, party_sql.RUNBOOK_SUMMARY_SQL),
     (party.fill_in_batches, party_sql.FILL_BATCH_COUNTS_SQL),
     (party.sync_in_batches, party_sql.SYNC_BATCH_COUNTS_SQL),
