@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from keyrelay.operators import changes as X
 from keyrelay.operators.changes import ChangeWindow, ExtractParams
+from keyrelay.operators.flag_counts import count_changes, reconciled_reports, update_counts
+from keyrelay.operators.history import report_history
 from keyrelay.operators.upsert import merge_upsert
 from keyrelay.sources.sinks import PartitionedVersionedTable, VersionedTable
 from keyrelay.sources.tables import read_table, table_path
@@ -28,6 +30,8 @@ PARTY_TABLES = ("case_x_party", "party_live", "party_dim")
 # The fixed window of the one-off extraction queries, both ends included.
 DEFAULT_WINDOW = ChangeWindow(84_100_000_000, 84_200_000_000)
 DEFAULT_PARAMS = ExtractParams(subcategory="STR", segment="PRV", comment_object_type=710001)
+# The times between which party segments changed.
+RECONCILED_TIMES = (dt.datetime(2025, 7, 1), dt.datetime(2026, 7, 1))
 # Where the scheduled extraction starts when no window has been recorded as done.
 FIRST_SCN = 84_000_000_000
 
@@ -248,3 +252,26 @@ def processed_window_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Done change-number windows that skip or repeat change numbers after the
     previous done window of the same object."""
     return X.window_gaps(read_table(spark, tables_dir, "processing_information"))
+
+
+def rebuild_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each report's version and attribute values in force at every time something changed."""
+    return report_history(read_table(spark, tables_dir, "report_version"),
+                          read_table(spark, tables_dir, "report_attribute"))
+
+
+def reconcile_excluded_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports to deliver or withhold since party segments changed their cases.
+
+    The counts behind the mixed cases are built for the first time and then brought
+    to the second from the changed party rows only.
+    """
+    counts = os.path.join(new_run_dir(spark, "mixed-cases"), "flag_counts")
+    parties = [read_table(spark, tables_dir, t) for t in ("party_dim", "party_live", "case_x_party")]
+    since = None
+    for until in RECONCILED_TIMES:
+        changes = count_changes(*parties, since, until, DEFAULT_PARAMS.segment)
+        touched = update_counts(counts, changes, until)
+        since = until
+    return reconciled_reports(read_table(spark, tables_dir, "report_live"), touched,
+                              DEFAULT_PARAMS.subcategory)
