@@ -157,10 +157,10 @@ def rows_in_sync(df: DataFrame, spec: KeySpec = PARTY_NAME,
 
 
 def rows_in_conflict(df: DataFrame, spec: KeySpec = PARTY_NAME,
-                     case_col: str = "case_id") -> DataFrame:
-    """Conflict report: both documents carry the key, with different values."""
+                     case_col: str = "case_id", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Conflict report: both documents carry the key, with different values; ``extra`` columns first."""
     return select_where(parsed(df, spec), in_conflict(spec),
-                        [F.col(spec.row_id), F.col(case_col),
+                        [*map(F.col, extra), F.col(spec.row_id), F.col(case_col),
                          src_text(spec).alias("details_party_name"), tgt_text(spec).alias("profile_party_name")])
 
 

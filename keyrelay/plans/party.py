@@ -19,7 +19,9 @@ from keyrelay.operators import party_docs as P
 from keyrelay.operators import relocation as R
 from keyrelay.operators import snapshots as S
 from keyrelay.operators import work_sets as W
+from keyrelay.operators.samples import draw_sample
 from keyrelay.plans import relocate as jobs
+from keyrelay.sources.bucketed import keep_bucketed
 from keyrelay.sources.increments import back_up_changes, last_run, stored_changes
 from keyrelay.sources.sinks import VersionedTable, backup_snapshot
 from keyrelay.sources.tables import read_table, table_path
@@ -31,6 +33,8 @@ BACKUP_BATCH_SIZE = 100_000
 RESUMABLE_BATCH_SIZE = 1_000
 SAMPLE_ROWS = 10
 PREVIEW_ROWS = 100
+# Conflicts of each relationship type that people review, and what their draw depends on.
+REVIEWED_ROWS, REVIEW_SEED = 50, "20260301"
 
 
 def party_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,6 +402,19 @@ def cosmetic_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.cosmetic_conflicts(party_table(spark, tables_dir))
 
 
+def sample_conflicts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fair, repeatable sample of conflicts for each relationship type, for people to review.
+
+    ``group_rows`` counts all conflicts of the type, so that findings can be projected.
+    """
+    group = "relationship_type"
+    conflicts = materialize(P.rows_in_conflict(party_table(spark, tables_dir), extra=(group,)),
+                            "conflicts")
+    counts = conflicts.groupBy(F.col(group).alias("type")).agg(F.count("*").alias("group_rows"))
+    sample = draw_sample(conflicts, group, "row_id", REVIEWED_ROWS, REVIEW_SEED)
+    return sample.join(counts, F.col(group).eqNullSafe(F.col("type"))).drop("type")
+
+
 # Recovery and review -----------------------------------------------------------------------
 
 def sync_cosmetic_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,6 +431,20 @@ def restore_case_party_from_snapshot(spark: SparkSession, tables_dir: str) -> Da
     return table.read()
 
 
+def restore_profiles_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row's target document as the backup has it, from tables kept in buckets of the row id.
+
+    Writing the tables shuffles them once; this join and later ones move no rows.
+    Rows that the backup lacks stay as they are.
+    """
+    run = new_run_dir(spark, "bucketed-restore")
+    suffix = os.path.basename(run).replace("-", "_")
+    live, backup = (keep_bucketed(read_table(spark, tables_dir, name), f"{name}_{suffix}",
+                                  os.path.join(run, name), "row_id")
+                    for name in (TABLE, "case_party_backup"))
+    return R.restore_column(live, backup, "row_id", P.PARTY_NAME.target)
+
+
 def verify_relocation(now: DataFrame, before: DataFrame,
                       review_path: str) -> tuple[DataFrame, dict[str, int]]:
     """Per row, what changed since the backup, and the rows per outcome.

@@ -178,3 +178,20 @@ WHERE n.row_id IS NULL OR o.row_id IS NULL
       IS DISTINCT FROM
       (o.case_id, o.relationship_type, o.case_party_details, o.case_party_fc_profile, o.updated_at)
 """
+
+CONFLICT_SAMPLE_SQL = _DOCS + """
+, drawn AS (
+  SELECT c.relationship_type, row_id, f.case_id, d_txt AS details_party_name,
+         p_txt AS profile_party_name, count(*) OVER (PARTITION BY c.relationship_type) AS group_rows,
+         row_number() OVER (PARTITION BY c.relationship_type
+                            ORDER BY sha256('20260301:' || row_id)) AS place
+  FROM flags f JOIN case_party c USING (row_id) WHERE in_conflict)
+SELECT * EXCLUDE (place) FROM drawn WHERE place <= 50
+"""
+
+RESTORED_PROFILES_SQL = """
+SELECT row_id, n.case_id, n.relationship_type, n.case_party_details,
+       CASE WHEN o.case_id IS NULL THEN n.case_party_fc_profile ELSE o.case_party_fc_profile END
+         AS case_party_fc_profile, n.updated_at
+FROM case_party n LEFT JOIN case_party_backup o USING (row_id)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import brute_party as B
 from compare import diff, duck, duck_rows, spark_rows
-from keyrelay.plans import audit, audit_sql, extract, messages, messages_sql
+from keyrelay.plans import audit, audit_sql, extract, extract_sql, messages, messages_sql
 from keyrelay.plans import party, party_sql
 from keyrelay.streaming import topics, topics_sql
 
@@ -42,6 +42,10 @@ CHECKED = [
     (party.verify_backup, party_sql.BACKUP_COUNTS_SQL),
     (party.back_up_party_changes, party_sql.PARTY_CHANGES_SQL),
     (backfilled_runs, audit_sql.BACKFILLED_RUNS_SQL),
+    (party.sample_conflicts_by_type, party_sql.CONFLICT_SAMPLE_SQL),
+    (party.restore_profiles_by_bucket, party_sql.RESTORED_PROFILES_SQL),
+    (extract.rebuild_report_history, extract_sql.REPORT_HISTORY_SQL),
+    (extract.reconcile_excluded_reports, extract_sql.RECONCILED_REPORTS_SQL),
     (party.relocate_party_name_end_to_end, party_sql.RUNBOOK_SUMMARY_SQL),
     (party.fill_in_batches, party_sql.FILL_BATCH_COUNTS_SQL),
     (party.sync_in_batches, party_sql.SYNC_BATCH_COUNTS_SQL),
