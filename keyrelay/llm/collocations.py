@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count, islice, repeat
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,8 @@ SLICE_BITS = 16
 PHRASES_A_TRIE = 500_000
 #: A task handles texts of about so many bytes at once, and forgets words after so many.
 TEXT_BYTES, WORDS_KEPT, PLACES_KEPT = 2_000_000, 400_000, 3_000_000
+#: Candidates are shuffled in so many parts of each language.
+PHRASE_PARTS = 256
 #: Places of a trie that are searched for free ones at once.
 SEARCHED = 4096
 #: Ends of pieces, which phrases do not cross; all become a full stop between spaces.
@@ -173,11 +176,24 @@ def _frequent_places(counted: DataFrame, bits: int) -> np.ndarray:
 def _candidates(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
     """``lang, phrase``: every phrase that seems frequent, as do its parts, once."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    words_kept = WORDS_KEPT
 
     def job(texts: Texts) -> Iterator[pd.DataFrame]:
+        known: dict[str, set[str]] = defaultdict(set)
+
+        def rows() -> Iterator[pd.DataFrame]:
+            # Sorted phrases in one text take a third of the space that rows of their own take.
+            for lang, phrases in known.items():
+                parts = [[] for _ in range(PHRASE_PARTS)]
+                for phrase in sorted(phrases):
+                    parts[crc32(phrase.encode()) % PHRASE_PARTS].append(phrase)
+                yield pd.DataFrame({"lang": lang, "part": range(PHRASE_PARTS),
+                                    "phrases": ["\n".join(part) for part in parts]})
+            known.clear()
+
         for lang, words in texts:
             ids, names = _numbered(words)
-            keys, parts, found = ids, np.ones(len(ids), bool), []
+            keys, parts, found = ids, np.ones(len(ids), bool), known[lang]
             for size, hashes in enumerate(_phrase_hashes(lang, names, ids), 2):
                 starts = parts[:-1] & parts[1:] & (hashes > 0)
                 if size < LONGEST:
@@ -187,12 +203,16 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
                 # The number of the phrase without its last word, joined with that word's number.
                 _, first, numbers = np.unique(keys[at] * len(names) + ids[at + size - 1],
                                               return_index=True, return_inverse=True)
-                found += [b" ".join(words[i:i + size]).decode() for i in at[first].tolist()]
+                found.update(b" ".join(words[i:i + size]).decode() for i in at[first].tolist())
                 keys, parts = np.zeros(len(ids), np.int64), starts
                 keys[at] = numbers
-            yield pd.DataFrame({"lang": lang, "phrase": found})
+            if sum(map(len, known.values())) > words_kept:
+                yield from rows()
+        yield from rows()
 
-    return _over_texts(docs, job, "lang string, phrase string").distinct()
+    parts = _over_texts(docs, job, "lang string, part int, phrases string")
+    return parts.where("phrases != ''").repartition(shuffle_width(docs), "lang", "part").select(
+        "lang", "part", F.explode(F.split("phrases", "\n")).alias("phrase")).distinct().drop("part")
 
 
 class PhraseTrie:
@@ -289,12 +309,19 @@ def _count_phrases(docs: DataFrame, candidates: DataFrame) -> list[DataFrame]:
                     totals[lang] = totals.get(lang, 0) + shared.value[lang].count(words)
             for lang, n in totals.items():
                 seen = np.flatnonzero(n)
-                names = shared.value[lang].phrases
-                yield pd.DataFrame({"lang": lang, "phrase": [names[i] for i in seen], "n": n[seen]})
-
-        counted = _over_texts(docs, job, "lang string, phrase string, n long")
-        found.append(materialize(counted.groupBy("lang", "phrase").agg(
-            F.sum("n").alias("f")).where(F.col("f") >= MIN_COUNT), "phrase_counts"))
+                yield pd.DataFrame({"lang": lang, "number": seen, "f": n[seen]})
+
+        def named(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                phrases = [shared.value[lang].phrases[number] for lang, number in zip(
+                    batch["lang"], batch["number"], strict=True)]
+                yield pd.DataFrame({"lang": batch["lang"], "phrase": phrases, "f": batch["f"]})
+
+        counted = _over_texts(docs, job, "lang string, number int, f long")
+        frequent = counted.groupBy("lang", "number").agg(F.sum("f").alias("f")).where(
+            F.col("f") >= MIN_COUNT)
+        found.append(materialize(
+            frequent.mapInPandas(named, "lang string, phrase string, f long"), "phrase_counts"))
     return found
 
 
