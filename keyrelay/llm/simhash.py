@@ -138,8 +138,8 @@ def keep_first_of_each(docs: DataFrame, shingle: int = 3, max_distance: int = 3)
     without an id cannot be told apart and stay, except exact repeats.  Different
     texts with the same id are judged each.
     """
-    copies = docs.withColumn("text_hash", F.xxhash64("text"))
+    copies = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     later = _grouped(copies, ["doc_id", "text_hash"], shingle, max_distance).where(
         "doc_id != component_id").select("doc_id", "text_hash").distinct()
-    return copies.join(later, ["doc_id", "text_hash"], "left_anti").select(docs.columns).dropDuplicates(
-        ["doc_id", "text"])
+    same = (F.col("d.doc_id") == F.col("l.doc_id")) & (F.xxhash64("d.text") == F.col("l.text_hash"))
+    return docs.alias("d").join(later.alias("l"), same, "left_anti").dropDuplicates(["doc_id", "text"])
