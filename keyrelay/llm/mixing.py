@@ -68,7 +68,7 @@ def _uniform(*parts: Column) -> Column:
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """``docs`` replicated to the target weights in random order, with a ``copy`` number.
 
-    Copies are numbered from 0.  Rows with equal ids draw the same number of
+    Copies are numbered from 0; an input column ``copy`` is replaced, all others stay.  Rows with equal ids draw the same number of
     copies; a row with a NULL id draws by its text.  NULL and empty texts
     follow their source's rate, or none if the source has no text at all.  An
     empty table gives no rows.
@@ -78,13 +78,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
         poisson_distribution("rate").alias("distribution")), "mixing_rates")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    drawn = _uniform(F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text")))
+    # Rows travel as structs, so their columns may have any names.
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "copy")).alias("row"))
+    unnamed = F.when(F.col("row.doc_id").isNull(), F.col("row.text"))
+    drawn = _uniform(F.col("row.doc_id"), unnamed)
     copies = F.size(F.filter("distribution", lambda p: p <= drawn))
-    columns = [F.col(c) for c in docs.columns if c != "copy"]
-    repeated = (docs.join(rates, F.col("source").eqNullSafe(F.col("mixed_source")))
+    repeated = (rows.join(rates, F.col("row.source").eqNullSafe(F.col("mixed_source")))
                 .withColumn("copies", copies).where("copies > 0")
-                .select(*columns, F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+                .select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
                         .alias("copy")))
-    place = F.xxhash64(F.lit(SEED + 1), F.col("doc_id"), F.col("copy"))
-    return (repeated.withColumn("place", place)
-            .repartition(shuffle_width(docs), "place").sortWithinPartitions("place").drop("place"))
+    place = F.xxhash64(F.lit(SEED + 1), F.col("row.doc_id"), F.col("copy"), unnamed)
+    return (repeated.withColumn("place", place).repartition(shuffle_width(docs), "place")
+            .sortWithinPartitions("place").select("row.*", "copy"))
