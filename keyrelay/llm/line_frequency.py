@@ -66,7 +66,7 @@ def text_rules(docs: DataFrame) -> DataFrame:
         _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         F.transform("lines", lambda line: F.struct(
             line["at"].alias("at"),
-            F.xxhash64(F.regexp_replace(F.lower(F.trim(line["text"])), r"\s+", " ")).alias("line"),
+            F.xxhash64(F.trim(F.regexp_replace(F.lower(line["text"]), r"\s+", " "))).alias("line"),
             F.regexp_count(line["text"], F.lit(WORD)).alias("words"))).alias("lines"))
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))

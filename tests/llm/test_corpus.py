@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keyrelay.llm import line_chunks, line_frequency, mixing, quality_model, repeated_strings
@@ -105,6 +106,23 @@ def test_mixing_follows_the_weights(spark):
     assert all(abs(n - 10_000) < 500 for n in counts.values()) and len(counts) == 2
 
 
+@pytest.mark.parametrize("job", [simhash.keep_first_of_each, mixing.mix_sources], ids=lambda f: f.__name__)
+def test_input_columns_come_back_whatever_their_names(spark, job):
+    names = ["text_hash", "fingerprint", "component_id", "mixed_source", "distribution", "copies",
+             "place", "row"]
+    docs = spark.createDataFrame([(i, prose(30, 2000 + i), "s") for i in range(50)],
+                                 "doc_id long, text string, source string")
+    named = docs.select("*", *(F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names))
+    rows = job(named).collect()
+    assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+
+
+def test_rows_without_ids_are_spread(spark):
+    docs = spark.range(400).selectExpr("cast(null as long) doc_id", "concat('text ', id) text", "'s' source")
+    mixed = mixing.mix_sources(docs).select(F.spark_partition_id().alias("p")).distinct()
+    assert mixed.count() > 1
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(docs):
     rows = sharding.shard_documents(docs, 4).collect()
     assert len(rows) == docs.count()
@@ -147,7 +165,7 @@ def test_text_rules_count_whole_texts(spark):
 
 def test_common_lines_go_however_large_the_source_is(spark):
     own = [prose(20, 1000 + i) for i in range(200)]
-    texts = [f"{own[i]}\n\n  Share this  PAGE\nend {i}" if i < 19 else own[i] for i in range(200)]
+    texts = [f"{own[i]}\n\n  Share this  PAGE{chr(13) * (i % 2)}\nend {i}" if i < 19 else own[i] for i in range(200)]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)],
                                  "doc_id long, text string, source string")
     got = {r["doc_id"]: r for r in line_frequency.judge_documents(docs).collect()}
