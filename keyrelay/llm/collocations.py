@@ -1,25 +1,22 @@
 """Phrases whose words belong together, mined exactly from whole corpora.
 
 Shuffling every phrase of a corpus would move several times its size.  By the
-Apriori rule a frequent phrase has only frequent parts, so three passes do less:
+Apriori rule a frequent phrase has only frequent parts, so two passes do less:
 
 1. Words are counted exactly, and phrases by their hash in a table of small
    counters, where a phrase can only seem more frequent than it is.
-2. Phrases that seem frequent, as do all their parts, become candidates.
-3. Double-array tries of candidates are broadcast, each of a bounded size.  Numpy
-   moves the states of all text positions one word further at a time and counts the
-   phrases they reach; the sums over all tasks are exact.
+2. Phrases that seem frequent, as do all their parts, are counted exactly: each
+   task counts its own, and the sums over all tasks decide.
 
 The table grows with the text up to ``MOST_BITS``.  Beyond that more rare phrases
-become candidates, and a lexicon larger than one trie takes more passes of the third
-kind; both cost time and change no result.
+are counted in the second pass, which costs time and changes no result.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count, islice, repeat
+from itertools import count, groupby, islice
 from zlib import crc32
 
 import numpy as np
@@ -37,14 +34,12 @@ NO_LANG = "und"
 MOST_BITS, PHRASES_A_COUNTER = 30, 1
 #: Counters are summed in slices of 2 to this power.
 SLICE_BITS = 16
-#: Phrases in one broadcast trie.
+#: Phrases that a task counts in its trie before it hands their counts on.
 PHRASES_A_TRIE = 500_000
 #: A task handles texts of about so many bytes at once, and forgets words after so many.
 TEXT_BYTES, WORDS_KEPT, PLACES_KEPT = 2_000_000, 400_000, 3_000_000
-#: Candidates are shuffled in so many parts of each language.
+#: Counted phrases are shuffled in so many parts of each language.
 PHRASE_PARTS = 256
-#: Places of a trie that are searched for free ones at once.
-SEARCHED = 4096
 #: Ends of pieces, which phrases do not cross; all become a full stop between spaces.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 STOPS = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
@@ -168,32 +163,36 @@ def _frequent_places(counted: DataFrame, bits: int) -> np.ndarray:
     packed = np.zeros((max(1, 1 << bits >> SLICE_BITS), (1 << SLICE_BITS) // 8), np.uint8)
     slices = counted.where("slice is not null").select("slice", "places").repartition(
         shuffle_width(counted), "slice")
-    for row in slices.mapInPandas(add, "slice int, frequent binary").toLocalIterator():
+    # Written by all tasks at once; the iterator alone would run them one after another.
+    found = materialize(slices.mapInPandas(add, "slice int, frequent binary"), "frequent_slices")
+    for row in found.toLocalIterator():
         packed[row["slice"]] = np.frombuffer(row["frequent"], np.uint8)
     return packed.ravel()
 
 
-def _candidates(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
-    """``lang, phrase``: every phrase that seems frequent, as do its parts, once."""
+def _count_phrases(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
+    """``lang, phrase, f``: exact counts of all phrases that occur ``MIN_COUNT`` times."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    words_kept = WORDS_KEPT
+    phrases_kept, least = PHRASES_A_TRIE, MIN_COUNT
 
     def job(texts: Texts) -> Iterator[pd.DataFrame]:
-        known: dict[str, set[str]] = defaultdict(set)
+        # By language and beginning of a phrase: the words that end it, with their counts.
+        tries: dict[str, dict[bytes, Counter[bytes]]] = defaultdict(lambda: defaultdict(Counter))
 
         def rows() -> Iterator[pd.DataFrame]:
-            # Sorted phrases in one text take a third of the space that rows of their own take.
-            for lang, phrases in known.items():
+            # Phrases in one text take a third of the space that rows of their own take.
+            for lang, trie in tries.items():
                 parts = [[] for _ in range(PHRASE_PARTS)]
-                for phrase in sorted(phrases):
-                    parts[crc32(phrase.encode()) % PHRASE_PARTS].append(phrase)
+                for beginning in sorted(trie):
+                    ends = b" ".join(b"%b %d" % end for end in trie[beginning].items())
+                    parts[crc32(beginning) % PHRASE_PARTS].append(beginning + b"\t" + ends)
                 yield pd.DataFrame({"lang": lang, "part": range(PHRASE_PARTS),
-                                    "phrases": ["\n".join(part) for part in parts]})
-            known.clear()
+                                    "phrases": [b"\n".join(part).decode() for part in parts]})
+            tries.clear()
 
         for lang, words in texts:
             ids, names = _numbered(words)
-            keys, parts, found = ids, np.ones(len(ids), bool), known[lang]
+            keys, parts, trie = ids, np.ones(len(ids), bool), tries[lang]
             for size, hashes in enumerate(_phrase_hashes(lang, names, ids), 2):
                 starts = parts[:-1] & parts[1:] & (hashes > 0)
                 if size < LONGEST:
@@ -201,128 +200,37 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
                     starts[starts] = shared.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
                 at = np.flatnonzero(starts)
                 # The number of the phrase without its last word, joined with that word's number.
-                _, first, numbers = np.unique(keys[at] * len(names) + ids[at + size - 1],
-                                              return_index=True, return_inverse=True)
-                found.update(b" ".join(words[i:i + size]).decode() for i in at[first].tolist())
+                _, first, numbers, n = np.unique(
+                    keys[at] * len(names) + ids[at + size - 1],
+                    return_index=True, return_inverse=True, return_counts=True)
+                for i, seen in zip(at[first].tolist(), n.tolist(), strict=True):
+                    end = i + size - 1
+                    trie[b" ".join(words[i:end])][words[end]] += seen
                 keys, parts = np.zeros(len(ids), np.int64), starts
                 keys[at] = numbers
-            if sum(map(len, known.values())) > words_kept:
+            if sum(len(ends) for trie in tries.values() for ends in trie.values()) > phrases_kept:
                 yield from rows()
         yield from rows()
 
-    parts = _over_texts(docs, job, "lang string, part int, phrases string")
-    return parts.where("phrases != ''").repartition(shuffle_width(docs), "lang", "part").select(
-        "lang", "part", F.explode(F.split("phrases", "\n")).alias("phrase")).distinct().drop("part")
-
-
-class PhraseTrie:
-    """A double-array trie of phrases, whose steps are whole words.
-
-    State ``s`` goes on with word ``w`` to state ``base[s] + w`` if ``check`` holds
-    ``s`` there.  State 0 is the root.
-    """
-
-    def __init__(self, phrases: list[str]):
-        sizes = np.array([p.count(" ") + 1 for p in phrases])
-        flat = " ".join(phrases).encode().split(b" ")
-        self.numbers = {w: i for i, w in enumerate(sorted(set(flat)), 1)}
-        rows = np.zeros((len(phrases), LONGEST), np.int32)
-        rows[np.arange(LONGEST) < sizes[:, None]] = [self.numbers[w] for w in flat]
-        order = np.lexsort(rows.T[::-1])
-        rows, self.phrases = rows[order], [phrases[i] for i in order]
-        self.base, self.check = np.zeros(1, np.int32), np.full(1, -1, np.int32)
-        self.free, self.first_free = np.zeros(1, bool), 1
-        states, differs = np.zeros(len(rows), np.int32), np.arange(len(rows)) == 0
-        for column in rows.T:
-            # Rows are sorted, so phrases with equal beginnings are neighbours.
-            differs[1:] |= column[1:] != column[:-1]
-            nodes = np.flatnonzero(differs & (column > 0))
-            words, parents = column[nodes], states[nodes]
-            spots = np.zeros(len(nodes), np.int32)
-            bounds = np.flatnonzero(np.diff(parents, prepend=-1, append=-1))
-            for group in np.argsort(-np.diff(bounds), kind="stable").tolist():
-                siblings = slice(bounds[group], bounds[group + 1])
-                spots[siblings] = self._fitting(words[siblings] - words[siblings.start])
-                parent = parents[siblings.start]
-                self.base[parent] = spots[siblings.start] - words[siblings.start]
-                self.check[spots[siblings]], self.free[spots[siblings]] = parent, False
-            longer = column > 0
-            states[longer] = spots[np.cumsum(differs & longer)[longer] - 1]
-        self.phrase = np.full(len(self.check), -1, np.int32)
-        self.phrase[states] = np.arange(len(rows))
-        del self.free
-
-    def _fitting(self, steps: np.ndarray) -> np.ndarray:
-        """The first free places that lie apart by ``steps``."""
-        at = self.first_free
-        while True:
-            more = at + SEARCHED + int(steps[-1]) - len(self.free)
-            if more > 0:
-                more += len(self.free)
-                self.base = np.append(self.base, np.zeros(more, np.int32))
-                self.check = np.append(self.check, np.full(more, -1, np.int32))
-                self.free = np.append(self.free, np.ones(more, bool))
-            free = self.free[at:at + SEARCHED]
-            if at == self.first_free:
-                self.first_free += int(free.argmax()) if free.any() else SEARCHED
-            fits = free.copy()
-            for step in steps[1:].tolist():
-                fits &= self.free[at + step:at + step + SEARCHED]
-            found = int(fits.argmax())
-            if fits[found]:
-                return at + found + steps
-            at += SEARCHED
-
-    def count(self, words: list[bytes]) -> np.ndarray:
-        """How often each phrase occurs among the words."""
-        ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
-        totals = np.zeros(len(self.phrases), np.int64)
-        at, states = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for step in range(LONGEST):
-            inside = at + step < len(ids)
-            at, states = at[inside], states[inside]
-            word = ids[at + step]
-            following = self.base[states] + word
-            known = (word > 0) & (following >= 0) & (following < len(self.check))
-            known[known] = self.check[following[known]] == states[known]
-            at, states = at[known], following[known]
-            reached = self.phrase[states]
-            totals += np.bincount(reached[reached >= 0], minlength=len(totals))
-        return totals
-
-
-def _count_phrases(docs: DataFrame, candidates: DataFrame) -> list[DataFrame]:
-    """``lang, phrase, f`` for each part of the candidates that fits a broadcast."""
-    spark, found = docs.sparkSession, []
-    parts = -(-candidates.count() // PHRASES_A_TRIE)
-    part = F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(parts, 1)))
-    for number in range(parts):
-        phrases = defaultdict(list)
-        for lang, phrase in zip(*candidates.where(part == number).toArrow(), strict=True):
-            phrases[lang.as_py()].append(phrase.as_py())
-        shared = spark.sparkContext.broadcast({k: PhraseTrie(v) for k, v in phrases.items()})
-
-        def job(texts: Texts, shared=shared) -> Iterator[pd.DataFrame]:
-            totals: dict[str, np.ndarray] = {}
-            for lang, words in texts:
-                if lang in shared.value:
-                    totals[lang] = totals.get(lang, 0) + shared.value[lang].count(words)
-            for lang, n in totals.items():
-                seen = np.flatnonzero(n)
-                yield pd.DataFrame({"lang": lang, "number": seen, "f": n[seen]})
-
-        def named(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                phrases = [shared.value[lang].phrases[number] for lang, number in zip(
-                    batch["lang"], batch["number"], strict=True)]
-                yield pd.DataFrame({"lang": batch["lang"], "phrase": phrases, "f": batch["f"]})
-
-        counted = _over_texts(docs, job, "lang string, number int, f long")
-        frequent = counted.groupBy("lang", "number").agg(F.sum("f").alias("f")).where(
-            F.col("f") >= MIN_COUNT)
-        found.append(materialize(
-            frequent.mapInPandas(named, "lang string, phrase string, f long"), "phrase_counts"))
-    return found
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counted = (row for batch in batches for row in batch.itertuples(index=False))
+        for (lang, _), rows in groupby(counted, lambda row: (row.lang, row.part)):
+            trie: dict[str, Counter[str]] = defaultdict(Counter)
+            for row in rows:
+                for line in row.phrases.split("\n"):
+                    beginning, ends = line.split("\t")
+                    ends, totals = ends.split(" "), trie[beginning]
+                    for word, n in zip(ends[::2], map(int, ends[1::2]), strict=True):
+                        totals[word] += n
+            found = [(lang, f"{beginning} {word}", n) for beginning, totals in trie.items()
+                     for word, n in totals.items() if n >= least]
+            yield pd.DataFrame(found, columns=["lang", "phrase", "f"])
+
+    counted = _over_texts(docs, job, "lang string, part int, phrases string").where("phrases != ''")
+    # Sorted, so that a task adds up one part at a time.
+    return counted.repartition(shuffle_width(docs), "lang", "part").sortWithinPartitions(
+        "lang", "part").mapInPandas(lambda batches: filter(len, add(batches)),
+                                    "lang string, phrase string, f long")
 
 
 def _part(words: Column, start: Column | int, size: Column | int) -> Column:
@@ -377,12 +285,9 @@ def mine_collocations(docs: DataFrame) -> DataFrame:
     counted = materialize(_count_words(docs, bits), "word_counts")
     words = materialize(counted.where("word is not null").groupBy("lang", F.col("word").alias(
         "phrase")).agg(F.sum("n").alias("f")), "words")
-    candidates = materialize(
-        _candidates(docs, _frequent_places(counted, bits), bits), "phrase_candidates")
+    phrases = materialize(
+        _count_phrases(docs, _frequent_places(counted, bits), bits), "phrase_counts")
     common = words.where(F.col("f") >= MIN_COUNT)
-    phrases = common.limit(0)
-    for part in _count_phrases(docs, candidates):
-        phrases = phrases.unionByName(part)
     around = F.coalesce("around", F.lit(0)) * 100 >= F.col("a") * CONTAINED_PERCENT
     best = _scored(phrases, common.unionByName(phrases)).join(
         _contained(phrases), ["lang", "phrase"], "left").where(~around)

@@ -75,3 +75,12 @@ def test_huge_counts_keep_exact_scores(spark):
     counts = spark.createDataFrame([("en", "a", 3 * 10**18), ("en", "b", 3 * 10**18 + 1)],
                                    "lang string, phrase string, f long")
     assert collocations._scored(phrases, counts).first()["score"] == 999_999
+
+
+def test_texts_are_read_twice_however_many_phrases_there_are(spark, monkeypatch):
+    passes, over_texts = [], collocations._over_texts
+    monkeypatch.setattr(collocations, "PHRASES_A_TRIE", 5)
+    monkeypatch.setattr(collocations, "_over_texts", lambda *a: passes.append(a) or over_texts(*a))
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string, lang string, phrase string")
+    assert collocations.mine_collocations(docs).count() > 10
+    assert len(passes) == 2
