@@ -153,6 +153,19 @@ def test_every_repeated_run_of_lines_goes(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_texts_that_lose_no_lines_are_not_shuffled(spark):
+    passage = "\n".join(prose(8, s) for s in range(20, 24))
+    texts = [passage, *(f"{prose(9, i)}\n{prose(9, -i % 997)}" for i in range(60, 1000)), passage]
+    rows = [*enumerate(texts), (3, texts[3]), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marked = line_chunks._marked(line_chunks._with_lines(docs), line_chunks._with_lines(
+        docs.where("doc_id = 3 or doc_id is null")), len(rows)).where("marked").collect()
+    assert [r["doc_id"] for r in marked].count(3) == 2 and len(marked) < len(rows) / 4
+    got = line_chunks.drop_repeated_chunks(docs).collect()
+    assert sorted((r["doc_id"] or -1, r["text"]) for r in got) == sorted(
+        [(-1, ""), *((i or -1, t) for i, t in enumerate(texts[:-1])), (len(texts) - 1, "")])
+
+
 def test_text_rules_count_whole_texts(spark):
     texts = ["a b c d e f a b c d e", "x # $ y\n\nx # $ y", None, " ".join(WORDS)]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)],
