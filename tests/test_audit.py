@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyrelay.functions import audit as A
+from keyrelay.operators import upsert
 from keyrelay.operators.schedules import picked_up
 from keyrelay.operators.upsert import merge_upsert
 from keyrelay.plans import audit as jobs
@@ -85,6 +86,33 @@ def test_upsert_rewrites_only_touched_batches(spark, tmp_path):
                    ("c", "p1"): ("C1", None), ("d", "p1"): ("C1", "x")}
 
 
+@pytest.mark.parametrize("named", [500, 1])
+def test_upsert_leaves_batches_without_a_change(spark, tmp_path, monkeypatch, named):
+    monkeypatch.setattr(upsert, "NAMED_PARTITIONS", named)
+    table = str(tmp_path / "stats")
+
+    def files():
+        return {d.name[9:]: sorted(f.name for f in d.iterdir())
+                for d in (tmp_path / "stats").iterdir() if d.is_dir()}
+
+    def record(*rows):
+        jobs.upsert_batch_stats(table, spark.createDataFrame(list(rows), jobs.STATS_SCHEMA))
+        return files()
+
+    rows = [stats_row(b, p) for b in ("007", "a", "b", "c") for p in ("p1", "p2")]
+    listing = spark.conf.get(upsert.LISTING_CONF)
+    first = record(*rows)
+    assert record(*rows[2:]) == first
+    # One value in a map, a new row and a new batch; "007" and "b" stay as they are.
+    second = record(stats_row("a", "p1", "new"), *rows[3:], stats_row("c", "p3"), stats_row("d", "p1"))
+    assert {b for b in second if second[b] != first.get(b)} == {"a", "c", "d"}
+    got = {(r["batch_id"], r["processing_id"]): r["stats"]["CASE_ID"]
+           for r in jobs.read_batch_stats(spark, table).collect()}
+    assert got == {**{(r[4], r[5]): "C1" for r in rows}, ("a", "p1"): "new", ("c", "p3"): "C1",
+                   ("d", "p1"): "C1"}
+    assert spark.conf.get(upsert.LISTING_CONF) == listing
+
+
 @pytest.mark.parametrize("rows", [[stats_row(None, "p1")], [stats_row("b", "p1")] * 2])
 def test_bad_upserts_change_nothing(spark, tmp_path, rows):
     table = str(tmp_path / "stats")
